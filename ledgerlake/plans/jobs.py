@@ -44,12 +44,14 @@ def _sources() -> dict[str, str]:
     return {feed: source_label(feed) for feed in FEEDS}
 
 
-def _bronze(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+def landed_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    """A feed as landed in Bronze (not stored), stamped with the catalog run time."""
     return BRONZE_BUILDERS[feed](read_feed(spark, source_dir, feed), RUN_TS, source_label(feed))
 
 
-def _silver(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
-    return SILVER_BUILDERS[feed](_bronze(spark, source_dir, feed))
+def cleaned_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
+    """A feed cleaned to Silver (not stored)."""
+    return SILVER_BUILDERS[feed](landed_feed(spark, source_dir, feed))
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -65,17 +67,17 @@ def _publish(spark: SparkSession, label: str, table_name: str, df: DataFrame) ->
 # -- Bronze ------------------------------------------------------------------------------
 def bronze_policies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policy feed landed unchanged with _ingested_at and _source_file; stored as Bronze."""
-    return _publish(spark, "bronze", "bronze_policies", _bronze(spark, source_dir, "policies"))
+    return _publish(spark, "bronze", "bronze_policies", landed_feed(spark, source_dir, "policies"))
 
 
 def bronze_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim feed landed unchanged with _ingested_at and _source_file; stored as Bronze."""
-    return _publish(spark, "bronze", "bronze_claims", _bronze(spark, source_dir, "claims"))
+    return _publish(spark, "bronze", "bronze_claims", landed_feed(spark, source_dir, "claims"))
 
 
 def bronze_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trade feed landed unchanged with _ingested_at and _source_file; stored as Bronze."""
-    return _publish(spark, "bronze", "bronze_trades", _bronze(spark, source_dir, "trades"))
+    return _publish(spark, "bronze", "bronze_trades", landed_feed(spark, source_dir, "trades"))
 
 
 def bronze_stage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,17 +90,17 @@ def bronze_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- Silver ------------------------------------------------------------------------------
 def silver_policies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest valid version per policy, parsed and normalised; stored as Silver."""
-    return _publish(spark, "silver", "silver_policies", _silver(spark, source_dir, "policies"))
+    return _publish(spark, "silver", "silver_policies", cleaned_feed(spark, source_dir, "policies"))
 
 
 def silver_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims with ids, amounts flagged and zero-filled, parsed; stored as Silver."""
-    return _publish(spark, "silver", "silver_claims", _silver(spark, source_dir, "claims"))
+    return _publish(spark, "silver", "silver_claims", cleaned_feed(spark, source_dir, "claims"))
 
 
 def silver_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid trades, parsed, with trade value; stored as Silver."""
-    return _publish(spark, "silver", "silver_trades", _silver(spark, source_dir, "trades"))
+    return _publish(spark, "silver", "silver_trades", cleaned_feed(spark, source_dir, "trades"))
 
 
 def silver_stage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,18 +112,18 @@ def silver_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows that cleaning removes, per table and first applicable reason."""
-    return rejected_rows(*[_bronze(spark, source_dir, f) for f in FEEDS])
+    return rejected_rows(*[landed_feed(spark, source_dir, f) for f in FEEDS])
 
 
 # -- Gold --------------------------------------------------------------------------------
 def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if name == "claims_summary":
         return gold.claims_summary(
-            _silver(spark, source_dir, "claims"), _silver(spark, source_dir, "policies"), RUN_TS
+            cleaned_feed(spark, source_dir, "claims"), cleaned_feed(spark, source_dir, "policies"), RUN_TS
         )
     if name == "daily_pnl":
-        return gold.daily_pnl(_silver(spark, source_dir, "trades"), RUN_TS)
-    return gold.policy_portfolio(_silver(spark, source_dir, "policies"), RUN_TS)
+        return gold.daily_pnl(cleaned_feed(spark, source_dir, "trades"), RUN_TS)
+    return gold.policy_portfolio(cleaned_feed(spark, source_dir, "policies"), RUN_TS)
 
 
 def gold_claims_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,12 +152,12 @@ def gold_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orphan_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver claims whose policy id matches no Silver policy."""
-    return gold.orphan_claims(_silver(spark, source_dir, "claims"), _silver(spark, source_dir, "policies"))
+    return gold.orphan_claims(cleaned_feed(spark, source_dir, "claims"), cleaned_feed(spark, source_dir, "policies"))
 
 
 def approx_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Policy portfolio with a sketch-based distinct customer estimate per group."""
-    return gold.approx_policy_portfolio(_silver(spark, source_dir, "policies"))
+    return gold.approx_policy_portfolio(cleaned_feed(spark, source_dir, "policies"))
 
 
 # -- reporting layer ---------------------------------------------------------------------
@@ -293,7 +295,7 @@ def seed_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- quality -----------------------------------------------------------------------------
 def _checked_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    tables = {feed: _silver(spark, source_dir, feed) for feed in FEEDS}
+    tables = {feed: cleaned_feed(spark, source_dir, feed) for feed in FEEDS}
     tables["market_data"] = read_market_data(spark, source_dir)
     return tables
 
@@ -304,7 +306,7 @@ def dq_run_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _suite(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
-    tables = {feed: _silver(spark, source_dir, feed)}
+    tables = {feed: cleaned_feed(spark, source_dir, feed)}
     return quality.evaluate_rules(spark, tables, quality.standard_rules(feed), RUN_TS)
 
 
@@ -343,7 +345,7 @@ def dq_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULL share of Silver policies' customer_id against threshold 0."""
-    return quality.check_not_null(_silver(spark, source_dir, "policies"), "customer_id", 0.0)
+    return quality.check_not_null(cleaned_feed(spark, source_dir, "policies"), "customer_id", 0.0)
 
 
 def dq_null_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -353,13 +355,13 @@ def dq_null_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_min_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of Silver claims with a negative amount, against threshold 0."""
-    return quality.check_min_value(_silver(spark, source_dir, "claims"), "claim_amount", 0.0, 0.0)
+    return quality.check_min_value(cleaned_feed(spark, source_dir, "claims"), "claim_amount", 0.0, 0.0)
 
 
 def dq_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver trades row count within the standard trade rule's bounds."""
     lo, hi = quality.DEFAULT_ROW_BOUNDS["trades"]
-    return quality.check_row_count(_silver(spark, source_dir, "trades"), lo, hi)
+    return quality.check_row_count(cleaned_feed(spark, source_dir, "trades"), lo, hi)
 
 
 def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,7 +371,7 @@ def dq_unique(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dq_allowed_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of Silver trades whose type is neither BUY nor SELL, against threshold 0."""
-    return quality.check_allowed_values(_silver(spark, source_dir, "trades"), "trade_type", ["BUY", "SELL"], 0.0)
+    return quality.check_allowed_values(cleaned_feed(spark, source_dir, "trades"), "trade_type", ["BUY", "SELL"], 0.0)
 
 
 # -- model tests -------------------------------------------------------------------------
@@ -388,7 +390,7 @@ def test_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def test_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver claim statuses outside the accepted list, with their counts."""
-    return model_tests.accepted_values_violations(_silver(spark, source_dir, "claims"), "status", CLAIM_STATUSES)
+    return model_tests.accepted_values_violations(cleaned_feed(spark, source_dir, "claims"), "status", CLAIM_STATUSES)
 
 
 def test_verdict(spark: SparkSession, source_dir: str) -> DataFrame:

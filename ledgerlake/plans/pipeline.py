@@ -29,6 +29,7 @@ from ledgerlake.operators.quality import (
 from ledgerlake.plans import gold, reporting
 from ledgerlake.plans.bronze import BRONZE_BUILDERS
 from ledgerlake.plans.silver import SILVER_BUILDERS
+from ledgerlake.sources.csv_feed import land_feed_files, list_feed_files
 from ledgerlake.sources.schemas import FEEDS
 from ledgerlake.sources.store import TableStore, WriteResult
 
@@ -322,3 +323,32 @@ def rerun_idempotent(
         part = compare_versions(store, t, first[t], second[t])
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# -- landing -----------------------------------------------------------------------------
+FILE_REPORT_SCHEMA = StructType(
+    [StructField("feed", StringType()), StructField("file_path", StringType()), StructField("rows", LongType())]
+)
+
+
+def files_report(spark: SparkSession, landing_root: str, bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """feed, file_path, rows: Bronze rows per delivered file, 0 for files without data rows."""
+    out = None
+    for feed, df in bronze.items():
+        counts = df.groupBy(F.col("_source_file").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"))
+        files = list_feed_files(spark, landing_root, feed)
+        part = files.join(counts, "file_path", "left").select(
+            F.lit(feed).alias("feed"), "file_path", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def landing_ingest(
+    spark: SparkSession, landing_root: str, store: TableStore, run_ts: datetime | None
+) -> DataFrame:
+    """Land every delivered file of the three feeds into ``bronze_<feed>`` (replacing it)
+    and report Bronze rows per file."""
+    for feed in FEEDS:
+        store.write(f"bronze_{feed}", land_feed_files(spark, landing_root, feed, run_ts))
+    return files_report(spark, landing_root, {feed: store.read(f"bronze_{feed}") for feed in FEEDS})
