@@ -232,58 +232,58 @@ _LAYERS = (
 )
 
 
-def _with(select: str) -> str:
+def with_layers(select: str) -> str:
     """A query over every layer as a CTE (DuckDB inlines or skips unused ones)."""
     ctes = ",\n".join(f"{name} AS ({body}\n)" for name, body in _LAYERS)
     return f"WITH {ctes}\n{select.strip()}\n"
 
 
 # -- queries -----------------------------------------------------------------------------
-BRONZE_POLICIES = _with("SELECT * FROM bronze_policies")
-BRONZE_CLAIMS = _with("SELECT * FROM bronze_claims")
-BRONZE_TRADES = _with("SELECT * FROM bronze_trades")
-SILVER_POLICIES = _with("SELECT * FROM silver_policies")
-SILVER_CLAIMS = _with("SELECT * FROM silver_claims")
-SILVER_TRADES = _with("SELECT * FROM silver_trades")
-GOLD_CLAIMS_SUMMARY = _with("SELECT * FROM gold_claims_summary")
-GOLD_DAILY_PNL = _with("SELECT * FROM gold_daily_pnl ORDER BY trade_date NULLS FIRST, desk_id NULLS FIRST")
-GOLD_POLICY_PORTFOLIO = _with("SELECT * FROM gold_policy_portfolio")
-STG_CLAIMS_SUMMARY = _with("SELECT * FROM stg_claims_summary")
-STG_DAILY_PNL = _with("SELECT * FROM stg_daily_pnl")
-STG_POLICY_PORTFOLIO = _with("SELECT * FROM stg_policy_portfolio")
-INT_CLAIMS_ENRICHED = _with("SELECT * FROM int_claims_enriched")
-MART_LOSS_RATIO = _with(_MART_LOSS_RATIO.replace("FROM int_claims_enriched", "FROM int_claims_enriched"))
-MART_LOSS_RATIO_SINGLE_PORTFOLIO = _with(_MART_LOSS_RATIO.replace("FROM int_claims_enriched", "FROM int_single_enriched"))
-MART_TRADING_SUMMARY = _with(_MART_TRADING_SUMMARY)
-
-ORPHAN_CLAIMS = _with(
+BRONZE_POLICIES = with_layers("SELECT * FROM bronze_policies")
+BRONZE_CLAIMS = with_layers("SELECT * FROM bronze_claims")
+BRONZE_TRADES = with_layers("SELECT * FROM bronze_trades")
+SILVER_POLICIES = with_layers("SELECT * FROM silver_policies")
+SILVER_CLAIMS = with_layers("SELECT * FROM silver_claims")
+SILVER_TRADES = with_layers("SELECT * FROM silver_trades")
+GOLD_CLAIMS_SUMMARY = with_layers("SELECT * FROM gold_claims_summary")
+GOLD_DAILY_PNL = with_layers("SELECT * FROM gold_daily_pnl ORDER BY trade_date NULLS FIRST, desk_id NULLS FIRST")
+GOLD_POLICY_PORTFOLIO = with_layers("SELECT * FROM gold_policy_portfolio")
+STG_CLAIMS_SUMMARY = with_layers("SELECT * FROM stg_claims_summary")
+STG_DAILY_PNL = with_layers("SELECT * FROM stg_daily_pnl")
+STG_POLICY_PORTFOLIO = with_layers("SELECT * FROM stg_policy_portfolio")
+INT_CLAIMS_ENRICHED = with_layers("SELECT * FROM int_claims_enriched")
+MART_LOSS_RATIO = with_layers(_MART_LOSS_RATIO.replace("FROM int_claims_enriched", "FROM int_claims_enriched"))
+MART_LOSS_RATIO_SINGLE_PORTFOLIO = with_layers(_MART_LOSS_RATIO.replace("FROM int_claims_enriched", "FROM int_single_enriched"))
+MART_TRADING_SUMMARY = with_layers(_MART_TRADING_SUMMARY)
+
+ORPHAN_CLAIMS = with_layers(
     """
 SELECT claim_id, policy_id, status, claim_amount FROM silver_claims c
 WHERE NOT EXISTS (SELECT 1 FROM silver_policies p WHERE p.policy_id = c.policy_id)"""
 )
 
-BRONZE_STAGE = _with(
+BRONZE_STAGE = with_layers(
     """
 SELECT 'policies' AS table_name, count(*) AS rows FROM bronze_policies
 UNION ALL SELECT 'claims', count(*) FROM bronze_claims
 UNION ALL SELECT 'trades', count(*) FROM bronze_trades"""
 )
 
-SILVER_STAGE = _with(
+SILVER_STAGE = with_layers(
     """
 SELECT 'policies' AS table_name, count(*) AS rows FROM silver_policies
 UNION ALL SELECT 'claims', count(*) FROM silver_claims
 UNION ALL SELECT 'trades', count(*) FROM silver_trades"""
 )
 
-GOLD_STAGE = _with(
+GOLD_STAGE = with_layers(
     """
 SELECT 'claims_summary' AS table_name, count(*) AS rows FROM gold_claims_summary
 UNION ALL SELECT 'daily_pnl', count(*) FROM gold_daily_pnl
 UNION ALL SELECT 'policy_portfolio', count(*) FROM gold_policy_portfolio"""
 )
 
-BATCH_SCRIPT_RUN = _with(
+BATCH_SCRIPT_RUN = with_layers(
     """
 SELECT 'bronze' AS step, 'policies' AS table_name, count(*) AS rows FROM bronze_policies
 UNION ALL SELECT 'bronze', 'claims', count(*) FROM bronze_claims
@@ -297,7 +297,7 @@ UNION ALL SELECT 'gold', 'policy_portfolio', count(*) FROM gold_policy_portfolio
 UNION ALL SELECT 'history', 'silver_policies_v0', count(*) FROM silver_policies"""
 )
 
-STAGE_RERUN_IDEMPOTENT = _with(
+STAGE_RERUN_IDEMPOTENT = with_layers(
     """
 SELECT table_name, n AS rows_first, n AS rows_rerun, TRUE AS identical FROM (
     SELECT 'bronze_policies' AS table_name, count(*) AS n FROM bronze_policies
@@ -311,7 +311,7 @@ SELECT table_name, n AS rows_first, n AS rows_rerun, TRUE AS identical FROM (
     UNION ALL SELECT 'gold_policy_portfolio', count(*) FROM gold_policy_portfolio)"""
 )
 
-SQL_LAYER_RUN = _with(
+SQL_LAYER_RUN = with_layers(
     """
 SELECT 'stg_claims_summary' AS model, 'view' AS kind, count(*) AS rows FROM stg_claims_summary
 UNION ALL SELECT 'stg_daily_pnl', 'view', count(*) FROM stg_daily_pnl
@@ -323,7 +323,7 @@ UNION ALL SELECT 'starter_table', 'table', 2
 UNION ALL SELECT 'starter_view', 'view', 1"""
 )
 
-SILVER_REJECTED_ROWS = _with(
+SILVER_REJECTED_ROWS = with_layers(
     """
 SELECT * FROM (
     SELECT 'policies' AS table_name, 'superseded' AS reason, count(*) FILTER (WHERE _rn > 1) AS rows FROM ranked_policies
@@ -351,19 +351,19 @@ SELECT total_rows, failing_rows, {_round(rate, 4)} AS rate{extra}, {rate} <= {th
 FROM (SELECT count(*) AS total_rows, count(*) FILTER (WHERE {failing}) AS failing_rows FROM {table})"""
 
 
-DQ_NOT_NULL = _with(_check("customer_id IS NULL", "silver_policies", "0.0"))
-DQ_NULL_RATE = _with(_check("claim_amount IS NULL", "claims", "0.15", percent=True))
-DQ_MIN_VALUE = _with(_check("claim_amount < 0.0", "silver_claims", "0.0"))
-DQ_ALLOWED_VALUES = _with(
+DQ_NOT_NULL = with_layers(_check("customer_id IS NULL", "silver_policies", "0.0"))
+DQ_NULL_RATE = with_layers(_check("claim_amount IS NULL", "claims", "0.15", percent=True))
+DQ_MIN_VALUE = with_layers(_check("claim_amount < 0.0", "silver_claims", "0.0"))
+DQ_ALLOWED_VALUES = with_layers(
     _check("trade_type IS NOT NULL AND trade_type NOT IN ('BUY', 'SELL')", "silver_trades", "0.0")
 )
-DQ_ROW_COUNT = _with(
+DQ_ROW_COUNT = with_layers(
     """
 SELECT total_rows, CAST(800 AS BIGINT) AS min_rows, CAST(1100 AS BIGINT) AS max_rows,
        total_rows BETWEEN 800 AND 1100 AS passed
 FROM (SELECT count(*) AS total_rows FROM silver_trades)"""
 )
-DQ_UNIQUE = _with(
+DQ_UNIQUE = with_layers(
     """
 SELECT total_rows, distinct_values, total_rows - distinct_values AS duplicates,
        total_rows - distinct_values = 0 AS passed
@@ -373,19 +373,19 @@ FROM (SELECT count(*) AS total_rows,
       FROM policies)"""
 )
 
-TEST_UNIQUE = _with(
+TEST_UNIQUE = with_layers(
     """
 SELECT policy_id AS unique_field, count(*) AS n_records FROM policies
 WHERE policy_id IS NOT NULL GROUP BY policy_id HAVING count(*) > 1"""
 )
-TEST_NOT_NULL = _with("SELECT CAST(claim_amount AS VARCHAR) AS value FROM claims WHERE claim_amount IS NULL")
+TEST_NOT_NULL = with_layers("SELECT CAST(claim_amount AS VARCHAR) AS value FROM claims WHERE claim_amount IS NULL")
 _ACCEPTED_STATUS = "('OPEN', 'IN REVIEW', 'APPROVED', 'REJECTED', 'CLOSED')"
-TEST_ACCEPTED_VALUES = _with(
+TEST_ACCEPTED_VALUES = with_layers(
     f"""
 SELECT status AS value_field, count(*) AS n_records FROM silver_claims
 WHERE status IS NOT NULL AND status NOT IN {_ACCEPTED_STATUS} GROUP BY status"""
 )
-TEST_VERDICT = _with(
+TEST_VERDICT = with_layers(
     f"""
 SELECT count(*) AS failures, count(*) <> 0 AS should_warn, count(*) <> 0 AS should_error FROM (
     SELECT status FROM silver_claims
@@ -416,7 +416,7 @@ _FEED_COLUMNS = {
     ),
 }
 
-BRONZE_NULL_PROFILE = _with(
+BRONZE_NULL_PROFILE = with_layers(
     f"""
 SELECT table_name, column_name, total_rows, null_rows,
        {_round(_rate('null_rows', 'total_rows'), 4)} AS null_rate
@@ -433,7 +433,7 @@ _DATE_COLUMNS = (
     ("trades", "settlement_date", "date"),
 )
 
-DATE_PARSE_FAILURES = _with(
+DATE_PARSE_FAILURES = with_layers(
     "\nUNION ALL ".join(
         f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS total_rows, "
         f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
@@ -451,7 +451,7 @@ _CATEGORY_COLUMNS = (
     ("trades", "status"),
 )
 
-CATEGORY_VARIANTS = _with(
+CATEGORY_VARIANTS = with_layers(
     "\nUNION ALL ".join(
         f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS raw_value, {_norm(c)} AS normalised_value, "
         f"count(*) AS rows FROM {t} GROUP BY {c}"
