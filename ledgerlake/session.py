@@ -3,7 +3,8 @@
 Jobs never create a session on import; callers pass one in. :func:`build_session` is a
 convenience for scripts and tests with the settings the jobs are designed for: UTC
 session time zone, adaptive execution with skew-join splitting and partition
-coalescing, and the Spark UI off for batch runs.
+coalescing, the Spark UI off for batch runs, and DataFrame call-site capture off so
+that building plans with many expressions stays cheap.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Call-site capture for DataFrame error context costs several JVM round trips per
+    # Column call while plans are built; batch jobs build large plans, so it is off.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
