@@ -229,6 +229,8 @@ _LAYERS = (
     ("single_portfolio", _SINGLE_PORTFOLIO),
     ("int_claims_enriched", _enriched("stg_policy_portfolio")),
     ("int_single_enriched", _enriched("single_portfolio")),
+    ("mart_loss_ratio", _MART_LOSS_RATIO),
+    ("mart_trading_summary", _MART_TRADING_SUMMARY),
 )
 
 
@@ -252,9 +254,9 @@ STG_CLAIMS_SUMMARY = with_layers("SELECT * FROM stg_claims_summary")
 STG_DAILY_PNL = with_layers("SELECT * FROM stg_daily_pnl")
 STG_POLICY_PORTFOLIO = with_layers("SELECT * FROM stg_policy_portfolio")
 INT_CLAIMS_ENRICHED = with_layers("SELECT * FROM int_claims_enriched")
-MART_LOSS_RATIO = with_layers(_MART_LOSS_RATIO.replace("FROM int_claims_enriched", "FROM int_claims_enriched"))
+MART_LOSS_RATIO = with_layers("SELECT * FROM mart_loss_ratio ORDER BY avg_loss_ratio DESC NULLS LAST")
 MART_LOSS_RATIO_SINGLE_PORTFOLIO = with_layers(_MART_LOSS_RATIO.replace("FROM int_claims_enriched", "FROM int_single_enriched"))
-MART_TRADING_SUMMARY = with_layers(_MART_TRADING_SUMMARY)
+MART_TRADING_SUMMARY = with_layers("SELECT * FROM mart_trading_summary ORDER BY total_net_pnl DESC NULLS LAST")
 
 ORPHAN_CLAIMS = with_layers(
     """
@@ -459,6 +461,252 @@ CATEGORY_VARIANTS = with_layers(
     )
 )
 
+# -- quality rules -----------------------------------------------------------------------
+_SILVER_TABLE_COLUMNS = {
+    "policies": (
+        "silver_policies",
+        ("policy_id", "customer_id", "policy_type", "start_date", "end_date", "premium_amount",
+         "currency", "status", "agent_id", "created_at", "_ingested_at", "_source_file"),
+    ),
+    "claims": (
+        "silver_claims",
+        ("claim_id", "policy_id", "claim_date", "claim_amount", "currency", "status", "description",
+         "handler_id", "created_at", "_ingested_at", "_source_file", "claim_amount_flag"),
+    ),
+    "trades": (
+        "silver_trades",
+        ("trade_id", "instrument", "trade_type", "quantity", "price", "currency", "trader_id", "desk_id",
+         "trade_timestamp", "settlement_date", "status", "_ingested_at", "_source_file", "trade_value"),
+    ),
+    "market_data": ("market_data", ("instrument", "open", "high", "low", "close", "volume", "timestamp")),
+}
+
+
+def _long_form(table_name: str) -> str:
+    source, columns = _SILVER_TABLE_COLUMNS[table_name]
+    items = ", ".join(f"{{'column_name': '{c}', 'value': CAST(\"{c}\" AS VARCHAR)}}" for c in columns)
+    return (
+        f"SELECT '{table_name}' AS table_name, u.column_name, u.value "
+        f"FROM (SELECT unnest([{items}]) AS u FROM {source})"
+    )
+
+
+def _rule_results(rules_sql: str, tables: tuple[str, ...]) -> str:
+    """CTE bodies evaluating a rule set over the named tables; the last one is ``results``."""
+    long_form = " UNION ALL ".join(_long_form(t) for t in tables)
+    totals = " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS total FROM {_SILVER_TABLE_COLUMNS[t][0]}" for t in tables
+    )
+    rate = "(CASE WHEN total > 0 THEN CAST(failing AS DOUBLE) / total ELSE 0.0 END)"
+    return f"""rules AS ({rules_sql}),
+long_form AS ({long_form}),
+totals AS ({totals}),
+stats AS (
+    SELECT r.rule_id,
+           count(*) FILTER (WHERE l.value IS NULL) AS nulls,
+           count(*) FILTER (WHERE TRY_CAST(l.value AS DOUBLE) < r.min_value) AS below,
+           count(*) FILTER (WHERE l.value IS NOT NULL AND NOT list_contains(r.allowed_values, l.value)) AS outside,
+           count(DISTINCT l.value) + max(CASE WHEN l.value IS NULL THEN 1 ELSE 0 END) AS distinct_values
+    FROM rules r JOIN long_form l ON l.table_name = r.table_name AND l.column_name = r.column_name
+    GROUP BY r.rule_id),
+measured AS (
+    SELECT r.*, t.total, s.distinct_values,
+           CASE WHEN r.check_type IN ('not_null', 'null_rate') THEN s.nulls
+                WHEN r.check_type = 'min_value' THEN s.below
+                WHEN r.check_type = 'allowed_values' THEN s.outside END AS failing
+    FROM rules r LEFT JOIN totals t ON t.table_name = r.table_name LEFT JOIN stats s ON s.rule_id = r.rule_id),
+results AS (
+    SELECT CAST(rule_id AS BIGINT) AS rule_id, table_name, check_type AS "check", column_name AS "column",
+           CASE WHEN check_type IN ('not_null', 'null_rate', 'min_value', 'allowed_values') THEN {rate} <= threshold
+                WHEN check_type = 'row_count' THEN coalesce(total BETWEEN min_rows AND max_rows, FALSE)
+                WHEN check_type = 'unique' THEN total - distinct_values = 0
+                ELSE FALSE END AS passed,
+           CASE WHEN check_type IN ('not_null', 'null_rate') THEN {_round(rate, 4)} END AS null_rate,
+           CASE WHEN check_type IN ('min_value', 'allowed_values') THEN {_round(rate, 4)} END AS fail_rate,
+           CAST(threshold AS DOUBLE) AS threshold,
+           CASE WHEN check_type = 'row_count' THEN total END AS row_count,
+           CAST(min_rows AS BIGINT) AS min_rows, CAST(max_rows AS BIGINT) AS max_rows,
+           CASE check_type
+               WHEN 'not_null' THEN printf('%d/%d nulls', failing, total)
+               WHEN 'null_rate' THEN printf('%d/%d nulls (%.1f%%)', failing, total, {_round(f"{rate} * 100", 1)})
+               WHEN 'min_value' THEN printf('%d rows below min=%s', failing, CAST(min_value AS VARCHAR))
+               WHEN 'allowed_values' THEN printf('%d rows with unexpected values', failing)
+               WHEN 'row_count' THEN printf('%d rows (expected %s to %s)', total, CAST(min_rows AS VARCHAR),
+                                            CAST(max_rows AS VARCHAR))
+               WHEN 'unique' THEN printf('%d duplicate(s) found', total - distinct_values)
+               ELSE 'Unknown check type' END AS detail,
+           {RUN_TS} AS run_ts
+    FROM measured)"""
+
+
+def _rules_values(table: str, rows: list[str]) -> str:
+    return (
+        "SELECT * FROM (VALUES " + ", ".join(rows) + ") "
+        "v(rule_id, table_name, check_type, column_name, threshold, min_value, min_rows, max_rows, allowed_values)"
+    )
+
+
+def _r(i, table, check, column, threshold, min_value="NULL", lo="NULL", hi="NULL", values="NULL"):
+    col = "NULL" if column is None else f"'{column}'"
+    return (
+        f"({i}, '{table}', '{check}', CAST({col} AS VARCHAR), CAST({threshold} AS DOUBLE), CAST({min_value} AS DOUBLE), "
+        f"CAST({lo} AS BIGINT), CAST({hi} AS BIGINT), CAST({values} AS VARCHAR[]))"
+    )
+
+
+# The standard rule sets of Silver policies, claims and trades with their default row bounds.
+_POLICY_RULES = _rules_values("policies", [
+    _r(1, "policies", "not_null", "policy_id", 0.0),
+    _r(2, "policies", "not_null", "customer_id", 0.0),
+    _r(3, "policies", "not_null", "premium_amount", 0.0),
+    _r(4, "policies", "null_rate", "agent_id", 0.05),
+    _r(5, "policies", "min_value", "premium_amount", 0.0, min_value="0.0"),
+    _r(6, "policies", "row_count", None, 0.0, lo="400", hi="600"),
+    _r(7, "policies", "unique", "policy_id", 0.0),
+    _r(8, "policies", "allowed_values", "status", 0.0, values="['ACTIVE', 'EXPIRED', 'CANCELLED']"),
+])
+_CLAIM_RULES = _rules_values("claims", [
+    _r(1, "claims", "not_null", "claim_id", 0.0),
+    _r(2, "claims", "not_null", "policy_id", 0.0),
+    _r(3, "claims", "null_rate", "claim_amount", 0.15),
+    _r(4, "claims", "min_value", "claim_amount", 0.0, min_value="0.0"),
+    _r(5, "claims", "row_count", None, 0.0, lo="250", hi="350"),
+    _r(6, "claims", "allowed_values", "status", 0.0, values="['OPEN', 'IN REVIEW', 'APPROVED', 'REJECTED', 'CLOSED']"),
+])
+_TRADE_RULES = _rules_values("trades", [
+    _r(1, "trades", "not_null", "trade_id", 0.0),
+    _r(2, "trades", "not_null", "instrument", 0.0),
+    _r(3, "trades", "min_value", "price", 0.0, min_value="0.0"),
+    _r(4, "trades", "min_value", "quantity", 0.0, min_value="0.0"),
+    _r(5, "trades", "row_count", None, 0.0, lo="800", hi="1100"),
+    _r(6, "trades", "allowed_values", "trade_type", 0.0, values="['BUY', 'SELL']"),
+])
+
+_ALL_TABLES = ("policies", "claims", "trades", "market_data")
+
+
+def _with_rules(rules_sql: str, tables: tuple[str, ...], select: str) -> str:
+    ctes = ",\n".join(f"{name} AS ({body}\n)" for name, body in _LAYERS)
+    return f"WITH {ctes},\n{_rule_results(rules_sql, tables)}\n{select.strip()}\n"
+
+
+DQ_RUN_SUITE = _with_rules("SELECT * FROM dq_rules", _ALL_TABLES, "SELECT * FROM results")
+DQ_SUITE_POLICIES = _with_rules(_POLICY_RULES, ("policies",), "SELECT * FROM results")
+DQ_SUITE_CLAIMS = _with_rules(_CLAIM_RULES, ("claims",), "SELECT * FROM results")
+DQ_SUITE_TRADES = _with_rules(_TRADE_RULES, ("trades",), "SELECT * FROM results")
+DQ_GATE = _with_rules(
+    "SELECT * FROM dq_rules",
+    _ALL_TABLES,
+    """
+SELECT coalesce(bool_and(passed), TRUE) AS overall_pass, count(*) AS rules,
+       count(*) FILTER (WHERE NOT passed) AS failed_rules
+FROM results""",
+)
+DQ_AUDIT_LOG = _with_rules(
+    "SELECT * FROM dq_rules",
+    _ALL_TABLES,
+    f"""
+SELECT 'dq_run_20261201_060000.json' AS file_name, {RUN_TS} AS run_ts,
+       coalesce(bool_and(passed), TRUE) AS overall_pass, count(*) AS results
+FROM results""",
+)
+
+_ACCEPTED = {
+    "claim_status": "('OPEN', 'IN REVIEW', 'APPROVED', 'REJECTED', 'CLOSED')",
+    "policy_status": "('ACTIVE', 'EXPIRED', 'CANCELLED')",
+    "risk_tier": "('HIGH', 'MEDIUM', 'LOW')",
+    "performance_tier": "('PROFITABLE', 'FLAT', 'LOSS')",
+}
+
+
+def _nn(model: str, column: str) -> str:
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS test, "
+        f"count(*) FILTER (WHERE {column} IS NULL) AS failures FROM {model}"
+    )
+
+
+def _av(model: str, column: str) -> str:
+    return (
+        f"SELECT '{model}', '{column}', 'accepted_values', "
+        f"count(DISTINCT CAST({column} AS VARCHAR)) FILTER (WHERE {column} IS NOT NULL "
+        f"AND CAST({column} AS VARCHAR) NOT IN {_ACCEPTED[column]}) FROM {model}"
+    )
+
+
+def _uq(model: str) -> str:
+    return (
+        f"SELECT '{model}', 'id', 'unique', count(*) FROM "
+        f"(SELECT id FROM {model} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)"
+    )
+
+
+_MODEL_TEST_ROWS = " UNION ALL ".join(
+    [
+        *[_nn("stg_claims_summary", c) for c in ("policy_type", "claim_status", "total_claim_amount", "loss_ratio")],
+        _av("stg_claims_summary", "claim_status"),
+        *[_nn("stg_policy_portfolio", c) for c in ("policy_type", "policy_status", "total_policies", "unique_customers")],
+        _av("stg_policy_portfolio", "policy_status"),
+        *[_nn("stg_daily_pnl", c) for c in ("trade_date", "desk_id", "instrument", "net_pnl")],
+        *[_nn("mart_loss_ratio", c) for c in ("policy_type", "risk_tier", "total_policies", "avg_loss_ratio")],
+        "SELECT 'mart_loss_ratio', 'total_net_pnl', 'not_null', CAST(NULL AS BIGINT)",
+        _av("mart_loss_ratio", "risk_tier"),
+        *[_nn("mart_trading_summary", c) for c in ("desk_id", "instrument", "total_net_pnl", "performance_tier")],
+        _av("mart_trading_summary", "performance_tier"),
+        _uq("starter_table"),
+        _nn("starter_table", "id"),
+        _uq("starter_view"),
+        _nn("starter_view", "id"),
+    ]
+)
+
+_MODEL_TESTS = f"""
+SELECT model, column_name, test, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures IS NULL THEN 'error' WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM ({_MODEL_TEST_ROWS})"""
+
+_STARTER = """
+starter_table AS (SELECT * FROM (VALUES (1), (NULL)) v(id)),
+starter_view AS (SELECT * FROM starter_table WHERE id = 1)"""
+
+
+def _with_models(select: str) -> str:
+    ctes = ",\n".join(f"{name} AS ({body}\n)" for name, body in _LAYERS)
+    return f"WITH {ctes},{_STARTER},\nmodel_tests AS ({_MODEL_TESTS})\n{select.strip()}\n"
+
+
+TEST_MODEL_SUITE = _with_models("SELECT * FROM model_tests")
+
+_FEED_RULES = "SELECT * FROM dq_rules WHERE table_name IN ('policies', 'claims', 'trades')"
+GATED_REFRESH_RUN = (
+    _with_rules(_FEED_RULES, ("policies", "claims", "trades"), "SELECT 1")
+    .rstrip()
+    .removesuffix("SELECT 1")
+    + f""",{_STARTER},
+model_tests AS ({_MODEL_TESTS}),
+gate AS (SELECT count(*) FILTER (WHERE NOT passed) AS failed FROM results),
+published AS (
+    SELECT 'silver' AS stage, 'policies' AS table_name, count(*) AS rows FROM silver_policies
+    UNION ALL SELECT 'silver', 'claims', count(*) FROM silver_claims
+    UNION ALL SELECT 'silver', 'trades', count(*) FROM silver_trades
+    UNION ALL SELECT 'gold', 'claims_summary', count(*) FROM gold_claims_summary
+    UNION ALL SELECT 'gold', 'daily_pnl', count(*) FROM gold_daily_pnl
+    UNION ALL SELECT 'gold', 'policy_portfolio', count(*) FROM gold_policy_portfolio
+    UNION ALL SELECT 'staging', 'stg_claims_summary', count(*) FROM stg_claims_summary
+    UNION ALL SELECT 'staging', 'stg_daily_pnl', count(*) FROM stg_daily_pnl
+    UNION ALL SELECT 'staging', 'stg_policy_portfolio', count(*) FROM stg_policy_portfolio
+    UNION ALL SELECT 'intermediate', 'int_claims_enriched', count(*) FROM int_claims_enriched
+    UNION ALL SELECT 'mart', 'mart_loss_ratio', count(*) FROM mart_loss_ratio
+    UNION ALL SELECT 'mart', 'mart_trading_summary', count(*) FROM mart_trading_summary
+    UNION ALL SELECT 'tests', 'model_tests', count(*) FILTER (WHERE status <> 'pass') FROM model_tests)
+SELECT 'bronze' AS stage, 'policies' AS table_name, count(*) AS rows FROM bronze_policies
+UNION ALL SELECT 'bronze', 'claims', count(*) FROM bronze_claims
+UNION ALL SELECT 'bronze', 'trades', count(*) FROM bronze_trades
+UNION ALL SELECT 'gate', 'rules', failed FROM gate
+UNION ALL SELECT * FROM published WHERE (SELECT failed FROM gate) = 0
+"""
+)
+
 EXPECTED_SQL: dict[str, str] = {
     "bronze_policies": BRONZE_POLICIES,
     "bronze_claims": BRONZE_CLAIMS,
@@ -497,4 +745,12 @@ EXPECTED_SQL: dict[str, str] = {
     "bronze_null_profile": BRONZE_NULL_PROFILE,
     "date_parse_failures": DATE_PARSE_FAILURES,
     "category_variants": CATEGORY_VARIANTS,
+    "dq_run_suite": DQ_RUN_SUITE,
+    "dq_suite_policies": DQ_SUITE_POLICIES,
+    "dq_suite_claims": DQ_SUITE_CLAIMS,
+    "dq_suite_trades": DQ_SUITE_TRADES,
+    "dq_gate": DQ_GATE,
+    "dq_audit_log": DQ_AUDIT_LOG,
+    "test_model_suite": TEST_MODEL_SUITE,
+    "gated_refresh_run": GATED_REFRESH_RUN,
 }
