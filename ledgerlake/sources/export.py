@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 def export_csv(df: DataFrame, folder: str, table_name: str) -> DataFrame:
     """Write ``df`` as ``<folder>/<table_name>.csv``: one headed, comma-separated part file.
 
-    NULL is written as an empty field; an earlier export of the same name is replaced.
-    The result is a single file because its input is a Gold aggregate; the file is read
-    back to report (table_name, file_name, header, data_lines).
+    NULL is written as an empty field. The export refuses to write over an existing
+    export (nothing is ever deleted); export each run into its own folder. The result is
+    a single file because its input is a Gold aggregate; the file is read back to report
+    (table_name, file_name, header, data_lines).
     """
     path = f"{folder.rstrip('/')}/{table_name}.csv"
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
     header = ",".join(df.columns)
     lines = df.sparkSession.read.text(path)
     return lines.agg(

@@ -1,13 +1,14 @@
 """A versioned table store on plain Parquet.
 
-Every overwrite of a table writes a new directory ``<root>/<table>/version=<n>`` and,
+Every overwrite of a table writes a new directory ``<root>/<table>/v<n>-<attempt>`` and,
 only after Spark's job commit succeeded, appends one row to the store's commit log
-``<root>/_commits``. Readers resolve a table through the log, so
+``<root>/_commits`` naming that directory. Readers resolve a table through the log, so
 
 * the current contents are the newest committed version,
 * every earlier version stays readable by number (time travel by version),
 * a write that is stopped half-way never becomes visible: its directory is not in
-  the log and the next attempt overwrites it, which makes stage retries idempotent.
+  the log, and the next attempt writes a directory of its own, which makes stage
+  retries idempotent. Nothing is ever deleted or overwritten in place.
 
 Row counts are taken while writing with ``DataFrame.observe``, so reporting "rows
 written" does not run the plan a second time. The store assumes one writer per table
@@ -17,6 +18,7 @@ at a time; it is not a transaction log for concurrent writers.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -31,6 +33,7 @@ _LOG_SCHEMA = StructType(
         StructField("version", LongType(), False),
         StructField("rows", LongType(), True),
         StructField("schema_json", StringType(), False),
+        StructField("path", StringType(), False),
         StructField("committed_at", TimestampType(), False),
     ]
 )
@@ -83,7 +86,14 @@ class TableStore:
         return f"{self.root}/_commits"
 
     def version_path(self, table_name: str, version: int) -> str:
-        return f"{self.root}/{table_name}/version={version}"
+        """Folder holding a committed version (the attempt that was committed)."""
+        entry = self._entry(table_name, version)
+        if entry is None:
+            raise KeyError(f"table {table_name!r} has no committed version {version} in {self.root}")
+        return entry["path"]
+
+    def _attempt_path(self, table_name: str, version: int) -> str:
+        return f"{self.root}/{table_name}/v{version}-{uuid.uuid4().hex[:12]}"
 
     def _entries(self) -> list[dict]:
         """Committed log entries; loaded once per store object, then kept current by
@@ -103,7 +113,7 @@ class TableStore:
     def history(self, table_name: str | None = None) -> DataFrame:
         """Committed versions, one row per write: table_name, version, rows, committed_at."""
         rows = [
-            (e["table_name"], e["version"], e["rows"], e["schema_json"], e["committed_at"])
+            (e["table_name"], e["version"], e["rows"], e["schema_json"], e["path"], e["committed_at"])
             for e in self._entries()
             if table_name is None or e["table_name"] == table_name
         ]
@@ -139,7 +149,7 @@ class TableStore:
             which = "any version" if version is None else f"version {version}"
             raise KeyError(f"table {table_name!r} has no committed {which} in {self.root}")
         schema = StructType.fromJson(json.loads(entry["schema_json"]))
-        return self.spark.read.schema(schema).parquet(self.version_path(table_name, int(entry["version"])))
+        return self.spark.read.schema(schema).parquet(entry["path"])
 
     # -- writes ----------------------------------------------------------------------
     def write(
@@ -167,17 +177,18 @@ class TableStore:
                     raise SchemaMismatch(f"{table_name}: {reason}")
                 return WriteResult(table_name, False, None, None, reason)
         version = 0 if latest is None else int(latest["version"]) + 1
+        path = self._attempt_path(table_name, version)
         observation = Observation()
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("overwrite")
+        writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(table_name, version))
+        writer.parquet(path)
         rows = int(observation.get["rows"])
-        self._commit(table_name, version, rows, df.schema)
+        self._commit(table_name, version, rows, df.schema, path)
         return WriteResult(table_name, True, version, rows)
 
-    def _commit(self, table_name: str, version: int, rows: int, schema: StructType) -> None:
-        record = (table_name, version, rows, schema.json(), datetime.now(timezone.utc))
+    def _commit(self, table_name: str, version: int, rows: int, schema: StructType, path: str) -> None:
+        record = (table_name, version, rows, schema.json(), path, datetime.now(timezone.utc))
         self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._entries().append(dict(zip(_LOG_SCHEMA.fieldNames(), record)))

@@ -21,13 +21,14 @@ def test_versions_stay_readable_after_overwrite(spark, scratch):
 def test_uncommitted_write_is_invisible(spark, scratch):
     store = TableStore(spark, scratch)
     store.write("t", spark.range(5))
-    # A stopped attempt leaves files in the next version folder but no commit record.
-    spark.range(99).write.parquet(store.version_path("t", 1))
+    # A stopped attempt leaves files in an attempt folder but no commit record.
+    spark.range(99).write.parquet(f"{scratch}/t/v1-stopped")
     reopened = TableStore(spark, scratch)
     assert reopened.current_version("t") == 0
     assert reopened.read("t").count() == 5
     retried = reopened.write("t", spark.range(7))
     assert retried.version == 1 and reopened.read("t").count() == 7
+    assert reopened.version_path("t", 1) != f"{scratch}/t/v1-stopped"
 
 
 def test_schema_checked_write(spark, scratch):
