@@ -707,6 +707,30 @@ UNION ALL SELECT * FROM published WHERE (SELECT failed FROM gate) = 0
 """
 )
 
+GOLD_CSV_EXPORT = with_layers(
+    """
+SELECT 'claims_summary' AS table_name, 'claims_summary.csv' AS file_name,
+       'policy_type,status,total_claims,total_claim_amount,avg_claim_amount,total_premium_collected,loss_ratio,_created_at'
+           AS header,
+       count(*) AS data_lines
+FROM gold_claims_summary
+UNION ALL
+SELECT 'daily_pnl', 'daily_pnl.csv', 'trade_date,desk_id,instrument,net_pnl,total_trades,total_volume,_created_at',
+       count(*)
+FROM gold_daily_pnl
+UNION ALL
+SELECT 'policy_portfolio', 'policy_portfolio.csv',
+       'policy_type,status,total_policies,total_premium,avg_premium,unique_customers,_created_at', count(*)
+FROM gold_policy_portfolio"""
+)
+
+SEED_LOAD = with_layers(
+    """
+SELECT policy_type, status, CAST(total_claims AS INTEGER) AS total_claims, total_claim_amount, avg_claim_amount,
+       total_premium_collected, loss_ratio, _created_at
+FROM gold_claims_summary"""
+)
+
 EXPECTED_SQL: dict[str, str] = {
     "bronze_policies": BRONZE_POLICIES,
     "bronze_claims": BRONZE_CLAIMS,
@@ -753,4 +777,6 @@ EXPECTED_SQL: dict[str, str] = {
     "dq_audit_log": DQ_AUDIT_LOG,
     "test_model_suite": TEST_MODEL_SUITE,
     "gated_refresh_run": GATED_REFRESH_RUN,
+    "gold_csv_export": GOLD_CSV_EXPORT,
+    "seed_load": SEED_LOAD,
 }

@@ -17,7 +17,15 @@ def export_csv(df: DataFrame, folder: str, table_name: str) -> DataFrame:
     (table_name, file_name, header, data_lines).
     """
     path = f"{folder.rstrip('/')}/{table_name}.csv"
-    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(path)
+    (
+        df.coalesce(1)
+        .write.mode("errorifexists")
+        .option("header", True)
+        # The CSV writer trims whitespace unless told not to; text must round-trip unchanged.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     header = ",".join(df.columns)
     lines = df.sparkSession.read.text(path)
     return lines.agg(
