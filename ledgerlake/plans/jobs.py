@@ -12,7 +12,7 @@ underlying functions in :mod:`ledgerlake.plans` take the run time as a parameter
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import model_tests, profile, quality
 from ledgerlake.plans import gold, pipeline, reporting
 from ledgerlake.plans.bronze import BRONZE_BUILDERS
+from ledgerlake.plans.schedule import RunPolicy, scheduled_refresh
 from ledgerlake.plans.silver import SILVER_BUILDERS, rejected_rows
 from ledgerlake.session import fresh_folder
 from ledgerlake.sources.export import export_tables, load_seed
@@ -266,6 +267,24 @@ def gated_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return outcome.report
 
 
+def scheduled_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The gated refresh operated as the daily run: retries on errors, time limit,
+    alert on failure, completion marker. One row per attempt plus the final status."""
+    root = fresh_folder(spark, "daily")
+    rules = [r for r in _rules(spark, source_dir) if r.table_name in FEEDS]
+    feeds = _feeds(spark, source_dir)
+    store = TableStore(spark, f"{root}/lake")
+    market = read_market_data(spark, source_dir)
+
+    def refresh() -> pipeline.RefreshOutcome:
+        return pipeline.gated_refresh_run(
+            spark, feeds, rules, store, f"{root}/quality", RUN_TS,
+            extra_tables={"market_data": market}, sources=_sources(),
+        )
+
+    return scheduled_refresh(spark, refresh, f"{root}/runs", RUN_TS, RunPolicy(retry_delay=timedelta(seconds=5)))
+
+
 def batch_script_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze, Silver, Gold without a gate, then Silver policies read at version 0."""
     store = _store(spark, "batch")

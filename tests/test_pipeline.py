@@ -80,3 +80,33 @@ def test_retries_rerun_a_failed_stage():
         return "done"
 
     assert pipeline.with_retries(flaky, retries=2) == "done" and len(calls) == 3
+
+
+def test_scheduled_refresh_retries_errors_but_not_gate_failures(spark, scratch):
+    from datetime import timedelta
+
+    from ledgerlake.plans.schedule import RunPolicy, scheduled_refresh
+
+    store = TableStore(spark, f"{scratch}/lake")
+    feeds = worked_feeds(spark)
+    calls, alerts = [], []
+
+    def flaky_refresh():
+        calls.append(1)
+        if len(calls) == 1:
+            raise RuntimeError("executor lost")
+        return pipeline.gated_refresh_run(spark, feeds, PASSING, store, f"{scratch}/audit", RUN)
+
+    policy = RunPolicy(retries=2, retry_delay=timedelta(0))
+    report = scheduled_refresh(spark, flaky_refresh, f"{scratch}/runs", RUN, policy, lambda s, d: alerts.append(s))
+    statuses = [(r["attempt"], r["status"]) for r in report.orderBy("attempt").collect()]
+    assert statuses == [(0, "succeeded"), (1, "error"), (2, "succeeded")] and alerts == []
+    marker = spark.read.json(f"{scratch}/runs/run_20261201_060000/*").collect()
+    assert [m["status"] for m in marker] == ["succeeded"]
+
+    def failing_gate():
+        return pipeline.gated_refresh_run(spark, feeds, FAILING, store, f"{scratch}/audit", RUN)
+
+    report = scheduled_refresh(spark, failing_gate, f"{scratch}/runs", RUN, policy, lambda s, d: alerts.append(s))
+    statuses = [(r["attempt"], r["status"]) for r in report.orderBy("attempt").collect()]
+    assert statuses == [(0, "failed"), (1, "gate_failed")] and alerts == ["failed"]
