@@ -111,3 +111,48 @@ def category_variants(feeds: Mapping[str, DataFrame], columns=CATEGORY_COLUMNS)
         normalize_category("raw_value").alias("normalised_value"),
         "rows",
     )
+
+
+def quote_bar_anomalies(quotes: DataFrame) -> DataFrame:
+    """Integrity of intraday quote bars per instrument, as delivered.
+
+    One row per instrument (NULL included): bars; open_outside_range and close_outside_range,
+    bars whose open or close lies outside [low, high]; inverted_range, high below low;
+    missing_price, any of open, high, low, close NULL; non_positive_volume, volume NULL or
+    not above 0; repeated_bars, rows beyond the first of each identical bar; bad_timestamp,
+    bar times that are missing or not exact ``yyyy-MM-dd HH:mm:ss``. Comparisons with a NULL price do
+    not count as outside. Repeated bars are counted from a per-bar grouping that is
+    partially aggregated before its shuffle.
+    """
+    prices = ("open", "high", "low", "close")
+    low, high = F.col("low"), F.col("high")
+
+    def outside(c: str):
+        return F.coalesce((F.col(c) < low) | (F.col(c) > high), F.lit(False))
+
+    per_bar = quotes.groupBy(*quotes.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return per_bar.groupBy("instrument").agg(
+        F.sum("_copies").alias("bars"),
+        F.sum(F.when(outside("open"), F.col("_copies")).otherwise(0)).alias("open_outside_range"),
+        F.sum(F.when(outside("close"), F.col("_copies")).otherwise(0)).alias("close_outside_range"),
+        F.sum(F.when(F.coalesce(high < low, F.lit(False)), F.col("_copies")).otherwise(0)).alias("inverted_range"),
+        F.sum(
+            F.when(F.greatest(*[F.col(c).isNull().cast("int") for c in prices]) == 1, F.col("_copies")).otherwise(0)
+        ).alias("missing_price"),
+        F.sum(F.when(~F.coalesce(F.col("volume") > 0, F.lit(False)), F.col("_copies")).otherwise(0)).alias(
+            "non_positive_volume"
+        ),
+        F.sum(F.col("_copies") - 1).alias("repeated_bars"),
+        F.sum(F.when(~F.coalesce(is_exact_timestamp("timestamp"), F.lit(False)), F.col("_copies")).otherwise(0)).alias(
+            "bad_timestamp"
+        ),
+    ).select(
+        "instrument",
+        *[
+            F.col(c).cast("long").alias(c)
+            for c in (
+                "bars", "open_outside_range", "close_outside_range", "inverted_range", "missing_price",
+                "non_positive_volume", "repeated_bars", "bad_timestamp",
+            )
+        ],
+    )

@@ -731,6 +731,25 @@ SELECT policy_type, status, CAST(total_claims AS INTEGER) AS total_claims, total
 FROM gold_claims_summary"""
 )
 
+_OUTSIDE = "coalesce({c} < low OR {c} > high, FALSE)"
+QUOTE_BAR_ANOMALIES = f"""
+WITH bars AS (
+    SELECT instrument, open, high, low, close, volume, "timestamp", count(*) AS copies
+    FROM market_data GROUP BY ALL)
+SELECT instrument,
+       CAST(sum(copies) AS BIGINT) AS bars,
+       CAST(coalesce(sum(copies) FILTER (WHERE {_OUTSIDE.format(c='open')}), 0) AS BIGINT) AS open_outside_range,
+       CAST(coalesce(sum(copies) FILTER (WHERE {_OUTSIDE.format(c='close')}), 0) AS BIGINT) AS close_outside_range,
+       CAST(coalesce(sum(copies) FILTER (WHERE coalesce(high < low, FALSE)), 0) AS BIGINT) AS inverted_range,
+       CAST(coalesce(sum(copies) FILTER (WHERE open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL), 0) AS BIGINT)
+           AS missing_price,
+       CAST(coalesce(sum(copies) FILTER (WHERE NOT coalesce(volume > 0, FALSE)), 0) AS BIGINT) AS non_positive_volume,
+       CAST(sum(copies - 1) AS BIGINT) AS repeated_bars,
+       CAST(coalesce(sum(copies) FILTER (WHERE {_ts('"timestamp"')} IS NULL), 0) AS BIGINT) AS bad_timestamp
+FROM bars
+GROUP BY instrument
+"""
+
 EXPECTED_SQL: dict[str, str] = {
     "bronze_policies": BRONZE_POLICIES,
     "bronze_claims": BRONZE_CLAIMS,
@@ -779,4 +798,5 @@ EXPECTED_SQL: dict[str, str] = {
     "gated_refresh_run": GATED_REFRESH_RUN,
     "gold_csv_export": GOLD_CSV_EXPORT,
     "seed_load": SEED_LOAD,
+    "quote_bar_anomalies": QUOTE_BAR_ANOMALIES,
 }

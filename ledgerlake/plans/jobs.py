@@ -431,3 +431,8 @@ def date_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw category spellings of the landed feeds with their normalised form and counts."""
     return profile.category_variants(_feeds(spark, source_dir))
+
+
+def quote_bar_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-instrument integrity profile of the delivered quote bars."""
+    return profile.quote_bar_anomalies(read_market_data(spark, source_dir))
