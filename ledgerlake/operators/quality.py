@@ -110,9 +110,9 @@ def rules_from_mappings(items: Iterable[Mapping]) -> list[Rule]:
     return [Rule.from_mapping(m) for m in items]
 
 
-# Rules of the original policy, claim and trade checks, numbered 1..n per table:
+# The standard rule sets of Silver policies, claims and trades, numbered 1..n per table:
 # (check_type, column, threshold, extra parameters).
-_REFERENCE_RULES = {
+_STANDARD_RULES = {
     "policies": [
         ("not_null", "policy_id", 0.0, {}),
         ("not_null", "customer_id", 0.0, {}),
@@ -141,7 +141,7 @@ _REFERENCE_RULES = {
     ],
 }
 
-#: Default row bounds of the original rule sets (sized for a demo delivery).
+#: Default row bounds of the standard rule sets (sized for a small demo delivery).
 DEFAULT_ROW_BOUNDS = {"policies": (400, 600), "claims": (250, 350), "trades": (800, 1100)}
 
 
@@ -151,7 +151,7 @@ def standard_rules(table_name: str, min_rows: int | None = None, max_rows: int |
     lo = lo if min_rows is None else min_rows
     hi = hi if max_rows is None else max_rows
     out = []
-    for i, (check, column, threshold, extra) in enumerate(_REFERENCE_RULES[table_name], start=1):
+    for i, (check, column, threshold, extra) in enumerate(_STANDARD_RULES[table_name], start=1):
         out.append(
             Rule(
                 rule_id=i,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the expected result of the catalog jobs.
+"""Expected-result SQL (DuckDB dialect) for the catalog jobs.
 
 Each constant is one self-contained query over views named after the source tables
 (``policies``, ``claims``, ``trades``, ``market_data``, ``dq_rules``) and computes the

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from ledgerlake.functions import (
     exact_sum,
@@ -157,6 +156,9 @@ def starter_models(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     The NULL id makes the table's not-null model test fail, which keeps the test suite's
     failure path exercised on every run.
     """
-    table = spark.createDataFrame([(1,), (None,)], StructType([StructField("id", IntegerType(), True)]))
+    one = spark.range(1).select(F.lit(1).alias("id"))
+    missing = spark.range(1).select(F.lit(None).alias("id"))
+    # A bag union: the untyped NULL side takes the integer type of the other side.
+    table = one.unionByName(missing)
     view = table.where(F.col("id") == 1)
     return table, view

@@ -1,4 +1,4 @@
-"""Every catalog job with reference SQL returns what the SQL computes."""
+"""Every catalog job with expected-result SQL returns what the SQL computes."""
 
 import os
 
@@ -34,12 +34,12 @@ def check(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
-def test_job_matches_reference_sql(spark, data_dir, name):
+def test_job_matches_expected_sql(spark, data_dir, name):
     check(spark, name, os.path.join(data_dir, "sf0.001"))
 
 
 @pytest.mark.parametrize("name", CORE)
-def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, data_dir, name):
     folder = os.path.join(data_dir, "odd")
     if not os.path.isdir(folder):
         pytest.skip("no odd-rows tables")
