@@ -56,7 +56,7 @@ def cleaned_feed(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, fresh_folder(spark, label))
+    return TableStore(spark, fresh_folder(spark, label), fresh=True)
 
 
 def _publish(spark: SparkSession, label: str, table_name: str, df: DataFrame) -> DataFrame:
@@ -258,7 +258,7 @@ def gated_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         _feeds(spark, source_dir),
         rules,
-        TableStore(spark, f"{root}/lake"),
+        TableStore(spark, f"{root}/lake", fresh=True),
         f"{root}/quality",
         RUN_TS,
         extra_tables={"market_data": read_market_data(spark, source_dir)},
@@ -273,7 +273,7 @@ def scheduled_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     root = fresh_folder(spark, "daily")
     rules = [r for r in _rules(spark, source_dir) if r.table_name in FEEDS]
     feeds = _feeds(spark, source_dir)
-    store = TableStore(spark, f"{root}/lake")
+    store = TableStore(spark, f"{root}/lake", fresh=True)
     market = read_market_data(spark, source_dir)
 
     def refresh() -> pipeline.RefreshOutcome:

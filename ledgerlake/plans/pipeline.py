@@ -72,12 +72,10 @@ def bronze_stage(
     sources: Mapping[str, str] | None = None,
 ) -> list[WriteResult]:
     """Land policies, claims and trades as ``bronze_<feed>``, replacing earlier contents."""
-    out = []
-    for feed in FEEDS:
-        source = (sources or {}).get(feed, feed)
-        df = BRONZE_BUILDERS[feed](feeds[feed], run_ts, source)
-        out.append(store.write(f"bronze_{feed}", df))
-    return out
+    landed = {
+        f"bronze_{feed}": BRONZE_BUILDERS[feed](feeds[feed], run_ts, (sources or {}).get(feed, feed)) for feed in FEEDS
+    }
+    return store.write_many(landed)
 
 
 def silver_tables(store: TableStore) -> dict[str, DataFrame]:
@@ -88,7 +86,7 @@ def silver_tables(store: TableStore) -> dict[str, DataFrame]:
 def silver_stage(store: TableStore, silver: Mapping[str, DataFrame] | None = None) -> list[WriteResult]:
     """Clean the stored Bronze tables and write ``silver_<feed>``."""
     silver = silver or silver_tables(store)
-    return [store.write(f"silver_{feed}", silver[feed]) for feed in FEEDS]
+    return store.write_many({f"silver_{feed}": silver[feed] for feed in FEEDS})
 
 
 def gold_frames(store: TableStore, run_ts: datetime | None) -> dict[str, DataFrame]:
@@ -105,7 +103,7 @@ def gold_frames(store: TableStore, run_ts: datetime | None) -> dict[str, DataFra
 def gold_stage(store: TableStore, run_ts: datetime | None) -> list[WriteResult]:
     """Build the three Gold tables from stored Silver and write ``gold_<table>``."""
     frames = gold_frames(store, run_ts)
-    return [store.write(f"gold_{name}", frames[name]) for name in gold.GOLD_TABLES]
+    return store.write_many({f"gold_{name}": frames[name] for name in gold.GOLD_TABLES})
 
 
 def stage_report(spark: SparkSession, results: list[WriteResult], prefix: str) -> DataFrame:
@@ -143,12 +141,13 @@ def build_reporting_layer(spark: SparkSession, store: TableStore, publish_views:
     stg_pnl = reporting.stg_daily_pnl(store.read("gold_daily_pnl"))
     stg_portfolio = reporting.stg_policy_portfolio(store.read("gold_policy_portfolio"))
     enriched = reporting.int_claims_enriched(stg_claims, stg_portfolio)
-    written = {
-        "mart_loss_ratio": store.write("mart_loss_ratio", reporting.mart_loss_ratio(enriched)),
-        "mart_trading_summary": store.write("mart_trading_summary", reporting.mart_trading_summary(stg_pnl)),
-    }
     starter_table, _ = reporting.starter_models(spark)
-    written["starter_table"] = store.write("starter_table", starter_table)
+    stored = {
+        "mart_loss_ratio": reporting.mart_loss_ratio(enriched),
+        "mart_trading_summary": reporting.mart_trading_summary(stg_pnl),
+        "starter_table": starter_table,
+    }
+    written = {r.table_name: r for r in store.write_many(stored)}
     starter_stored = store.read("starter_table")
     frames = {
         "stg_claims_summary": stg_claims,
@@ -349,6 +348,5 @@ def landing_ingest(
 ) -> DataFrame:
     """Land every delivered file of the three feeds into ``bronze_<feed>`` (replacing it)
     and report Bronze rows per file."""
-    for feed in FEEDS:
-        store.write(f"bronze_{feed}", land_feed_files(spark, landing_root, feed, run_ts))
+    store.write_many({f"bronze_{feed}": land_feed_files(spark, landing_root, feed, run_ts) for feed in FEEDS})
     return files_report(spark, landing_root, {feed: store.read(f"bronze_{feed}") for feed in FEEDS})

@@ -75,10 +75,12 @@ def schema_conflicts(stored: StructType, incoming: StructType) -> list[str]:
 class TableStore:
     """Versioned Parquet tables under one root folder (local, HDFS or object store)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, *, fresh: bool = False):
+        """Open the store at ``root``; ``fresh=True`` declares a folder the caller just
+        created, so the (empty) commit log need not be read."""
         self.spark = spark
         self.root = root.rstrip("/")
-        self._cache: list[dict] | None = None
+        self._cache: list[dict] | None = [] if fresh else None
 
     # -- paths and log ---------------------------------------------------------------
     @property
@@ -167,28 +169,51 @@ class TableStore:
         table is refused: nothing is written and the result says why (or
         :class:`SchemaMismatch` is raised when ``strict``).
         """
-        latest = self._entry(table_name)
-        if check_schema and latest is not None:
-            stored = StructType.fromJson(json.loads(latest["schema_json"]))
-            problems = schema_conflicts(stored, df.schema)
-            if problems:
-                reason = "; ".join(problems)
-                if strict:
-                    raise SchemaMismatch(f"{table_name}: {reason}")
-                return WriteResult(table_name, False, None, None, reason)
-        version = 0 if latest is None else int(latest["version"]) + 1
-        path = self._attempt_path(table_name, version)
-        observation = Observation()
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = observed.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        rows = int(observation.get["rows"])
-        self._commit(table_name, version, rows, df.schema, path)
-        return WriteResult(table_name, True, version, rows)
-
-    def _commit(self, table_name: str, version: int, rows: int, schema: StructType, path: str) -> None:
-        record = (table_name, version, rows, schema.json(), path, datetime.now(timezone.utc))
-        self.spark.createDataFrame([record], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._entries().append(dict(zip(_LOG_SCHEMA.fieldNames(), record)))
+        return self.write_many({table_name: df}, check_schema=check_schema, strict=strict, partition_by=partition_by)[0]
+
+    def write_many(
+        self,
+        tables: dict[str, DataFrame],
+        *,
+        check_schema: bool = False,
+        strict: bool = False,
+        partition_by: list[str] | None = None,
+    ) -> list[WriteResult]:
+        """Replace several tables and commit them together with one log record batch.
+
+        Each table is written to its own attempt folder first; only when all writes
+        succeeded are the new versions committed, so readers switch to all of them at
+        once (a stage publishes atomically). Refused writes (schema check) are reported
+        and not committed; the others still are.
+        """
+        results: list[WriteResult] = []
+        records = []
+        for table_name, df in tables.items():
+            latest = self._entry(table_name)
+            if check_schema and latest is not None:
+                stored = StructType.fromJson(json.loads(latest["schema_json"]))
+                problems = schema_conflicts(stored, df.schema)
+                if problems:
+                    reason = "; ".join(problems)
+                    if strict:
+                        raise SchemaMismatch(f"{table_name}: {reason}")
+                    results.append(WriteResult(table_name, False, None, None, reason))
+                    continue
+            version = 0 if latest is None else int(latest["version"]) + 1
+            path = self._attempt_path(table_name, version)
+            observation = Observation()
+            observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+            writer = observed.write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(path)
+            rows = int(observation.get["rows"])
+            records.append((table_name, version, rows, df.schema.json(), path, datetime.now(timezone.utc)))
+            results.append(WriteResult(table_name, True, version, rows))
+        if records:
+            self._commit(records)
+        return results
+
+    def _commit(self, records: list[tuple]) -> None:
+        self.spark.createDataFrame(records, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._entries().extend(dict(zip(_LOG_SCHEMA.fieldNames(), r)) for r in records)

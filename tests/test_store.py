@@ -48,3 +48,14 @@ def test_schema_checked_write(spark, scratch):
 def test_missing_table_raises_key_error(spark, scratch):
     with pytest.raises(KeyError):
         TableStore(spark, os.path.join(scratch, "none")).read("t")
+
+
+def test_a_stage_commits_all_tables_or_none(spark, scratch):
+    store = TableStore(spark, scratch, fresh=True)
+    store.write_many({"a": spark.range(2), "b": spark.range(3)})
+    failing = spark.range(4).select(F.raise_error(F.lit("stopped mid-stage")).alias("id"))
+    with pytest.raises(Exception):
+        store.write_many({"a": spark.range(9), "b": failing})
+    reopened = TableStore(spark, scratch)
+    assert (reopened.read("a").count(), reopened.read("b").count()) == (2, 3)
+    assert reopened.versions("a") == [0]
