@@ -278,6 +278,8 @@ def evaluate_rules(
             static.append(_failed_sql(rule, run_ts, "Unknown check type"))
         elif df is None:
             static.append(_failed_sql(rule, run_ts, f"Unknown table {rule.table_name}"))
+        elif _needs_column(rule) and rule.column_name is None:
+            static.append(_failed_sql(rule, run_ts, "Column not given"))
         elif _needs_column(rule) and rule.column_name not in df.columns:
             static.append(_failed_sql(rule, run_ts, f"Column {rule.column_name} not found"))
         else:

@@ -498,6 +498,8 @@ def _rule_results(rules_sql: str, tables: tuple[str, ...]) -> str:
         f"SELECT '{t}' AS table_name, count(*) AS total FROM {_SILVER_TABLE_COLUMNS[t][0]}" for t in tables
     )
     rate = "(CASE WHEN total > 0 THEN CAST(failing AS DOUBLE) / total ELSE 0.0 END)"
+    known_tables = ", ".join(f"'{t}'" for t in tables)
+    known_columns = ", ".join(f"'{t}.{c}'" for t in tables for c in _SILVER_TABLE_COLUMNS[t][1])
     return f"""rules AS ({rules_sql}),
 long_form AS ({long_form}),
 totals AS ({totals}),
@@ -515,18 +517,31 @@ measured AS (
                 WHEN r.check_type = 'min_value' THEN s.below
                 WHEN r.check_type = 'allowed_values' THEN s.outside END AS failing
     FROM rules r LEFT JOIN totals t ON t.table_name = r.table_name LEFT JOIN stats s ON s.rule_id = r.rule_id),
+checked AS (
+    SELECT *,
+           CASE WHEN check_type NOT IN ('not_null', 'null_rate', 'min_value', 'row_count', 'unique', 'allowed_values')
+                    THEN 'Unknown check type'
+                WHEN table_name NOT IN ({known_tables}) THEN 'Unknown table ' || table_name
+                WHEN check_type <> 'row_count' AND column_name IS NULL THEN 'Column not given'
+                WHEN check_type <> 'row_count' AND table_name || '.' || column_name NOT IN ({known_columns})
+                    THEN 'Column ' || column_name || ' not found'
+           END AS problem
+    FROM measured),
 results AS (
     SELECT CAST(rule_id AS BIGINT) AS rule_id, table_name, check_type AS "check", column_name AS "column",
-           CASE WHEN check_type IN ('not_null', 'null_rate', 'min_value', 'allowed_values') THEN {rate} <= threshold
+           CASE WHEN problem IS NOT NULL THEN FALSE
+                WHEN check_type IN ('not_null', 'null_rate', 'min_value', 'allowed_values') THEN {rate} <= threshold
                 WHEN check_type = 'row_count' THEN coalesce(total BETWEEN min_rows AND max_rows, FALSE)
                 WHEN check_type = 'unique' THEN total - distinct_values = 0
                 ELSE FALSE END AS passed,
-           CASE WHEN check_type IN ('not_null', 'null_rate') THEN {_round(rate, 4)} END AS null_rate,
-           CASE WHEN check_type IN ('min_value', 'allowed_values') THEN {_round(rate, 4)} END AS fail_rate,
+           CASE WHEN problem IS NULL AND check_type IN ('not_null', 'null_rate') THEN {_round(rate, 4)} END
+               AS null_rate,
+           CASE WHEN problem IS NULL AND check_type IN ('min_value', 'allowed_values') THEN {_round(rate, 4)} END
+               AS fail_rate,
            CAST(threshold AS DOUBLE) AS threshold,
-           CASE WHEN check_type = 'row_count' THEN total END AS row_count,
+           CASE WHEN problem IS NULL AND check_type = 'row_count' THEN total END AS row_count,
            CAST(min_rows AS BIGINT) AS min_rows, CAST(max_rows AS BIGINT) AS max_rows,
-           CASE check_type
+           CASE WHEN problem IS NOT NULL THEN problem ELSE CASE check_type
                WHEN 'not_null' THEN printf('%d/%d nulls', failing, total)
                WHEN 'null_rate' THEN printf('%d/%d nulls (%.1f%%)', failing, total, {_round(f"{rate} * 100", 1)})
                WHEN 'min_value' THEN printf('%d rows below min=%s', failing, CAST(min_value AS VARCHAR))
@@ -534,9 +549,9 @@ results AS (
                WHEN 'row_count' THEN printf('%d rows (expected %s to %s)', total, CAST(min_rows AS VARCHAR),
                                             CAST(max_rows AS VARCHAR))
                WHEN 'unique' THEN printf('%d duplicate(s) found', total - distinct_values)
-               ELSE 'Unknown check type' END AS detail,
+               END END AS detail,
            {RUN_TS} AS run_ts
-    FROM measured)"""
+    FROM checked)"""
 
 
 def _rules_values(table: str, rows: list[str]) -> str:

@@ -56,9 +56,11 @@ def test_suite_continues_after_failures_and_flags_unknown_checks(spark, ones):
         Rule(5, "t", "not_null", "nope", 0.0),
         Rule(6, "t", "unique", "v", 0.0),
         Rule(7, "t", "null_rate", "v", 0.5),
+        Rule(8, "t", "not_null", None, 0.0),
     ]
     out = {r["rule_id"]: r for r in quality.evaluate_rules(spark, {"t": ones}, rules, RUN).collect()}
-    assert set(out) == {1, 2, 3, 4, 5, 6, 7}
+    assert set(out) == {1, 2, 3, 4, 5, 6, 7, 8}
+    assert out[8]["passed"] is False and out[8]["detail"] == "Column not given"
     assert not out[1]["passed"] and out[1]["null_rate"] == 0.4
     assert not out[2]["passed"] and out[2]["detail"] == "Unknown check type"
     assert out[3]["passed"] and out[3]["row_count"] == 5
@@ -66,7 +68,8 @@ def test_suite_continues_after_failures_and_flags_unknown_checks(spark, ones):
     assert not out[6]["passed"]
     assert out[7]["passed"] and out[7]["detail"] == "2/5 nulls (40.0%)"
     verdict = quality.gate_verdict(quality.evaluate_rules(spark, {"t": ones}, rules, RUN)).first()
-    assert tuple(verdict) == (False, 7, 5)
+    assert tuple(verdict) == (False, 8, 6)
+
     with pytest.raises(quality.QualityGateFailed):
         quality.enforce_gate(quality.gate_verdict(quality.evaluate_rules(spark, {"t": ones}, rules, RUN)))
 
