@@ -89,6 +89,8 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(shard, id, sig, start, windows, segment) of the runs with shared anchors. Of equal segments in a batch,
     only the earliest document's goes on with its bytes; the others are repeats already."""
     for batch in batches:
+        if batch["anchors"].null_count == len(batch):
+            continue
         ids, sigs, lists = (batch[c].to_numpy(zero_copy_only=False) for c in ("id", "sig", "anchors"))
         for first, last, data, offsets in bytebuf.blocks(batch["text"], 1 << 23):
             own = [a for a in lists[first:last] if a is not None]
@@ -202,18 +204,18 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     judged as they came, not by what is left of them. Rows that share an id are never earlier than one another.
     A row with a null id loses nothing and is no earlier document. A null text counts as empty.
     """
-    # Both joins below need texts by id; as the plans are the same, Spark moves them once.
+    others = [c for c in df.columns if c not in (text, "n_bytes", "n_removed", "n_spans", "kept")]
     name = lambda c: F.col(f"`{c}`")
-    rows = df.select(F.struct(*[name(c) for c in df.columns if c not in (text, "n_bytes", "n_removed", "n_spans", "kept")]).alias("row"), name(id).cast("long").alias("id"), name(text).alias("text"))
-    rows = rows.withColumn("sig", F.xxhash64("text"))
+    # Both joins below take these same columns, so that Spark moves the texts once and reads them twice.
+    rows = df.select(*[name(c).alias(f"_{i}") for i, c in enumerate(others)], name(id).cast("long").alias("id"), name(text).alias("text"), F.xxhash64(name(text)).alias("sig"))
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = df.select(name(id).cast("long").alias("id"), name(text).alias("text")).where("id is not null")
     anchors = numbered.mapInArrow(_anchors, "part long, anchor long, id long").repartition(partitions, "part")
     lists = anchors.mapInArrow(_shared, "anchor long, id long").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    near = rows.join(lists, "id", "left").where("anchors is not null").select("id", "sig", "text", "anchors")
-    segments = near.mapInArrow(_segments, "shard long, id long, sig long, start long, windows long, segment binary")
+    segments = rows.join(lists, "id", "left").mapInArrow(_segments, "shard long, id long, sig long, start long, windows long, segment binary")
     shards = segments.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(4 * partitions)))
     runs = shards.groupBy("shard").applyInArrow(_earliest, "id long, sig long, start long, windows long")
     gone = runs.groupBy("id").agg(F.collect_list(F.struct("sig", "start", "windows")).alias("runs"))
     cut = F.udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>", useArrow=True)
-    return rows.join(gone, "id", "left").select("row.*", "text", cut("text", "sig", "runs").alias("_cut")).select("*", "_cut.*").drop("_cut").withColumnRenamed("text", text)
+    found = rows.join(gone, "id", "left").withColumn("_cut", cut("text", "sig", "runs"))
+    return found.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(others)], F.col("text").alias(text), "_cut.*")
