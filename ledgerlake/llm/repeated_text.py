@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import bytebuf
 
-SIZE, ANCHOR = 50, 24
+SIZE, ANCHOR = 50, 20
 #: An anchor that so many texts of one batch share is known to be shared; further texts needn't meet at it.
 KNOWN = 8
 
@@ -45,8 +45,18 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return (least[start] >> np.uint64(16)).astype(np.int64), np.searchsorted(offsets, start, "right") - 1, start, windows
 
 
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(part, anchor, id) for each text and anchor; part says where rows meet, and is null-safe."""
+def packed(values: np.ndarray) -> bytes:
+    """64-bit integers byte plane by byte plane: planes of zeros or of sorted values take little room when moved."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
+def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """(bucket, anchors, ids) with each text's anchors, packed; equal anchors meet in one bucket. An anchor known
+    to be shared is marked by a negative value, and its further texts go to buckets by their id."""
     for batch in batches:
         ids = batch["id"].to_numpy(zero_copy_only=False)
         found = [np.zeros((2, 0), np.int64)]
@@ -63,26 +73,35 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = np.diff(np.append(head, len(anchor)))
         place = np.arange(len(anchor)) - np.repeat(head, size)
         known = (np.repeat(size, size) > KNOWN) & (place > 1)
-        for a in range(0, len(anchor), 1 << 17):
-            s = slice(a, a + (1 << 17))
-            yield pa.record_batch([np.where(known[s], -1 - id[s], anchor[s]), anchor[s], id[s]], ["part", "anchor", "id"])
+        bucket = np.where(known, id, anchor) % buckets
+        order = np.argsort(bucket, kind="stable")
+        anchor, id = np.where(known, -1 - anchor, anchor)[order], id[order]
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        rows = [(k, packed(anchor[a:b]), packed(id[a:b])) for k, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
+        yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], ["bucket", "anchors", "ids"])
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Those (anchor, id) rows of a partition whose anchor two or more documents have."""
-    parts = [np.stack([b[c].to_numpy() for c in ("part", "anchor", "id")]) for b in batches if len(b)]
+    """(id, anchors) of a partition's anchors that two or more documents have."""
+    parts = [(unpacked(a), unpacked(i)) for b in batches for a, i in zip(b["anchors"].to_pylist(), b["ids"].to_pylist(), strict=True)]
     if not parts:
         return
-    part, anchor, id = np.concatenate(parts, 1)
+    anchor, id = (np.concatenate(column) for column in zip(*parts, strict=True))
     del parts
-    known = part < 0
     order = np.argsort(anchor)
-    head = np.flatnonzero(np.diff(anchor[order], prepend=-1))
-    least, most = np.minimum.reduceat(id[order], head), np.maximum.reduceat(id[order], head)
-    common = np.zeros(len(anchor), bool)
-    common[order] = np.repeat(least < most, np.diff(np.append(head, len(anchor))))
-    keep = common | known
-    yield pa.record_batch([anchor[keep], id[keep]], ["anchor", "id"])
+    anchor, id = anchor[order], id[order]
+    head = np.flatnonzero(np.diff(anchor, prepend=anchor[0] - 1))
+    least, most = np.minimum.reduceat(id, head), np.maximum.reduceat(id, head)
+    keep = np.repeat(least < most, np.diff(np.append(head, len(anchor)))) | (anchor < 0)
+    anchor, id = anchor[keep], id[keep]
+    anchor = np.where(anchor < 0, -1 - anchor, anchor)
+    order = np.argsort(id, kind="stable")
+    anchor, id = anchor[order], id[order]
+    head = np.flatnonzero(np.diff(id, prepend=id[0] - 1)) if len(id) else np.zeros(0, np.int64)
+    for a in range(0, len(head), 10_000):
+        starts = np.append(head, len(id))[a : a + 10_001]
+        lists = pa.ListArray.from_arrays(pa.array((starts - starts[0]).astype(np.int32)), pa.array(anchor[starts[0] : starts[-1]]))
+        yield pa.record_batch([pa.array(id[starts[:-1]]), lists], ["id", "anchors"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +134,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = np.cumsum(np.append(0, length))
             take = np.repeat(start - places[:-1], length) + np.arange(places[-1])
             segment = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data[take]))])
-            columns = [np.where(repeat, -1 - row - first, anchor), id, sigs[row + first], start - offsets[row], windows]
+            columns = [np.where(repeat, -1 - row - first, anchor), id, *(c.astype(np.int32) for c in (sigs[row + first], start - offsets[row], windows))]
             table = pa.record_batch([*map(pa.array, columns), segment], ["shard", "id", "sig", "start", "windows", "segment"])
             table = table.filter(pa.array(~idle)) if idle.any() else table
             for a in range(0, len(table), 50_000):
@@ -155,7 +174,7 @@ def _earliest(table: pa.Table) -> pa.Table:
     done, table = table.filter(wide), table.filter(pa.compute.invert(wide))
     columns = [done[c].to_numpy() for c in ("id", "sig", "start", "windows")]
     if len(table):
-        id, sig, start, windows = (table[c].to_numpy() for c in ("id", "sig", "start", "windows"))
+        id, sig, start, windows = (table[c].to_numpy().astype(np.int64) for c in ("id", "sig", "start", "windows"))
         data = np.frombuffer(b"".join(table["segment"].to_pylist()), np.uint8)
         length = windows + SIZE - 1
         begin = np.cumsum(length) - length
@@ -173,7 +192,7 @@ def _earliest(table: pa.Table) -> pa.Table:
         run = gone[first]
         found = (id[owner[run]], sig[owner[run]], start[owner[run]] + shift[run], np.diff(np.append(first, len(gone))))
         columns = [np.concatenate(pair) for pair in zip(columns, found, strict=True)]
-    return pa.table([pa.array(c.astype(np.int64)) for c in columns], ["id", "sig", "start", "windows"])
+    return pa.table([pa.array(c.astype(t)) for c, t in zip(columns, (np.int64, np.int32, np.int32, np.int32), strict=True)], ["id", "sig", "start", "windows"])
 
 
 def spans(runs: list | np.ndarray | None, sig: int) -> list[tuple[int, int]]:
@@ -207,14 +226,14 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     others = [c for c in df.columns if c not in (text, "n_bytes", "n_removed", "n_spans", "kept")]
     name = lambda c: F.col(f"`{c}`")
     # Both joins below take these same columns, so that Spark moves the texts once and reads them twice.
-    rows = df.select(*[name(c).alias(f"_{i}") for i, c in enumerate(others)], name(id).cast("long").alias("id"), name(text).alias("text"), F.xxhash64(name(text)).alias("sig"))
+    rows = df.select(*[name(c).alias(f"_{i}") for i, c in enumerate(others)], name(id).cast("long").alias("id"), name(text).alias("text"), F.hash(name(text)).alias("sig"))
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = df.select(name(id).cast("long").alias("id"), name(text).alias("text")).where("id is not null")
-    anchors = numbered.mapInArrow(_anchors, "part long, anchor long, id long").repartition(partitions, "part")
-    lists = anchors.mapInArrow(_shared, "anchor long, id long").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    segments = rows.join(lists, "id", "left").mapInArrow(_segments, "shard long, id long, sig long, start long, windows long, segment binary")
+    anchors = numbered.mapInArrow(lambda b: _anchors(b, 4 * partitions), "bucket int, anchors binary, ids binary").repartition(partitions, "bucket")
+    lists = anchors.mapInArrow(_shared, "id long, anchors array<long>").groupBy("id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+    segments = rows.join(lists, "id", "left").mapInArrow(_segments, "shard long, id long, sig int, start int, windows int, segment binary")
     shards = segments.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(4 * partitions)))
-    runs = shards.groupBy("shard").applyInArrow(_earliest, "id long, sig long, start long, windows long")
+    runs = shards.groupBy("shard").applyInArrow(_earliest, "id long, sig int, start int, windows int")
     gone = runs.groupBy("id").agg(F.collect_list(F.struct("sig", "start", "windows")).alias("runs"))
     cut = F.udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>", useArrow=True)
     found = rows.join(gone, "id", "left").withColumn("_cut", cut("text", "sig", "runs"))
