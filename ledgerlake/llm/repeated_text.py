@@ -82,7 +82,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, anchors) of a partition's anchors that two or more documents have."""
+    """(id, anchor) rows of a partition's anchors that two or more documents have."""
     parts = [(unpacked(a), unpacked(i)) for b in batches for a, i in zip(b["anchors"].to_pylist(), b["ids"].to_pylist(), strict=True)]
     if not parts:
         return
@@ -95,18 +95,30 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keep = np.repeat(least < most, np.diff(np.append(head, len(anchor)))) | (anchor < 0)
     anchor, id = anchor[keep], id[keep]
     anchor = np.where(anchor < 0, -1 - anchor, anchor)
-    order = np.argsort(id, kind="stable")
-    anchor, id = anchor[order], id[order]
-    head = np.flatnonzero(np.diff(id, prepend=id[0] - 1)) if len(id) else np.zeros(0, np.int64)
-    for a in range(0, len(head), 10_000):
-        starts = np.append(head, len(id))[a : a + 10_001]
-        lists = pa.ListArray.from_arrays(pa.array((starts - starts[0]).astype(np.int32)), pa.array(anchor[starts[0] : starts[-1]]))
-        yield pa.record_batch([pa.array(id[starts[:-1]]), lists], ["id", "anchors"])
+    yield pa.record_batch([id, anchor], ["id", "anchor"])
+
+
+def _first_of_each(look: np.ndarray, id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which segments repeat an equal one (by hash) of an earlier document, and which are the ones to go on with:
+    one of each kind, from its earliest document."""
+    order = np.lexsort((id, look))
+    same = np.zeros(len(order), bool)
+    same[1:] = look[order][1:] == look[order][:-1]
+    head = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+    repeat, onward = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    repeat[order] = id[order] > id[order][head]
+    onward[order] = ~same
+    return repeat, onward
+
 
+def _pack_columns(*columns: np.ndarray) -> bytes:
+    return packed(np.concatenate([c.astype(np.int64) for c in columns]))
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(shard, id, sig, start, windows, segment) of the runs with shared anchors. Of equal segments in a batch,
-    only the earliest document's goes on with its bytes; the others are repeats already."""
+
+def _segments(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """(shard, runs, bytes, done) of the runs with shared anchors, packed by shard: id, text hash, start and
+    windows of each run, and the segments themselves. Of equal segments in a block, only the earliest document's
+    goes on; the others are repeats already and come as `done`."""
     for batch in batches:
         if batch["anchors"].null_count == len(batch):
             continue
@@ -120,25 +132,22 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
             hit = known[at] == anchor
             anchor, row, start, windows = anchor[hit], row[hit], start[hit], windows[hit]
-            end, id = start + windows + SIZE - 1, ids[row + first]
-            look = bytebuf.span_hashes(data, start, end)
-            order = np.lexsort((id, look))
-            same = np.zeros(len(order), bool)
-            same[1:] = look[order][1:] == look[order][:-1]
-            head = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-            repeat = np.zeros(len(order), bool)
-            repeat[order] = id[order] > id[order][head]
-            idle = np.zeros(len(order), bool)  # the same document again: neither a repeat nor news
-            idle[order] = same & ~repeat[order]
-            length = np.where(repeat, 0, end - start)
-            places = np.cumsum(np.append(0, length))
-            take = np.repeat(start - places[:-1], length) + np.arange(places[-1])
-            segment = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data[take]))])
-            columns = [np.where(repeat, -1 - row - first, anchor), id, *(c.astype(np.int32) for c in (sigs[row + first], start - offsets[row], windows))]
-            table = pa.record_batch([*map(pa.array, columns), segment], ["shard", "id", "sig", "start", "windows", "segment"])
-            table = table.filter(pa.array(~idle)) if idle.any() else table
-            for a in range(0, len(table), 50_000):
-                yield table.slice(a, 50_000)
+            id, sig = ids[row + first].astype(np.int64), sigs[row + first].astype(np.uint32)
+            repeat, onward = _first_of_each(bytebuf.span_hashes(data, start, start + windows + SIZE - 1), id)
+            shard = np.where(repeat, row, anchor) % shards
+            order = np.argsort(shard, kind="stable")
+            order = order[(repeat | onward)[order]]
+            ends = np.searchsorted(shard[order], np.arange(shards + 1))
+            rows, local = [], start - offsets[row]
+            for k in np.flatnonzero(np.diff(ends)):
+                some = order[ends[k] : ends[k + 1]]
+                done, some = some[repeat[some]], some[~repeat[some]]
+                length = windows[some] + SIZE - 1
+                take = np.repeat(start[some] - np.cumsum(length) + length, length) + np.arange(length.sum())
+                fields = [_pack_columns(id[s], sig[s], local[s], windows[s]) for s in (some, done)]
+                rows.append((k, fields[0], data[take].tobytes(), fields[1]))
+            names = {"shard": pa.int32(), "runs": pa.binary(), "bytes": pa.binary(), "done": pa.binary()}
+            yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(names.values())], [*names])
 
 
 def window_ranks(data: np.ndarray, size: int = SIZE) -> np.ndarray:
@@ -170,13 +179,20 @@ def window_ranks(data: np.ndarray, size: int = SIZE) -> np.ndarray:
 
 def _earliest(table: pa.Table) -> pa.Table:
     """(id, sig, start, windows) of the runs of windows that an earlier document has, within one shard."""
-    wide = pa.compute.equal(pa.compute.binary_length(table["segment"]), 0)
-    done, table = table.filter(wide), table.filter(pa.compute.invert(wide))
-    columns = [done[c].to_numpy() for c in ("id", "sig", "start", "windows")]
-    if len(table):
-        id, sig, start, windows = (table[c].to_numpy().astype(np.int64) for c in ("id", "sig", "start", "windows"))
-        data = np.frombuffer(b"".join(table["segment"].to_pylist()), np.uint8)
-        length = windows + SIZE - 1
+
+    def runs(column: str) -> np.ndarray:
+        parts = [unpacked(b).reshape(4, -1) for b in table[column].to_pylist()]
+        return np.concatenate([np.zeros((4, 0), np.int64), *parts], 1)
+
+    found, (id, sig, start, windows) = [runs("done")], runs("runs")
+    data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
+    length = windows + SIZE - 1
+    begin = np.cumsum(length) - length
+    repeat, onward = _first_of_each(bytebuf.span_hashes(data, begin, begin + length), id)
+    found.append(np.stack([id, sig, start, windows])[:, repeat])
+    id, sig, start, windows, length, begin = (c[onward] for c in (id, sig, start, windows, length, begin))
+    if len(id):
+        data = data[np.repeat(begin - np.cumsum(length) + length, length) + np.arange(length.sum())]
         begin = np.cumsum(length) - length
         owner = np.repeat(np.arange(len(id)), windows)
         shift = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
@@ -190,9 +206,10 @@ def _earliest(table: pa.Table) -> pa.Table:
         new[1:] = (np.diff(gone) != 1) | (owner[gone][1:] != owner[gone][:-1])
         first = np.flatnonzero(new)
         run = gone[first]
-        found = (id[owner[run]], sig[owner[run]], start[owner[run]] + shift[run], np.diff(np.append(first, len(gone))))
-        columns = [np.concatenate(pair) for pair in zip(columns, found, strict=True)]
-    return pa.table([pa.array(c.astype(t)) for c, t in zip(columns, (np.int64, np.int32, np.int32, np.int32), strict=True)], ["id", "sig", "start", "windows"])
+        found.append(np.stack([id[owner[run]], sig[owner[run]], start[owner[run]] + shift[run], np.diff(np.append(first, len(gone)))]))
+    id, sig, start, windows = np.concatenate(found, 1)
+    small = [c.astype(np.uint32).view(np.int32) for c in (sig, start, windows)]
+    return pa.table([pa.array(c) for c in (id, *small)], ["id", "sig", "start", "windows"])
 
 
 def spans(runs: list | np.ndarray | None, sig: int) -> list[tuple[int, int]]:
@@ -230,10 +247,9 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = df.select(name(id).cast("long").alias("id"), name(text).alias("text")).where("id is not null")
     anchors = numbered.mapInArrow(lambda b: _anchors(b, 4 * partitions), "bucket int, anchors binary, ids binary").repartition(partitions, "bucket")
-    lists = anchors.mapInArrow(_shared, "id long, anchors array<long>").groupBy("id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
-    segments = rows.join(lists, "id", "left").mapInArrow(_segments, "shard long, id long, sig int, start int, windows int, segment binary")
-    shards = segments.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(4 * partitions)))
-    runs = shards.groupBy("shard").applyInArrow(_earliest, "id long, sig int, start int, windows int")
+    lists = anchors.mapInArrow(_shared, "id long, anchor long").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    segments = rows.join(lists, "id", "left").mapInArrow(lambda b: _segments(b, 4 * partitions), "shard int, runs binary, bytes binary, done binary")
+    runs = segments.groupBy("shard").applyInArrow(_earliest, "id long, sig int, start int, windows int")
     gone = runs.groupBy("id").agg(F.collect_list(F.struct("sig", "start", "windows")).alias("runs"))
     cut = F.udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>", useArrow=True)
     found = rows.join(gone, "id", "left").withColumn("_cut", cut("text", "sig", "runs"))
