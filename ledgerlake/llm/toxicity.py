@@ -90,7 +90,7 @@ def train(
     text: str = "text",
     label: str = "toxic",
     *,
-    most: int = 8_000,
+    most: int = 5_000,
     penalty: float = 10.0,
     sparsity: float = 2e-4,
     least: int = 3,

@@ -141,7 +141,7 @@ class Model:
     accuracies: np.ndarray
 
 
-def train(df: DataFrame, text: str = "text", *, most: int = 4_000) -> Model:
+def train(df: DataFrame, text: str = "text", *, most: int = 1_500) -> Model:
     """Estimate the labellers over all rows (only counts of vote patterns leave Spark, at most 3**6), then
     fit the scorer on at most `most` texts, chosen by their hash, that some labeller speaks on."""
     voted = df.select(F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("votes", F.arrow_udf(_patterns, "int")("text"))
