@@ -122,7 +122,9 @@ def _segments(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Rec
     for batch in batches:
         if batch["anchors"].null_count == len(batch):
             continue
-        ids, sigs, lists = (batch[c].to_numpy(zero_copy_only=False) for c in ("id", "sig", "anchors"))
+        counts = batch["id"].is_valid().to_numpy(zero_copy_only=False)  # a text without an id takes no part
+        ids = batch["id"].fill_null(0).to_numpy(zero_copy_only=False)
+        sigs, lists = (batch[c].to_numpy(zero_copy_only=False) for c in ("sig", "anchors"))
         for first, last, data, offsets in bytebuf.blocks(batch["text"], 1 << 23):
             own = [a for a in lists[first:last] if a is not None]
             if not own:
@@ -130,7 +132,7 @@ def _segments(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Rec
             anchor, row, start, windows = anchor_runs(data, offsets)
             known = np.unique(np.concatenate(own))
             at = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
-            hit = known[at] == anchor
+            hit = (known[at] == anchor) & counts[row + first]
             anchor, row, start, windows = anchor[hit], row[hit], start[hit], windows[hit]
             id, sig = ids[row + first].astype(np.int64), sigs[row + first].astype(np.uint32)
             repeat, onward = _first_of_each(bytebuf.span_hashes(data, start, start + windows + SIZE - 1), id)

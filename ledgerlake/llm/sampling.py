@@ -10,13 +10,13 @@ CELLS = 1 << 30
 
 
 def bounded_sample(df: DataFrame, most: int) -> DataFrame:
-    """All rows if there are at most `most`; else about that many and never more, chosen by a hash of the
+    """All rows if there are at most `most`; else that many, chosen by a hash of the
     row's values, so that the choice depends neither on the order nor on the partitioning of rows."""
     total = df.count()
     if total <= most:
         return df
     values = [F.col(f"`{f.name}`") for f in df.schema.fields if not isinstance(f.dataType, (MapType, VariantType))]
     place = F.pmod(F.xxhash64(*values), F.lit(CELLS))
-    # Rows beyond the limit are rare: the cut is set at four standard deviations below it.
-    share = max(most - 4 * most**0.5, 1) / total
-    return df.where(place < int(share * CELLS)).limit(most)
+    # A few more than needed pass the cut, so that hardly ever too few do; only they are sorted.
+    share = min((most + 4 * most**0.5 + 16) / total, 1.0)
+    return df.where(place < int(share * CELLS)).orderBy(place).limit(most)
