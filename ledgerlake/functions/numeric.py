@@ -46,34 +46,36 @@ def is_non_finite(col: Column | str) -> Column:
     return F.coalesce(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(False))
 
 
-def exact_sum_parts(col: Column | str, scale: int = MONEY_SCALE, prefix: str = "s") -> list[Column]:
-    """Partial aggregates for an exact sum: decimal sum, double sum and non-finite count.
+def exact_parts(col: Column | str, scale: int = MONEY_SCALE) -> tuple[Column, Column]:
+    """A value as an exact decimal and a double rest. The rest is 0 for money that fits the decimal; else it
+    holds what the decimal can't: finer fractions, very large values, NaN and infinities."""
+    c = _c(col)
+    dec = c.try_cast(DecimalType(_PRECISION, scale))
+    return dec, c.cast("double") - F.coalesce(dec.cast("double"), F.lit(0.0))
+
+
+def exact_sum_parts(col: Column | str, scale: int = MONEY_SCALE, prefix: str = "s", weight: Column | None = None) -> list[Column]:
+    """Partial aggregates for an exact sum, each value counted ``weight`` times: decimal sum and sum of rests.
 
     Use these when a sum is pre-aggregated at a finer grain and re-aggregated later,
     then finish with :func:`combine_exact_sum_parts`.
     """
-    c = _c(col)
-    dec = c.try_cast(DecimalType(_PRECISION, scale))
-    return [
-        F.sum(F.when(~is_non_finite(c), dec)).alias(f"{prefix}_dec"),
-        F.sum(c.cast("double")).alias(f"{prefix}_dbl"),
-        F.count_if(is_non_finite(c)).alias(f"{prefix}_bad"),
-    ]
+    dec, rest = exact_parts(col, scale)
+    if weight is not None:
+        dec, rest = dec * weight, rest * weight
+    return [F.sum(dec).alias(f"{prefix}_dec"), F.sum(rest).alias(f"{prefix}_rest")]
 
 
-def combine_exact_sum_parts(dec: Column | str, dbl: Column | str, bad: Column | str) -> Column:
+def combine_exact_sum_parts(dec: Column | str, rest: Column | str) -> Column:
     """Final double value from partial aggregates (either raw parts or their sums)."""
-    return F.when(_c(bad) > 0, _c(dbl)).otherwise(_c(dec).cast("double"))
+    return F.coalesce(_c(dec).cast("double"), F.lit(0.0)) + _c(rest)
 
 
 def exact_sum(col: Column | str, scale: int = MONEY_SCALE) -> Column:
-    """Aggregate: exact sum of a column whose values have at most ``scale`` places.
+    """Aggregate: sum that is exact for values of at most ``scale`` places and drops none.
 
     NULLs are skipped; an all-NULL (or empty) group gives NULL; a group holding NaN or
     an infinity gives the IEEE double sum.
     """
-    c = _c(col)
-    dec = F.when(~is_non_finite(c), c.try_cast(DecimalType(_PRECISION, scale)))
-    return F.when(F.count_if(is_non_finite(c)) > 0, F.sum(c.cast("double"))).otherwise(
-        F.sum(dec).cast("double")
-    )
+    dec, rest = exact_parts(col, scale)
+    return combine_exact_sum_parts(F.sum(dec), F.sum(rest))

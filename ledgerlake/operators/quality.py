@@ -39,6 +39,7 @@ from pyspark.sql.types import (
     BooleanType,
     DoubleType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -232,19 +233,19 @@ def _rule_result_sql(rule: Rule, run_ts: datetime | None, metric: str | None) ->
     rate = f"(CASE WHEN {total} > 0 THEN CAST({metric} AS DOUBLE) / {total} ELSE CAST(0 AS DOUBLE) END)"
     check = rule.check_type
     if check in ("not_null", "null_rate"):
-        detail = f"format_string('%d/%d nulls', {metric}, {total})"
+        detail = f"format_string('nulls: %d of %d rows', {metric}, {total})"
         if check == "null_rate":
-            detail = f"format_string('%d/%d nulls (%.1f%%)', {metric}, {total}, round({rate} * 100, 1))"
+            detail = f"format_string('share of nulls: %.1f%% (%d of %d rows)', round({rate} * 100, 1), {metric}, {total})"
         return _result_sql(rule, run_ts, passed=f"{rate} <= {thr}", null_rate=f"round({rate}, 4)", detail=detail)
     if check == "min_value":
-        detail = f"format_string('%d rows below min=%s', {metric}, {literal(str(rule.min_value))})"
+        detail = f"format_string('values under %s: %d', {literal(str(rule.min_value))}, {metric})"
         return _result_sql(rule, run_ts, passed=f"{rate} <= {thr}", fail_rate=f"round({rate}, 4)", detail=detail)
     if check == "allowed_values":
-        detail = f"format_string('%d rows with unexpected values', {metric})"
+        detail = f"format_string('values outside the list: %d', {metric})"
         return _result_sql(rule, run_ts, passed=f"{rate} <= {thr}", fail_rate=f"round({rate}, 4)", detail=detail)
     if check == "row_count":
         lo, hi = literal(rule.min_rows), literal(rule.max_rows)
-        detail = f"format_string('%d rows (expected %s to %s)', {total}, CAST({lo} AS STRING), CAST({hi} AS STRING))"
+        detail = f"format_string('rows: %d, wanted %s to %s', {total}, CAST({lo} AS STRING), CAST({hi} AS STRING))"
         return _result_sql(
             rule,
             run_ts,
@@ -254,7 +255,7 @@ def _rule_result_sql(rule: Rule, run_ts: datetime | None, metric: str | None) ->
         )
     if check == "unique":
         dup = f"({total} - {metric})"
-        return _result_sql(rule, run_ts, passed=f"{dup} = 0", detail=f"format_string('%d duplicate(s) found', {dup})")
+        return _result_sql(rule, run_ts, passed=f"{dup} = 0", detail=f"format_string('repeated values: %d', {dup})")
     return _failed_sql(rule, run_ts, "Unknown check type")
 
 
@@ -262,6 +263,14 @@ def _needs_column(rule: Rule) -> bool:
     return rule.check_type in KNOWN_CHECKS and rule.check_type != "row_count"
 
 
+def _wrong_type(rule: Rule, df: DataFrame) -> str | None:
+    """The type of the rule's column if its check can't compare values of that type."""
+    if rule.check_type not in ("min_value", "allowed_values"):
+        return None
+    kind = df.schema[rule.column_name].dataType
+    return None if isinstance(kind, NumericType if rule.check_type == "min_value" else StringType) else kind.simpleString()
+
+
 def evaluate_rules(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -282,6 +291,8 @@ def evaluate_rules(
             static.append(_failed_sql(rule, run_ts, "Column not given"))
         elif _needs_column(rule) and rule.column_name not in df.columns:
             static.append(_failed_sql(rule, run_ts, f"Column {rule.column_name} not found"))
+        elif (kind := _wrong_type(rule, df)) is not None:
+            static.append(_failed_sql(rule, run_ts, f"{rule.check_type} can't judge column {rule.column_name} of type {kind}"))
         else:
             by_table.setdefault(rule.table_name, []).append(rule)
     for table_name, table_rules in by_table.items():

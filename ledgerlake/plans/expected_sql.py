@@ -542,13 +542,13 @@ results AS (
            CASE WHEN problem IS NULL AND check_type = 'row_count' THEN total END AS row_count,
            CAST(min_rows AS BIGINT) AS min_rows, CAST(max_rows AS BIGINT) AS max_rows,
            CASE WHEN problem IS NOT NULL THEN problem ELSE CASE check_type
-               WHEN 'not_null' THEN printf('%d/%d nulls', failing, total)
-               WHEN 'null_rate' THEN printf('%d/%d nulls (%.1f%%)', failing, total, {_round(f"{rate} * 100", 1)})
-               WHEN 'min_value' THEN printf('%d rows below min=%s', failing, CAST(min_value AS VARCHAR))
-               WHEN 'allowed_values' THEN printf('%d rows with unexpected values', failing)
-               WHEN 'row_count' THEN printf('%d rows (expected %s to %s)', total, CAST(min_rows AS VARCHAR),
+               WHEN 'not_null' THEN printf('nulls: %d of %d rows', failing, total)
+               WHEN 'null_rate' THEN printf('share of nulls: %.1f%% (%d of %d rows)', {_round(f"{rate} * 100", 1)}, failing, total)
+               WHEN 'min_value' THEN printf('values under %s: %d', CAST(min_value AS VARCHAR), failing)
+               WHEN 'allowed_values' THEN printf('values outside the list: %d', failing)
+               WHEN 'row_count' THEN printf('rows: %d, wanted %s to %s', total, CAST(min_rows AS VARCHAR),
                                             CAST(max_rows AS VARCHAR))
-               WHEN 'unique' THEN printf('%d duplicate(s) found', total - distinct_values)
+               WHEN 'unique' THEN printf('repeated values: %d', total - distinct_values)
                END END AS detail,
            {RUN_TS} AS run_ts
     FROM checked)"""

@@ -15,13 +15,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ledgerlake.functions import (
     combine_exact_sum_parts,
     exact_sum,
     exact_sum_parts,
-    is_non_finite,
     safe_ratio,
     signed_trade_value,
     utc_date,
@@ -49,19 +47,15 @@ def claims_summary(silver_claims: DataFrame, silver_policies: DataFrame, run_ts:
     joined = per_policy.join(premiums, "policy_id", "left")
     premium = F.col("premium_amount")
     n = F.col("n_claims")
-    finite_premium = F.when(~is_non_finite(premium), premium.try_cast(DecimalType(20, 2)))
     summary = joined.groupBy("policy_type", "status").agg(
         F.sum(n).alias("total_claims"),
         F.sum("n_amounts").alias("n_amounts"),
         F.sum("amt_dec").alias("amt_dec"),
-        F.sum("amt_dbl").alias("amt_dbl"),
-        F.sum("amt_bad").alias("amt_bad"),
-        F.sum(finite_premium * n).alias("prem_dec"),
-        F.sum(premium * n).alias("prem_dbl"),
-        F.sum(F.when(is_non_finite(premium), n).otherwise(F.lit(0))).alias("prem_bad"),
+        F.sum("amt_rest").alias("amt_rest"),
+        *exact_sum_parts(premium, prefix="prem", weight=n),
     )
-    total_amount = combine_exact_sum_parts("amt_dec", "amt_dbl", "amt_bad")
-    total_premium = combine_exact_sum_parts("prem_dec", "prem_dbl", "prem_bad")
+    total_amount = combine_exact_sum_parts("amt_dec", "amt_rest")
+    total_premium = combine_exact_sum_parts("prem_dec", "prem_rest")
     return summary.select(
         "policy_type",
         "status",
@@ -132,13 +126,9 @@ def approx_policy_portfolio(silver_policies: DataFrame, relative_sd: float = 0.0
 def orphan_claims(silver_claims: DataFrame, silver_policies: DataFrame) -> DataFrame:
     """Silver claims whose policy_id matches no Silver policy_id exactly.
 
-    These are the rows the claims summary groups under a NULL policy type. The claim
-    side is joined only against the distinct ids that actually are orphans, found from
-    the claims' distinct policy ids, so a hot policy id meets no skewed anti-join.
+    One anti-join; adaptive execution splits the partition of a policy with very many claims.
     """
-    claim_ids = silver_claims.select("policy_id").distinct()
-    orphan_ids = claim_ids.join(silver_policies.select("policy_id"), "policy_id", "left_anti")
-    return silver_claims.join(orphan_ids, "policy_id", "left_semi").select(
+    return silver_claims.join(silver_policies.select("policy_id"), "policy_id", "left_anti").select(
         "claim_id", "policy_id", "status", "claim_amount"
     )
 

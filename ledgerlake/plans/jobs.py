@@ -123,7 +123,7 @@ def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
             cleaned_feed(spark, source_dir, "claims"), cleaned_feed(spark, source_dir, "policies"), RUN_TS
         )
     if name == "daily_pnl":
-        return gold.daily_pnl(cleaned_feed(spark, source_dir, "trades"), RUN_TS)
+        return gold.daily_pnl(cleaned_feed(spark, source_dir, "trades"), RUN_TS, sort=False)
     return gold.policy_portfolio(cleaned_feed(spark, source_dir, "policies"), RUN_TS)
 
 
@@ -306,9 +306,8 @@ def gold_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seed_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export Gold claims summary to CSV, then load it back with inferred column types."""
-    store = _lake_with_gold(spark, source_dir, "seed")
     folder = fresh_folder(spark, "seeds")
-    export_tables({"claims_summary": store.read("gold_claims_summary")}, folder).collect()
+    export_tables({"claims_summary": gold_claims_summary(spark, source_dir)}, folder).collect()
     return load_seed(spark, f"{folder}/claims_summary.csv")
 
 

@@ -95,7 +95,7 @@ def gold_frames(store: TableStore, run_ts: datetime | None) -> dict[str, DataFra
     trades = store.read("silver_trades")
     return {
         "claims_summary": gold.claims_summary(claims, policies, run_ts),
-        "daily_pnl": gold.daily_pnl(trades, run_ts),
+        "daily_pnl": gold.daily_pnl(trades, run_ts, sort=False),
         "policy_portfolio": gold.policy_portfolio(policies, run_ts),
     }
 

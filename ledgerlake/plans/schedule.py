@@ -71,7 +71,7 @@ def scheduled_refresh(
         try:
             outcome = refresh()
         except Exception as exc:
-            rows.append((attempt, "error", begun, datetime.now(timezone.utc), f"{type(exc).__name__}: {exc}"[:500]))
+            rows.append((attempt, "error", begun, datetime.now(timezone.utc), f"{type(exc).__name__}: {exc}"))
             detail = f"attempt {attempt} raised {type(exc).__name__}"
             if attempt <= policy.retries:
                 time.sleep(policy.retry_delay.total_seconds())

@@ -54,4 +54,8 @@ def load_seed(spark: SparkSession, path: str) -> DataFrame:
     Integers that fit 32 bits become int, other numbers double, ISO timestamps timestamp,
     anything else string; empty fields are NULL.
     """
-    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    reader = spark.read.option("header", True)
+    inferred = reader.option("inferSchema", True).csv(path).schema
+    kinds = {"integer": "int", "long": "double", "double": "double", "decimal": "double", "timestamp": "timestamp"}
+    columns = [f"`{f.name}` {kinds.get(f.dataType.typeName(), 'string')}" for f in inferred.fields]
+    return reader.option("inferSchema", False).schema(", ".join(columns)).csv(path)

@@ -103,7 +103,9 @@ class TableStore:
         if self._cache is None:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._cache = [r.asDict() for r in rows]
         return self._cache

@@ -7,3 +7,6 @@ query stopped at any moment resumes where it left off and no input is lost or co
 twice. Each ``run_*`` helper processes everything currently available and returns, which
 suits scheduled runs; ``start_*`` helpers return the running query for continuous use.
 """
+
+#: Files are taken however late they arrive; the list of files seen grows with their number.
+MAX_FILE_AGE = "36500d"

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.plans.bronze import bronze_claims
 from ledgerlake.plans.silver import silver_claims
 from ledgerlake.sources.schemas import CLAIM_SCHEMA
+from ledgerlake.streaming import MAX_FILE_AGE
 
 AUDIT_COLUMNS = ("_ingested_at", "_source_file")
 
@@ -31,7 +32,7 @@ def start_clean_claims(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream Parquet claim deliveries from ``source_dir``, clean them, append to Silver."""
-    reader = spark.readStream.schema(CLAIM_SCHEMA)
+    reader = spark.readStream.schema(CLAIM_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.sources.csv_feed import CSV_OPTIONS, feed_glob, relative_to
 from ledgerlake.sources.schemas import FEED_SCHEMAS
+from ledgerlake.streaming import MAX_FILE_AGE
 
 
 def feed_file_stream(spark: SparkSession, landing_root: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -17,7 +18,7 @@ def feed_file_stream(spark: SparkSession, landing_root: str, feed: str, max_file
     malformed fields NULL); ``_ingested_at`` is the micro-batch time and
     ``_source_file`` the row's file path relative to the landing root.
     """
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).options(**CSV_OPTIONS)
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFileAge", MAX_FILE_AGE).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.csv(feed_glob(landing_root, feed))

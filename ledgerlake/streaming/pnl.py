@@ -10,6 +10,7 @@ from ledgerlake.plans.gold import daily_pnl
 from ledgerlake.plans.silver import silver_trades
 from ledgerlake.sources.schemas import TRADE_SCHEMA
 from ledgerlake.sources.store import TableStore
+from ledgerlake.streaming import MAX_FILE_AGE
 
 RESULT_TABLE = "daily_pnl_live"
 
@@ -40,7 +41,7 @@ def start_daily_pnl(
     ``daily_pnl_live`` as a new version, so a replayed batch after a restart rewrites
     the same contents and readers always see a complete table.
     """
-    reader = spark.readStream.schema(TRADE_SCHEMA)
+    reader = spark.readStream.schema(TRADE_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 

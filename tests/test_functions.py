@@ -87,3 +87,13 @@ def test_tiers_and_signed_value(spark):
     assert [r[0] for r in perf] == ["PROFITABLE", "PROFITABLE", "FLAT", "LOSS", "LOSS", "PROFITABLE"]
     flows = spark.createDataFrame([("BUY", 10.0), ("SELL", 10.0), ("HOLD", 10.0), (None, 10.0)], "t string, v double")
     assert [r[0] for r in flows.select(signed_trade_value("t", "v")).collect()] == [-10.0, 10.0, 0.0, 0.0]
+
+
+def test_exact_sum_drops_no_value(spark):
+    rows = [("large", 2e18), ("large", 100.0), ("huge", 1e37), ("huge", 1.0), ("nan", float("nan")), ("nan", 1.0), ("none", None)]
+    rows += [("fine", 0.004)] * 1000 + [("money", 0.1)] * 10
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["s"] for r in df.groupBy("g").agg(exact_sum("v").alias("s")).collect()}
+    assert got["large"] == 2e18 + 100 and got["huge"] == 1e37 and got["none"] is None
+    assert abs(got["fine"] - 4.0) < 1e-9 and got["money"] == 1.0
+    assert got["nan"] != got["nan"]

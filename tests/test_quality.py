@@ -66,7 +66,7 @@ def test_suite_continues_after_failures_and_flags_unknown_checks(spark, ones):
     assert out[3]["passed"] and out[3]["row_count"] == 5
     assert not out[4]["passed"] and not out[5]["passed"]
     assert not out[6]["passed"]
-    assert out[7]["passed"] and out[7]["detail"] == "2/5 nulls (40.0%)"
+    assert out[7]["passed"] and out[7]["detail"] == "share of nulls: 40.0% (2 of 5 rows)"
     verdict = quality.gate_verdict(quality.evaluate_rules(spark, {"t": ones}, rules, RUN)).first()
     assert tuple(verdict) == (False, 8, 6)
 

@@ -109,3 +109,18 @@ def test_streaming_ingest_takes_each_file_once(spark, scratch):
     run_bronze_ingest(spark, scratch, "trades", f"{scratch}/bronze", f"{scratch}/ckpt")
     counts = {r["_source_file"]: r["count"] for r in spark.read.parquet(f"{scratch}/bronze").groupBy("_source_file").count().collect()}
     assert counts == {"landing/trades/2026-11-01/a.csv": 2, "landing/trades/2026-11-02/b.csv": 1}
+
+
+def test_a_file_delivered_very_late_is_taken_once(spark, scratch):
+    def deliver(rows, age_days=0):
+        known = set(os.listdir(f"{scratch}/in")) if os.path.isdir(f"{scratch}/in") else set()
+        spark.createDataFrame(rows, CLAIM_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        for name in set(os.listdir(f"{scratch}/in")) - known:
+            then = os.path.getmtime(f"{scratch}/in/{name}") - age_days * 86400
+            os.utime(f"{scratch}/in/{name}", (then, then))
+
+    for age_days in (0, 10):
+        deliver([claim(str(age_days), "a", 5.0, "open")], age_days)
+        for _ in range(2):
+            run_clean_claims(spark, f"{scratch}/in", f"{scratch}/silver", f"{scratch}/ckpt")
+    assert spark.read.parquet(f"{scratch}/silver").count() == 2
