@@ -27,10 +27,9 @@ out of the aggregation before the results are unpivoted into one row per rule.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +47,7 @@ from pyspark.sql.types import (
 
 from ledgerlake.functions.sqltext import ident, literal
 from ledgerlake.sources.audit import as_utc, run_ts_literal
+from ledgerlake.sources.single_file import write_single_file
 
 KNOWN_CHECKS = ("not_null", "null_rate", "min_value", "row_count", "unique", "allowed_values")
 
@@ -69,6 +69,14 @@ RESULT_SCHEMA = StructType(
     ]
 )
 
+_AUDIT_SCHEMA = StructType(
+    [
+        StructField("run_ts", TimestampType()),
+        StructField("overall_pass", BooleanType()),
+        StructField("results", ArrayType(RESULT_SCHEMA)),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -413,44 +421,28 @@ def audit_file_name(run_ts: datetime) -> str:
 def write_audit_record(results: DataFrame, run_ts: datetime, audit_dir: str) -> str:
     """Write one JSON audit document for a quality run, on pass and on failure alike.
 
-    The document holds run_ts, overall_pass, every result ordered by rule id, and the
-    time it was written. Records are named ``dq_run_<yyyyMMdd_HHmmss>.json`` after the
-    run's second; each write lands in a new folder under that name and readers take the
-    newest, so a second run within the same second supersedes the first without any
-    file being deleted. Only the rule results (one row per configured rule) are
-    gathered into the single document row.
+    The document holds run_ts, overall_pass and every result ordered by rule id, in the
+    file ``dq_run_<yyyyMMdd_HHmmss>.json`` named after the run's second; a second run
+    within that second replaces it. Only the rule results (one row per configured rule)
+    are gathered into the single document row. Returns the file's path.
     """
-    path = f"{audit_dir.rstrip('/')}/{audit_file_name(run_ts)}/{uuid.uuid4().hex[:12]}"
+    path = f"{audit_dir.rstrip('/')}/{audit_file_name(run_ts)}"
     ok = F.coalesce(F.col("passed"), F.lit(False))
     doc = results.agg(
         F.coalesce(F.bool_and(ok), F.lit(True)).alias("overall_pass"),
         F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in results.columns]))).alias("results"),
-    ).select(
-        run_ts_literal(run_ts).alias("run_ts"),
-        "overall_pass",
-        "results",
-        F.lit(datetime.now(timezone.utc)).alias("written_at"),
-    )
-    doc.coalesce(1).write.mode("errorifexists").json(path)
+    ).select(run_ts_literal(run_ts).alias("run_ts"), "overall_pass", "results")
+    write_single_file(doc, path, "json")
     return path
 
 
+def recorded_results(spark: SparkSession, audit_path: str) -> DataFrame:
+    """The rule results that an audit record holds, without evaluating any rule again."""
+    return spark.read.schema(_AUDIT_SCHEMA).json(audit_path).select(F.inline("results"))
+
+
 def read_audit_records(spark: SparkSession, audit_dir: str) -> DataFrame:
     """Audit records in a folder: file_name, run_ts, overall_pass, results (their count)."""
-    schema = StructType(
-        [
-            StructField("run_ts", TimestampType()),
-            StructField("overall_pass", BooleanType()),
-            StructField("results", ArrayType(RESULT_SCHEMA)),
-            StructField("written_at", TimestampType()),
-        ]
-    )
-    records = spark.read.schema(schema).json(f"{audit_dir.rstrip('/')}/dq_run_*.json/*")
-    named = records.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"(dq_run_[0-9]{8}_[0-9]{6}\.json)", 1).alias("file_name"),
-        F.struct("written_at", "run_ts", "overall_pass", F.size("results").cast("long").alias("results")).alias("r"),
-    )
-    # The newest record of each name wins; the number of names is the number of runs.
-    return named.groupBy("file_name").agg(F.max("r").alias("r")).select(
-        "file_name", "r.run_ts", "r.overall_pass", "r.results"
+    return spark.read.schema(_AUDIT_SCHEMA).json(f"{audit_dir.rstrip('/')}/dq_run_*.json").select(
+        F.col("_metadata.file_name").alias("file_name"), "run_ts", "overall_pass", F.size("results").cast("long").alias("results")
     )

@@ -344,14 +344,13 @@ def dq_suite_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dq_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Verdict over all configured rules, computed after the audit record is written.
+    """Verdict over all configured rules, taken from the audit record once it is written.
 
-    The verdict row is returned; :func:`ledgerlake.operators.quality.enforce_gate` is
-    what stops a pipeline, as the gated refresh does.
+    The verdict row is returned on pass and on failure; the ``gate`` command ends with an
+    error instead when a rule failed.
     """
-    results = dq_run_suite(spark, source_dir)
-    quality.write_audit_record(results, RUN_TS, fresh_folder(spark, "quality"))
-    return quality.gate_verdict(results)
+    record = quality.write_audit_record(dq_run_suite(spark, source_dir), RUN_TS, fresh_folder(spark, "quality"))
+    return quality.gate_verdict(quality.recorded_results(spark, record))
 
 
 def dq_audit_log(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -24,6 +25,7 @@ from ledgerlake.operators.quality import (
     Rule,
     evaluate_rules,
     gate_verdict,
+    recorded_results,
     write_audit_record,
 )
 from ledgerlake.plans import gold, reporting
@@ -31,7 +33,7 @@ from ledgerlake.plans.bronze import BRONZE_BUILDERS
 from ledgerlake.plans.silver import SILVER_BUILDERS
 from ledgerlake.sources.csv_feed import land_feed_files, list_feed_files
 from ledgerlake.sources.schemas import FEEDS
-from ledgerlake.sources.store import TableStore, WriteResult
+from ledgerlake.sources.store import PendingWrites, TableStore, WriteResult
 
 log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -45,12 +47,15 @@ def with_retries(stage: Callable[[], T], retries: int = 2, name: str = "stage")
     """Run ``stage``; on failure run it again, up to ``retries`` more times.
 
     Safe because stages only replace tables: an attempt that stopped mid-write left an
-    uncommitted version that readers never see and the next attempt overwrites.
+    uncommitted version that readers never see. A plan that Spark rejects (a missing
+    column, say) would be rejected again, so it fails at once.
     """
     attempt = 0
     while True:
         try:
             return stage()
+        except AnalysisException:
+            raise
         except Exception:
             if attempt >= retries:
                 raise
@@ -78,15 +83,14 @@ def bronze_stage(
     return store.write_many(landed)
 
 
-def silver_tables(store: TableStore) -> dict[str, DataFrame]:
-    """This run's Silver DataFrames computed from the stored Bronze tables (not written)."""
-    return {feed: SILVER_BUILDERS[feed](store.read(f"bronze_{feed}")) for feed in FEEDS}
+def prepare_silver(store: TableStore) -> PendingWrites:
+    """Clean the stored Bronze tables and write ``silver_<feed>`` without publishing them."""
+    return store.prepare({f"silver_{feed}": SILVER_BUILDERS[feed](store.read(f"bronze_{feed}")) for feed in FEEDS})
 
 
-def silver_stage(store: TableStore, silver: Mapping[str, DataFrame] | None = None) -> list[WriteResult]:
-    """Clean the stored Bronze tables and write ``silver_<feed>``."""
-    silver = silver or silver_tables(store)
-    return store.write_many({f"silver_{feed}": silver[feed] for feed in FEEDS})
+def silver_stage(store: TableStore) -> list[WriteResult]:
+    """Clean the stored Bronze tables and publish ``silver_<feed>``."""
+    return store.commit(prepare_silver(store))
 
 
 def gold_frames(store: TableStore, run_ts: datetime | None) -> dict[str, DataFrame]:
@@ -134,8 +138,9 @@ def build_reporting_layer(spark: SparkSession, store: TableStore, publish_views:
     """Publish staging and intermediate views, store the marts and starter table, run tests.
 
     Views are session temporary views named after their models; marts are rebuilt in
-    full as new table versions and exposed as views over the stored table. Test failures
-    are reported in ``tests``, never raised.
+    full as new table versions and exposed as views over the stored table. The model
+    tests run last; their results are stored as ``model_test_results`` and returned in
+    ``tests``. Test failures are never raised.
     """
     stg_claims = reporting.stg_claims_summary(store.read("gold_claims_summary"))
     stg_pnl = reporting.stg_daily_pnl(store.read("gold_daily_pnl"))
@@ -171,8 +176,8 @@ def build_reporting_layer(spark: SparkSession, store: TableStore, publish_views:
                 F.lit(name).alias("model"), F.lit(kind).alias("kind"), "rows"
             )
         counted = part if counted is None else counted.unionByName(part)
-    tests = run_model_tests(spark, frames)
-    return ReportingLayer(models=counted, tests=tests, frames=frames)
+    store.write("model_test_results", run_model_tests(spark, frames))
+    return ReportingLayer(models=counted, tests=store.read("model_test_results"), frames=frames)
 
 
 # -- whole runs --------------------------------------------------------------------------
@@ -236,24 +241,25 @@ def gated_refresh_run(
 ) -> RefreshOutcome:
     """Raw feeds to marts, publishing nothing past Bronze unless this run's Silver passes.
 
-    Order: land Bronze; compute this run's Silver without publishing it; evaluate the
-    rules on it (``extra_tables`` supplies tables such as quotes as delivered); write
-    the audit record; then, only if every rule passed, publish Silver, Gold and the
-    reporting layer and run the model tests (which never gate). On failure the report
-    holds the Bronze and gate rows only and previously published tables stay as they were.
+    Order: land Bronze; write this run's Silver without publishing it; evaluate the
+    rules on the written files (``extra_tables`` supplies tables such as quotes as
+    delivered); write the audit record and take the verdict from it; then, only if every
+    rule passed, publish those same Silver files, Gold and the reporting layer and run
+    the model tests (which never gate). On failure the report holds the Bronze and gate
+    rows only and previously published tables stay as they were.
     """
     rows: list[tuple[str, str, int]] = []
     for r in with_retries(lambda: bronze_stage(spark, feeds, store, run_ts, sources), retries, "bronze"):
         rows.append(("bronze", r.table_name.removeprefix("bronze_"), r.rows))
-    silver = silver_tables(store)
-    checked = {**(extra_tables or {}), **silver}
-    results = evaluate_rules(spark, checked, rules, run_ts)
-    audit_path = write_audit_record(results, run_ts, audit_dir)
+    silver = with_retries(lambda: prepare_silver(store), retries, "silver")
+    checked = {**(extra_tables or {}), **{feed: silver.frames[f"silver_{feed}"] for feed in FEEDS}}
+    audit_path = write_audit_record(evaluate_rules(spark, checked, rules, run_ts), run_ts, audit_dir)
+    results = recorded_results(spark, audit_path)
     verdict = gate_verdict(results).collect()[0]
     rows.append(("gate", "rules", int(verdict["failed_rules"])))
     passed = bool(verdict["overall_pass"])
     if passed:
-        for r in with_retries(lambda: silver_stage(store, silver), retries, "silver"):
+        for r in store.commit(silver):
             rows.append(("silver", r.table_name.removeprefix("silver_"), r.rows))
         for r in with_retries(lambda: gold_stage(store, run_ts), retries, "gold"):
             rows.append(("gold", r.table_name.removeprefix("gold_"), r.rows))

@@ -2,8 +2,8 @@
 
 A scheduler (cron, a workflow service) starts :func:`scheduled_refresh` once a day. The
 run retries the refresh when it raises (a lost executor, a storage hiccup) but not when
-the quality gate fails, because the same data would fail again; it flags a run that
-exceeded its time limit; it calls an alert hook on failure or lateness; and it appends a
+the quality gate fails, because the same data would fail again; it calls an alert hook on
+failure and, while the run still goes on, once its time limit is over; and it appends a
 completion marker record that downstream consumers can wait for. Retrying is safe
 because every stage only adds table versions (see :mod:`ledgerlake.sources.store`).
 """
@@ -11,6 +11,7 @@ because every stage only adds table versions (see :mod:`ledgerlake.sources.store
 from __future__ import annotations
 
 import logging
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -64,6 +65,15 @@ def scheduled_refresh(
     appended to ``<runs_dir>/run_<yyyyMMdd_HHmmss>`` as the completion marker.
     """
     started = datetime.now(timezone.utc)
+    late = threading.Event()
+
+    def overdue() -> None:
+        late.set()
+        alert("late", f"still running after {policy.time_limit}")
+
+    limit = threading.Timer(policy.time_limit.total_seconds(), overdue)
+    limit.daemon = True
+    limit.start()
     rows = []
     final, detail = "failed", "no attempt ran"
     for attempt in range(1, policy.retries + 2):
@@ -84,10 +94,12 @@ def scheduled_refresh(
             rows.append((attempt, "gate_failed", begun, datetime.now(timezone.utc), f"audit {outcome.audit_path}"))
             final, detail = "failed", "quality gate failed"
         break
+    limit.cancel()
+    limit.join()
     finished = datetime.now(timezone.utc)
-    if final == "succeeded" and finished - started > policy.time_limit:
+    if final == "succeeded" and late.is_set():
         final, detail = "late", f"finished after {finished - started}"
-    if final != "succeeded":
+    if final == "failed":
         alert(final, detail)
     rows.append((0, final, started, finished, detail))
     report = spark.createDataFrame(rows, RUN_LOG_SCHEMA)

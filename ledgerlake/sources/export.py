@@ -7,25 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.single_file import write_single_file
+
 
 def export_csv(df: DataFrame, folder: str, table_name: str) -> DataFrame:
-    """Write ``df`` as ``<folder>/<table_name>.csv``: one headed, comma-separated part file.
+    """Write ``df`` as the file ``<folder>/<table_name>.csv``, headed and comma-separated.
 
-    NULL is written as an empty field. The export refuses to write over an existing
-    export (nothing is ever deleted); export each run into its own folder. The result is
-    a single file because its input is a Gold aggregate; the file is read back to report
-    (table_name, file_name, header, data_lines).
+    NULL is written as an empty field. An earlier file of that name is replaced. The
+    result is a single file because its input is a Gold aggregate; the file is read back
+    to report (table_name, file_name, header, data_lines).
     """
     path = f"{folder.rstrip('/')}/{table_name}.csv"
-    (
-        df.coalesce(1)
-        .write.mode("errorifexists")
-        .option("header", True)
-        # The CSV writer trims whitespace unless told not to; text must round-trip unchanged.
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    # The CSV writer trims whitespace unless told not to; text must round-trip unchanged.
+    write_single_file(df, path, "csv", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     header = ",".join(df.columns)
     lines = df.sparkSession.read.text(path)
     return lines.agg(

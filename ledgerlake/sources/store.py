@@ -50,6 +50,15 @@ class WriteResult:
     reason: str | None = None
 
 
+@dataclass(frozen=True)
+class PendingWrites:
+    """Table versions that are written but not yet visible to readers of the store."""
+
+    results: list[WriteResult]
+    records: list[tuple]
+    frames: dict[str, DataFrame]
+
+
 class SchemaMismatch(ValueError):
     """Raised by :meth:`TableStore.write` with ``check_schema=True`` and ``strict=True``."""
 
@@ -183,13 +192,28 @@ class TableStore:
     ) -> list[WriteResult]:
         """Replace several tables and commit them together with one log record batch.
 
-        Each table is written to its own attempt folder first; only when all writes
-        succeeded are the new versions committed, so readers switch to all of them at
-        once (a stage publishes atomically). Refused writes (schema check) are reported
-        and not committed; the others still are.
+        Only when all writes succeeded are the new versions committed, so readers switch
+        to all of them at once (a stage publishes atomically). Refused writes (schema
+        check) are reported and not committed; the others still are.
+        """
+        return self.commit(self.prepare(tables, check_schema=check_schema, strict=strict, partition_by=partition_by))
+
+    def prepare(
+        self,
+        tables: dict[str, DataFrame],
+        *,
+        check_schema: bool = False,
+        strict: bool = False,
+        partition_by: list[str] | None = None,
+    ) -> PendingWrites:
+        """Write the next version of several tables without publishing any of them.
+
+        The written files can be read through the result's ``frames``, for example to
+        check them, before :meth:`commit` makes them current.
         """
         results: list[WriteResult] = []
         records = []
+        frames: dict[str, DataFrame] = {}
         for table_name, df in tables.items():
             latest = self._entry(table_name)
             if check_schema and latest is not None:
@@ -212,10 +236,13 @@ class TableStore:
             rows = int(observation.get["rows"])
             records.append((table_name, version, rows, df.schema.json(), path, datetime.now(timezone.utc)))
             results.append(WriteResult(table_name, True, version, rows))
-        if records:
-            self._commit(records)
-        return results
+            frames[table_name] = self.spark.read.schema(df.schema).parquet(path)
+        return PendingWrites(results, records, frames)
 
-    def _commit(self, records: list[tuple]) -> None:
-        self.spark.createDataFrame(records, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._entries().extend(dict(zip(_LOG_SCHEMA.fieldNames(), r)) for r in records)
+    def commit(self, *pending: PendingWrites) -> list[WriteResult]:
+        """Publish prepared writes, all with one log record batch."""
+        records = [record for p in pending for record in p.records]
+        if records:
+            self.spark.createDataFrame(records, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+            self._entries().extend(dict(zip(_LOG_SCHEMA.fieldNames(), r)) for r in records)
+        return [result for p in pending for result in p.results]

@@ -6,7 +6,8 @@ by validation and parsing. Keeping invalid winners is what makes the merge exact
 the newest version of a policy is invalid the policy disappears from Silver, and an
 older version delivered later cannot bring it back because it loses to the stored
 winner. After every merge Silver equals a full clean of all deliveries so far, in any
-batch order.
+batch order. Both tables are committed together, so a merge that is stopped half-way
+changes neither.
 """
 
 from __future__ import annotations
@@ -32,5 +33,6 @@ def merge_policy_batch(
     candidates = landed
     if store.exists(STATE_TABLE):
         candidates = store.read(STATE_TABLE).unionByName(landed)
-    store.write(STATE_TABLE, latest_policy_versions(candidates))
-    return store.write(SILVER_TABLE, type_policies(valid_policy(store.read(STATE_TABLE))))
+    state = store.prepare({STATE_TABLE: latest_policy_versions(candidates)})
+    silver = store.prepare({SILVER_TABLE: type_policies(valid_policy(state.frames[STATE_TABLE]))})
+    return store.commit(state, silver)[-1]
