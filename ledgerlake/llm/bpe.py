@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,15 +54,24 @@ def rank_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _ids(encoder: tiktoken.Encoding, texts: pa.Array) -> pa.Array:
+    rows = [encode_text(encoder, text.as_py()) for text in texts]
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+
+
+def _raw(encoder: tiktoken.Encoding, ids: pa.Array) -> pa.Array:
+    return pa.array([encoder.decode_bytes(row.values.to_pylist()) if row.is_valid else b"" for row in ids], pa.binary())
+
+
 def encode(df: DataFrame, ranks: str, text: str = "text", output: str = "ids") -> DataFrame:
     """`df` with the token ids of each whole text in array column `output` (replacing one of that name);
     a null text has an empty array. `ranks` is the path of a rank file that this process can open."""
     encoder = _shared(df.sparkSession, ranks)
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        e = encoder()
-        return pd.Series([encode_text(e, t) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(texts: pa.Array) -> pa.Array:
+        return _ids(encoder(), texts)
 
     return df.withColumn(output, ids(F.col(text)))
 
@@ -72,9 +81,21 @@ def decode(df: DataFrame, ranks: str, ids: str = "ids", output: str = "decoded")
     token ends inside a character. Null or no ids give no bytes."""
     encoder = _shared(df.sparkSession, ranks)
 
-    @F.pandas_udf("binary")
-    def raw(rows: pd.Series) -> pd.Series:
-        e = encoder()
-        return pd.Series([b"" if r is None else e.decode_bytes(r.tolist()) for r in rows], dtype=object)
+    @F.arrow_udf("binary")
+    def raw(rows: pa.Array) -> pa.Array:
+        return _raw(encoder(), rows)
 
     return df.withColumn(output, raw(F.col(ids)))
+
+
+def round_trip(df: DataFrame, ranks: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """What `encode` and then `decode` add to `df`, in one pass that encodes each text once."""
+    encoder = _shared(df.sparkSession, ranks)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        e = encoder()
+        found = _ids(e, texts)
+        return pa.StructArray.from_arrays([found, _raw(e, found)], ["ids", "decoded"])
+
+    return df.withColumn("_both", both(F.col(text))).withColumns({ids: F.col("_both.ids"), decoded: F.col("_both.decoded")}).drop("_both")

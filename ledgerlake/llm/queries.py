@@ -62,8 +62,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Byte-level token ids of every document, and the bytes that they decode to, as digests."""
-    ranks = bpe.rank_file("byte_bpe_multi_50k.tiktoken")
-    both = bpe.decode(bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks), ranks)
+    both = bpe.round_trip(_table(spark, folder, "documents").select("doc_id", "text"), bpe.rank_file("byte_bpe_multi_50k.tiktoken"))
     ids = _digest(F.array_join(F.col("ids").cast("array<string>"), ","))
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

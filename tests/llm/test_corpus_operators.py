@@ -126,6 +126,8 @@ def test_ids_decode_to_the_same_bytes(spark):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     rows = bpe.decode(bpe.encode(df, ranks), ranks).collect()
     assert all(bytes(r["decoded"]) == (r["text"] or "").encode() for r in rows)
+    assert bpe.round_trip(df, ranks).collect() == rows
+    assert bpe.round_trip(df.limit(0), ranks).count() == 0
     with open(ranks, "rb") as file:
         encoder = bpe.encoding(file.read())
     long = prose(7, 2000)
