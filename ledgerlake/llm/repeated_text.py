@@ -100,15 +100,14 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _first_of_each(look: np.ndarray, id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which segments repeat an equal one (by hash) of an earlier document, and which are the ones to go on with:
-    one of each kind, from its earliest document."""
+    all of each kind that its earliest document holds, as a document that isn't here may be earlier still."""
     order = np.lexsort((id, look))
     same = np.zeros(len(order), bool)
     same[1:] = look[order][1:] == look[order][:-1]
     head = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-    repeat, onward = np.zeros(len(order), bool), np.zeros(len(order), bool)
+    repeat = np.zeros(len(order), bool)
     repeat[order] = id[order] > id[order][head]
-    onward[order] = ~same
-    return repeat, onward
+    return repeat, ~repeat
 
 
 def _pack_columns(*columns: np.ndarray) -> bytes:

@@ -63,6 +63,19 @@ def test_repeats_match_brute_force(spark):
     assert repeated_text.remove_repeats(df.limit(0)).count() == 0
 
 
+def test_all_copies_within_a_later_document_go(spark):
+    passage = prose(2, 30)
+    texts = [passage, *(" ".join([prose(10 * i, 20), passage, prose(10 * i + 1, 20), passage, prose(10 * i + 2, 20)]) for i in range(1, 7))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7, "doc_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that documents stay apart
+    try:
+        removed = {r["doc_id"]: r["n_removed"] for r in repeated_text.remove_repeats(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert removed[0] == 0
+    assert all(removed[i] >= 2 * len(passage.encode()) for i in range(1, 7))
+
+
 def test_window_ranks_tell_windows_apart():
     data = np.random.default_rng(1).integers(0, 2, 3000).astype(np.uint8)
     data[2000:2200] = data[100:300]
