@@ -18,7 +18,7 @@ from ledgerlake.llm.components import components
 from ledgerlake.llm.stored import stored
 
 WORDS = 5
-#: At a similarity of 0.85, two texts agree in no band with a chance of about (1 - 0.85**5)**26 < 1e-6.
+#: At a similarity of 0.85, two texts agree in no band with a chance of about (1 - 0.85**5)**26 < 1e-6; at 0.8, < 4e-5.
 BANDS, ROWS = 26, 5
 BINS = BANDS * ROWS
 #: Bins that an empty bin tries in turn.

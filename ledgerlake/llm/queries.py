@@ -110,8 +110,9 @@ def reject_low_quality(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group. Rows that share an id count as one document."""
-    kept = near_dedup.near_duplicates(documents).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    """One document of each group of texts that share 80 % of their shingles or more. Rows that share an id count
+    as one document."""
+    kept = near_dedup.near_duplicates(documents, percent=80).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
     return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 

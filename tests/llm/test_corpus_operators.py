@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, html_text, metric_search, near_dedup, packing, quality_rules, repeated_text, secrets, toxicity, weak_quality
+from ledgerlake.llm import bpe, html_text, metric_search, near_dedup, packing, quality_rules, queries, repeated_text, secrets, toxicity, weak_quality
 
 WORDS = [a + b for a in "the and for ren tor mal sil ved".split() for b in ("", "a", "on", "est", "ing", "ly", "é", "der")]
 
@@ -47,6 +47,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_dedup.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_of_two_texts_alike_by_four_fifths_stays(spark):
+    words = prose(1, 120).split()
+    near = [*words[:40], "changed", *words[41:80], "changed", *words[81:]]  # 106 of 126 shingles are shared
+    df = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(near)), (3, prose(2, 120))], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in queries.keep_one_of_each_group(df).collect()) == [1, 3]
+
+
 def test_repeats_match_brute_force(spark):
     df = documents(spark)
     rows = [(r["doc_id"], (r["text"] or "").encode()) for r in df.collect()]
