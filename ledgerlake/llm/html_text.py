@@ -31,6 +31,11 @@ SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 #: Blocks that can't stand inside a paragraph: they end it.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form button select dialog menu head".split())
+LANDMARKS = ("article", "main")
+#: Blocks that hold one paragraph, so that the text around them belongs to the enclosing element.
+PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre figcaption caption".split())
+#: How much more the ratios of text in an article or main element count.
+LANDMARK_WEIGHT = 2
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|"
     r"newsletter|notice|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
@@ -48,6 +53,11 @@ class Block:
     linked: int = 0
     text: str = ""
 
+    @property
+    def home(self) -> tuple[str, ...]:
+        """The path of the element whose text this block is part of."""
+        return self.path[:-1] if self.path and self.path[-1] in PARAGRAPHS else self.path
+
 
 def _is_boilerplate(tag: str, attributes: str, path: tuple[str, ...]) -> bool:
     if tag in BOILERPLATE_TAGS or tag == "header" and "article" not in path:
@@ -106,8 +116,6 @@ def page_blocks(html: str) -> list[Block]:
 
 def content(blocks: list[Block], least: float = 0.25) -> list[Block]:
     """The blocks of the main text: those under elements whose path ratio is at least `least` of the best."""
-    marked = [b for b in blocks if "article" in b.path or "main" in b.path]
-    blocks = marked or blocks
     size: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
     for b in blocks:
         total = size[b.path]
@@ -118,12 +126,16 @@ def content(blocks: list[Block], least: float = 0.25) -> list[Block]:
     smooth = [sum(w * ratio[i + d] for d, w in NEIGHBOURS if 0 <= i + d < len(ratio)) for i in range(len(ratio))]
     fused: dict[tuple[str, ...], float] = defaultdict(float)
     for b, value in zip(blocks, smooth, strict=True):
-        fused[b.path[:-1]] += value
+        fused[b.home] += value * (LANDMARK_WEIGHT if any(tag in b.path for tag in LANDMARKS) else 1)
     best = max(fused.values(), default=0.0)
-    chosen = [p for p, value in fused.items() if value >= least * best]
-    if marked:  # the page says where its article is: all text there is content, but for lists of links
-        return [b for b in blocks if 2 * b.linked <= len(b.text) or b.path[:-1] in chosen]
-    return [b for b in blocks if 2 * b.linked <= len(b.text) and any(b.path[: len(p)] == p for p in chosen)]
+    chosen = {p for p, value in fused.items() if value >= least * best}
+    # An article or main element with chosen text is content as a whole, but for other articles in it.
+    whole = chosen | {p[: i + 1] for p in chosen for i, tag in enumerate(p) if tag in LANDMARKS}
+
+    def belongs(b: Block) -> bool:
+        return any(b.path[: len(p)] == p and "article" not in b.path[len(p) :] for p in whole)
+
+    return [b for b in blocks if belongs(b) and (2 * b.linked <= len(b.text) or b.home in chosen and any(tag in b.path for tag in LANDMARKS))]
 
 
 def main_text(html: str | None) -> str:

@@ -178,6 +178,13 @@ def test_main_text_leaves_out_the_frame():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p class=") == ""
 
 
+def test_main_text_outside_of_article_teasers():
+    body = [f"{prose(i, 40)}, {prose(i + 50, 20)}." for i in range(6)]
+    teasers = "".join(f"<article><h3>Teaser {i}</h3><p>Read on, soon.</p></article>" for i in range(4))
+    page = f"<body><div><div>{''.join(f'<p>{p}</p>' for p in body)}</div></div><section>{teasers}</section></body>"
+    assert html_text.main_text(page) == "\n\n".join(body)
+
+
 def test_packing_is_gapless_and_tight(spark):
     df = spark.createDataFrame([(i, "x" * n if n else None) for i, n in enumerate([0, 3, 9, 19, 20, 45, 5, 5, 14, 1] * 8)], "doc_id long, text string")
     rows = packing.pack(df, lambda: lambda text: np.full(len(text), 7), capacity=20).collect()
