@@ -3,7 +3,8 @@
 Text belongs to the path of block tags from the page's root to the place where it stands. An article's
 paragraphs share a path that holds long, punctuated text in few nodes; menus and footers have paths of many
 short nodes. Ratios are summed up by path, smoothed along the page, passed up to the enclosing element, and
-cut at a share of the best.
+cut at a share of the best. Elements that name themselves as menus, comments and the like are left out first,
+unless they wrap the page's body.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ VOID = frozenset("area base col embed hr input link meta param source track".spl
 SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Blocks that can't stand inside a paragraph: they end it.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form button select dialog menu head".split())
+#: Never text of the page.
+CONTROLS = frozenset("button select datalist head".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside form dialog menu".split())
 LANDMARKS = ("article", "main")
 #: Blocks that hold one paragraph, so that the text around them belongs to the enclosing element.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th pre figcaption caption".split())
@@ -52,6 +55,8 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
+    #: (place, kind, depth) of the elements around it that are landmarks or look like boilerplate, outermost first.
+    marks: tuple[tuple[int, str, int], ...] = ()
 
     @property
     def home(self) -> tuple[str, ...]:
@@ -59,17 +64,42 @@ class Block:
         return self.path[:-1] if self.path and self.path[-1] in PARAGRAPHS else self.path
 
 
-def _is_boilerplate(tag: str, attributes: str, path: tuple[str, ...]) -> bool:
+def _kind(tag: str, attributes: str, path: tuple[str, ...]) -> str:
+    """"control", "frame" for what looks like boilerplate, "article" or "main", or "" for other elements."""
+    if tag in CONTROLS:
+        return "control"
     if tag in BOILERPLATE_TAGS or tag == "header" and "article" not in path:
-        return True
+        return "frame"
     names = " ".join("".join(m) for m in NAMES.findall(attributes)) if "=" in attributes else ""
-    return tag not in ("html", "body", "article", "main") and bool(names and BOILERPLATE_NAMES.search(names))
+    named = bool(names and BOILERPLATE_NAMES.search(names))
+    if tag in LANDMARKS:
+        return "" if named else tag  # a comment can be an article too
+    return "frame" if named and tag not in ("html", "body") else ""
+
+
+def _without_frames(blocks: list[Block]) -> list[Block]:
+    """The blocks outside boilerplate. An element that holds the page's longest article or main element, or most of
+    its text, wraps the page's body, whatever its tag or name. On a page with an article, only text in further
+    elements counts for that: a notice or footer can be longer than a short article."""
+    size: dict[tuple[int, str, int], int] = defaultdict(int)
+    inner: dict[tuple[int, str, int], int] = defaultdict(int)
+    for b in blocks:
+        plain = max(len(b.text) - b.linked, 0)
+        for mark in b.marks:
+            size[mark] += plain
+            inner[mark] += plain if len(b.path) > mark[2] else 0
+    total = sum(max(len(b.text) - b.linked, 0) for b in blocks)
+    longest = {max((m for m in size if m[1] == kind), key=size.__getitem__, default=None) for kind in LANDMARKS} - {None}
+    wrappers = {outer for b in blocks for i, mark in enumerate(b.marks) if mark in longest for outer in b.marks[:i]}
+    held = inner if longest else size
+    frames = {m for m in size if m[1] == "frame" and 2 * held[m] <= total and m not in wrappers}
+    return [b for b in blocks if frames.isdisjoint(b.marks)]
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The page's blocks of text in page order, without those in menus and other parts that name themselves."""
+    """The page's blocks of text in page order, without controls, menus and other parts that name themselves."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool]] = []  # open block elements, and whether they lie in boilerplate
+    stack: list[tuple[str, tuple[int, str, int] | None]] = []  # open block elements and their marks
     path: tuple[str, ...] = ()
     hidden, links, block, at = False, 0, Block(()), 0
 
@@ -78,7 +108,7 @@ def page_blocks(html: str) -> list[Block]:
         block.text = " ".join(unescape("".join(block.parts)).split())
         if block.text:
             blocks.append(block)
-        block = Block(path)
+        block = Block(path, marks=tuple(mark for _, mark in stack if mark))
 
     def add(text: str) -> None:
         if text and not hidden:
@@ -105,13 +135,14 @@ def page_blocks(html: str) -> list[Block]:
                 stack.pop()
             if tag not in VOID:
                 around = tuple(t for t, _ in stack)
-                stack.append((tag, bool(stack and stack[-1][1]) or _is_boilerplate(tag, m[4], around)))
+                kind = _kind(tag, m[4], around)
+                stack.append((tag, (m.start(), kind, len(stack) + 1) if kind else None))
         path, links = tuple(t for t, _ in stack), 0
         end_block()
-        hidden = bool(stack and stack[-1][1])
+        hidden = any(mark and mark[1] == "control" for _, mark in stack)
     add(html[at:])
     end_block()
-    return blocks
+    return _without_frames(blocks)
 
 
 def content(blocks: list[Block], least: float = 0.25) -> list[Block]:

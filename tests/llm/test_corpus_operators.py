@@ -185,6 +185,18 @@ def test_main_text_outside_of_article_teasers():
     assert html_text.main_text(page) == "\n\n".join(body)
 
 
+@pytest.mark.parametrize("wrapper", ["<form action='/'>", "<div class='page has-sidebar'>", "<div id='share'>"])
+def test_wrappers_of_the_body_are_not_boilerplate(wrapper):
+    tag = wrapper[1:].split()[0]
+    body = [f"{prose(i, 40)}, {prose(i + 50, 20)}." for i in range(3)]
+    text = "".join(f"<p>{p}</p>" for p in body)
+    menu = "<nav><a href='/'>Home</a></nav><select><option>One</select>"
+    for inner in (f"<article>{text}</article>", f"<div>{text}</div>"):
+        page = f"<body>{wrapper}{menu}{inner}<button>Send</button></{tag}><footer>Imprint</footer></body>"
+        assert html_text.main_text(page) == "\n\n".join(body)
+    assert html_text.main_text(f"<body><article>{text}</article>{wrapper}<p>Short.</p></{tag}></body>") == "\n\n".join(body)
+
+
 def test_packing_is_gapless_and_tight(spark):
     df = spark.createDataFrame([(i, "x" * n if n else None) for i, n in enumerate([0, 3, 9, 19, 20, 45, 5, 5, 14, 1] * 8)], "doc_id long, text string")
     rows = packing.pack(df, lambda: lambda text: np.full(len(text), 7), capacity=20).collect()
