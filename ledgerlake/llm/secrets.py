@@ -23,7 +23,9 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: In JSON and source code, a key's line breaks are written as escapes, and its lines can be strings of their own.
+ARMOURED = re.compile(r"""-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]++|\\++[nr/\s]|["']\s*+[+.,]?\s*+["'])++)-----END \1-----""")
+BREAKS = re.compile(r"""\\+[nr]|["']\s*[+.,]?\s*["']|[\\\s]""")
 ENCODED = re.compile(r"[A-Za-z0-9+/_-]{44,}={0,2}")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -99,7 +101,7 @@ def spans(text: str | None) -> list[tuple[str, int, int]]:
         yield from (("access", *m.span()) for m in ACCESS.finditer(text))
         yield from (("hex", *m.span()) for m in HEX.finditer(text))
         yield from (("token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[1], m[2]))
-        yield from (("key", *m.span()) for m in ARMOURED.finditer(text) if is_private_key(decoded("".join(m[2].split()))))
+        yield from (("key", *m.span()) for m in ARMOURED.finditer(text) if is_private_key(decoded(BREAKS.sub("", m[2]))))
         yield from (("key", *m.span()) for m in ENCODED.finditer(text) if is_private_key(decoded(m[0])))
 
     return sorted(found(), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

@@ -106,6 +106,16 @@ def test_secrets_are_confirmed_by_structure():
     assert secrets.spans(None) == secrets.spans("") == []
 
 
+def test_keys_with_escaped_line_breaks_are_found():
+    # A made-up key of nested DER items, as a JSON file and as source code hold it.
+    key = base64.b64encode(bytes([0x30, 41, 2, 1, 1, 4, 32, *range(32), 0xA0, 2, 5, 0])).decode()
+    lines = ["-----BEGIN EC PRIVATE KEY-----", key[:30], key[30:], "-----END EC PRIVATE KEY-----"]
+    for text in ("\n".join(lines), json.dumps({"k": "\n".join(lines)}), json.dumps(json.dumps("\r\n".join(lines))), '\\n" +\n  "'.join(lines)):
+        ((kind, start, end),) = secrets.spans(text)
+        assert kind == "key" and text[start:end].startswith(lines[0]) and text[start:end].endswith(lines[-1])
+    assert secrets.spans("\\n".join([lines[0], "bm90IGEga2V5", lines[-1]])) == []
+
+
 def test_redaction_leaves_the_rest(spark):
     df = spark.createDataFrame([("a secret=abcdefghi b",), (None,), ("clean",)], "text string")
     assert [r["text"] for r in secrets.redact(df).collect()] == ["a [secret] b", None, "clean"]
