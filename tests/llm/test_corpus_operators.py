@@ -47,6 +47,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_dedup.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_links_between_texts_that_are_no_centre(spark):
+    """Two texts resemble each other, but none of the many others that share all their buckets."""
+    base = prose(1, 300).split()
+
+    def changed(seed, n):
+        words, rng = list(base), random.Random(seed)
+        for place in rng.sample(range(5, 295, 6), n):
+            words[place] = f"x{seed}"
+        return " ".join(words)
+
+    texts = [changed(i, 7) for i in range(400)] + [changed(400, 2), changed(401, 2)]
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: min(i, 400) for i in range(402)}
+
+
 def test_one_of_two_texts_alike_by_four_fifths_stays(spark):
     words = prose(1, 120).split()
     near = [*words[:40], "changed", *words[41:80], "changed", *words[81:]]  # 106 of 126 shingles are shared
