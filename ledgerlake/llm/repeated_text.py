@@ -6,7 +6,8 @@ anchor, the least hash of the shorter strings in it, so equal windows have equal
 1. Anchors that only one document has rule out most of the text.
 2. What is left is cut into segments of neighbouring windows with one anchor, and dealt into shards by anchor.
    Each shard sorts its suffixes in numpy (Larsson and Sadakane's refinement: ranks by 8 bytes are doubled until
-   they tell windows apart) and finds each window's earliest document.
+   they tell windows apart) and finds each window's earliest document. Where very many documents share an anchor,
+   single windows are dealt by their own hash instead, so that no shard gets them all.
 3. Windows with an earlier document are put together to the spans that a text loses.
 """
 
@@ -24,6 +25,8 @@ from ledgerlake.llm import bytebuf
 SIZE, ANCHOR = 50, 20
 #: An anchor that so many texts of one batch share is known to be shared; further texts needn't meet at it.
 KNOWN = 8
+#: Anchors of one text in `SAMPLE` are counted; the `MOST` commonest that `HEAVY` of these texts share are heavy.
+SAMPLE, HEAVY, MOST = 16, 8, 10_000
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -81,6 +84,25 @@ def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
         yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], ["bucket", "anchors", "ids"])
 
 
+def _anchor_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(anchor, n): how many texts of a batch have each anchor."""
+    for batch in batches:
+        found = [np.zeros((2, 0), np.int64)]
+        for first, _, data, offsets in bytebuf.blocks(batch["text"]):
+            anchor, row, _, _ = anchor_runs(data, offsets)
+            found.append(np.unique(np.stack([anchor, row + first]), axis=1))
+        anchor, n = np.unique(np.concatenate(found, 1)[0], return_counts=True)
+        yield pa.record_batch([pa.array(anchor), pa.array(n)], ["anchor", "n"])
+
+
+def heavy_anchors(numbered: DataFrame) -> np.ndarray:
+    """Anchors that very many documents share, ascending. They only decide how windows are dealt, so a sample of the
+    texts is enough to find them."""
+    sample = numbered.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0)
+    counts = sample.mapInArrow(_anchor_counts, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= HEAVY)
+    return np.sort(np.array([r["anchor"] for r in counts.orderBy(F.desc("n"), "anchor").limit(MOST).collect()], np.int64))
+
+
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, anchor) rows of a partition's anchors that two or more documents have."""
     parts = [(unpacked(a), unpacked(i)) for b in batches for a, i in zip(b["anchors"].to_pylist(), b["ids"].to_pylist(), strict=True)]
@@ -114,10 +136,28 @@ def _pack_columns(*columns: np.ndarray) -> bytes:
     return packed(np.concatenate([c.astype(np.int64) for c in columns]))
 
 
-def _segments(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """(shard, runs, bytes, done) of the runs with shared anchors, packed by shard: id, text hash, start and
+def _joined(gone: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each run of neighbouring windows of one segment among those marked, and the runs' lengths."""
+    gone = np.flatnonzero(gone)
+    new = np.ones(len(gone), bool)
+    new[1:] = (np.diff(gone) != 1) | (owner[gone][1:] != owner[gone][:-1])
+    first = np.flatnonzero(new)
+    return gone[first], np.diff(np.append(first, len(gone)))
+
+
+def _dealt(shard: np.ndarray, shards: int, *columns: np.ndarray) -> list[bytes]:
+    """The columns' rows, packed by shard."""
+    order = np.argsort(shard, kind="stable")
+    ends = np.searchsorted(shard[order], np.arange(shards + 1))
+    columns = [c[order] for c in columns]
+    return [_pack_columns(*(c[a:b] for c in columns)) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+
+def _segments(batches: Iterator[pa.RecordBatch], shards: int, heavy: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(shard, runs, bytes, done, single, over) of the runs with shared anchors, packed by shard: id, text hash, start and
     windows of each run, and the segments themselves. Of equal segments in a block, only the earliest document's
-    goes on; the others are repeats already and come as `done`."""
+    goes on; the others are repeats already and come as `done`. Segments with heavy anchors come as `single` windows
+    (hash, id, text hash, start), each in the shard of its own hash; those that repeat already come as `over`."""
     for batch in batches:
         if batch["anchors"].null_count == len(batch):
             continue
@@ -135,19 +175,32 @@ def _segments(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Rec
             anchor, row, start, windows = anchor[hit], row[hit], start[hit], windows[hit]
             id, sig = ids[row + first].astype(np.int64), sigs[row + first].astype(np.uint32)
             repeat, onward = _first_of_each(bytebuf.span_hashes(data, start, start + windows + SIZE - 1), id)
+            local = start - offsets[row]
+            apart = np.flatnonzero(onward & np.isin(anchor, heavy))
+            onward[apart] = False
+            owner = np.repeat(apart, windows[apart])
+            shift = np.arange(len(owner)) - np.repeat(np.cumsum(windows[apart]) - windows[apart], windows[apart])
+            look = bytebuf.span_hashes(data, start[owner] + shift, start[owner] + shift + SIZE) if len(owner) else np.zeros(0, np.uint64)
+            again, on = _first_of_each(look, id[owner])
+            run, length = _joined(again, owner)
+            over = _dealt(row[owner[run]] % shards, shards, id[owner[run]], sig[owner[run]], local[owner[run]] + shift[run], length)
+            look, owner, shift = look[on], owner[on], shift[on]
+            single = _dealt((look % np.uint64(shards)).astype(np.int64), shards, look, id[owner], sig[owner], local[owner] + shift)
             shard = np.where(repeat, row, anchor) % shards
             order = np.argsort(shard, kind="stable")
             order = order[(repeat | onward)[order]]
             ends = np.searchsorted(shard[order], np.arange(shards + 1))
-            rows, local = [], start - offsets[row]
-            for k in np.flatnonzero(np.diff(ends)):
+            rows = []
+            for k in range(shards):
+                if ends[k] == ends[k + 1] and not single[k] and not over[k]:
+                    continue
                 some = order[ends[k] : ends[k + 1]]
                 done, some = some[repeat[some]], some[~repeat[some]]
                 length = windows[some] + SIZE - 1
                 take = np.repeat(start[some] - np.cumsum(length) + length, length) + np.arange(length.sum())
                 fields = [_pack_columns(id[s], sig[s], local[s], windows[s]) for s in (some, done)]
-                rows.append((k, fields[0], data[take].tobytes(), fields[1]))
-            names = {"shard": pa.int32(), "runs": pa.binary(), "bytes": pa.binary(), "done": pa.binary()}
+                rows.append((k, fields[0], data[take].tobytes(), fields[1], single[k], over[k]))
+            names = {"shard": pa.int32()} | dict.fromkeys(("runs", "bytes", "done", "single", "over"), pa.binary())
             yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(names.values())], [*names])
 
 
@@ -185,7 +238,10 @@ def _earliest(table: pa.Table) -> pa.Table:
         parts = [unpacked(b).reshape(4, -1) for b in table[column].to_pylist()]
         return np.concatenate([np.zeros((4, 0), np.int64), *parts], 1)
 
-    found, (id, sig, start, windows) = [runs("done")], runs("runs")
+    look, id, sig, start = runs("single")
+    repeat, _ = _first_of_each(look, id)
+    found = [runs("done"), runs("over"), np.stack([id, sig, start, np.ones_like(id)])[:, repeat]]
+    id, sig, start, windows = runs("runs")
     data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
     length = windows + SIZE - 1
     begin = np.cumsum(length) - length
@@ -202,12 +258,8 @@ def _earliest(table: pa.Table) -> pa.Table:
         head = np.flatnonzero(np.diff(rank[order], prepend=-1))
         least = np.empty(len(rank), np.int64)
         least[order] = np.repeat(np.minimum.reduceat(id[owner][order], head), np.diff(np.append(head, len(rank))))
-        gone = np.flatnonzero(least < id[owner])
-        new = np.ones(len(gone), bool)
-        new[1:] = (np.diff(gone) != 1) | (owner[gone][1:] != owner[gone][:-1])
-        first = np.flatnonzero(new)
-        run = gone[first]
-        found.append(np.stack([id[owner[run]], sig[owner[run]], start[owner[run]] + shift[run], np.diff(np.append(first, len(gone)))]))
+        run, length = _joined(least < id[owner], owner)
+        found.append(np.stack([id[owner[run]], sig[owner[run]], start[owner[run]] + shift[run], length]))
     id, sig, start, windows = np.concatenate(found, 1)
     small = [c.astype(np.uint32).view(np.int32) for c in (sig, start, windows)]
     return pa.table([pa.array(c) for c in (id, *small)], ["id", "sig", "start", "windows"])
@@ -249,7 +301,9 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     numbered = df.select(name(id).cast("long").alias("id"), name(text).alias("text")).where("id is not null")
     anchors = numbered.mapInArrow(lambda b: _anchors(b, 4 * partitions), "bucket int, anchors binary, ids binary").repartition(partitions, "bucket")
     lists = anchors.mapInArrow(_shared, "id long, anchor long").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    segments = rows.join(lists, "id", "left").mapInArrow(lambda b: _segments(b, 4 * partitions), "shard int, runs binary, bytes binary, done binary")
+    heavy = heavy_anchors(numbered)
+    kinds = "shard int, runs binary, bytes binary, done binary, single binary, over binary"
+    segments = rows.join(lists, "id", "left").mapInArrow(lambda b: _segments(b, 4 * partitions, heavy), kinds)
     runs = segments.groupBy("shard").applyInArrow(_earliest, "id long, sig int, start int, windows int")
     gone = runs.groupBy("id").agg(F.collect_list(F.struct("sig", "start", "windows")).alias("runs"))
     cut = F.udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>", useArrow=True)

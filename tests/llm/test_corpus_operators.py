@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,21 @@ def test_all_copies_within_a_later_document_go(spark):
     assert all(removed[i] >= 2 * len(passage.encode()) for i in range(1, 7))
 
 
+def test_a_passage_in_very_many_documents_is_spread(spark):
+    passage = prose(2, 12)
+    rows = [(i, f"{prose(1000 + i, 12)} {passage} {prose(5000 + i, 12)}") for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, text string")
+    heavy = repeated_text.heavy_anchors(df)
+    batch = pa.record_batch({"id": [i for i, _ in rows], "text": [t for _, t in rows], "sig": pa.array([0] * 400, pa.int32()), "anchors": [heavy.tolist()] * 400})
+    sizes = Counter()
+    for out in repeated_text._segments(iter([batch]), 32, heavy):
+        for row in out.to_pylist():
+            sizes[row["shard"]] += len(row["runs"]) + len(row["bytes"]) + len(row["single"])
+    assert len(sizes) == 32 and max(sizes.values()) < 2 * sum(sizes.values()) / 32
+    removed = [r["n_removed"] for r in repeated_text.remove_repeats(df, "id").orderBy("id").collect()]
+    assert removed[0] == 0 and min(removed[1:]) >= len(passage.encode())
+
+
 def test_window_ranks_tell_windows_apart():
     data = np.random.default_rng(1).integers(0, 2, 3000).astype(np.uint8)
     data[2000:2200] = data[100:300]
