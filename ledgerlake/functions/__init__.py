@@ -8,6 +8,7 @@ from ledgerlake.functions.numeric import (
     safe_ratio,
     trade_value,
     exact_sum,
+    exact_running_sum,
     exact_sum_parts,
     combine_exact_sum_parts,
     is_non_finite,
@@ -25,6 +26,7 @@ __all__ = [
     "safe_ratio",
     "trade_value",
     "exact_sum",
+    "exact_running_sum",
     "exact_sum_parts",
     "combine_exact_sum_parts",
     "is_non_finite",

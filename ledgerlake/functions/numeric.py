@@ -9,14 +9,17 @@ when a group holds one, the plain double sum is returned so that NaN spreads to
 group exactly as IEEE arithmetic prescribes.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
+from pyspark.sql.window import WindowSpec
 
 #: Default decimal scale for money (cents) and for 4-place ratios and prices.
 MONEY_SCALE = 2
 RATIO_SCALE = 4
 _PRECISION = 38
+#: Larger values aren't summed as decimals, so that 10**11 of them can't overflow the sum.
+_LARGEST = 1e25
 
 
 def _c(col: Column | str) -> Column:
@@ -50,7 +53,7 @@ def exact_parts(col: Column | str, scale: int = MONEY_SCALE) -> tuple[Column, Co
     """A value as an exact decimal and a double rest. The rest is 0 for money that fits the decimal; else it
     holds what the decimal can't: finer fractions, very large values, NaN and infinities."""
     c = _c(col)
-    dec = c.try_cast(DecimalType(_PRECISION, scale))
+    dec = F.when(F.abs(c) <= _LARGEST, c.try_cast(DecimalType(_PRECISION, scale)))
     return dec, c.cast("double") - F.coalesce(dec.cast("double"), F.lit(0.0))
 
 
@@ -79,3 +82,10 @@ def exact_sum(col: Column | str, scale: int = MONEY_SCALE) -> Column:
     """
     dec, rest = exact_parts(col, scale)
     return combine_exact_sum_parts(F.sum(dec), F.sum(rest))
+
+
+def exact_running_sum(col: Column | str, window: WindowSpec, scale: int = MONEY_SCALE) -> Column:
+    """:func:`exact_sum` of all rows up to the current one in an ordered window."""
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dec, rest = exact_parts(col, scale)
+    return combine_exact_sum_parts(F.sum(dec).over(so_far), F.sum(rest).over(so_far))

@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import model_tests, profile, quality
-from ledgerlake.plans import gold, pipeline, reporting
+from ledgerlake.plans import gold, insurance, landing, market, pipeline, reporting, trading
 from ledgerlake.plans.bronze import BRONZE_BUILDERS
 from ledgerlake.plans.schedule import RunPolicy, scheduled_refresh
 from ledgerlake.plans.silver import SILVER_BUILDERS, rejected_rows
 from ledgerlake.session import fresh_folder
 from ledgerlake.sources.export import export_tables, load_seed
-from ledgerlake.sources.feeds import read_dq_rules, read_feed, read_market_data
+from ledgerlake.sources.feeds import read_dq_rules, read_feed, read_market_data, read_table
 from ledgerlake.sources.schemas import FEEDS
 from ledgerlake.sources.store import TableStore
 
@@ -88,6 +88,11 @@ def bronze_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.stage_report(spark, written, "bronze_")
 
 
+def landing_quarantine_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered lines landed by their headers' column names; returns those set aside, with reasons."""
+    return landing.quarantine_ingest(read_table(spark, source_dir, "feed_lines"), _store(spark, "quarantine"), RUN_TS)
+
+
 # -- Silver ------------------------------------------------------------------------------
 def silver_policies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest valid version per policy, parsed and normalised; stored as Silver."""
@@ -161,6 +166,52 @@ def approx_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.approx_policy_portfolio(cleaned_feed(spark, source_dir, "policies"))
 
 
+# -- markets, positions and policies over time -------------------------------------------
+def _quotes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.silver_quotes(read_market_data(spark, source_dir))
+
+
+def market_data_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quote bars through Bronze and Silver to daily prices per instrument; all three stored."""
+    feed = read_market_data(spark, source_dir)
+    return market.refresh_market_data(feed, _store(spark, "market"), RUN_TS, source_label("market_data"))
+
+
+def trade_quote_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every Silver trade against the market quote in force when it was made."""
+    return trading.trade_quote_check(cleaned_feed(spark, source_dir, "trades"), _quotes(spark, source_dir))
+
+
+def desk_positions_valued(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every desk's open positions at market prices, day by day."""
+    return trading.desk_positions_valued(cleaned_feed(spark, source_dir, "trades"), market.daily_prices(_quotes(spark, source_dir)))
+
+
+def realised_trading_gains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gains realised by closing positions, first in first out, per day, desk and instrument."""
+    return trading.realised_gains(cleaned_feed(spark, source_dir, "trades"))
+
+
+def policy_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every policy with its span of validity."""
+    return insurance.policy_history(landed_feed(spark, source_dir, "policies"))
+
+
+def claims_cover_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every Silver claim against the policy version in force on the day of loss."""
+    return insurance.claims_cover_check(cleaned_feed(spark, source_dir, "claims"), policy_history(spark, source_dir))
+
+
+def monthly_earned_loss_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims against earned premium per policy type and month."""
+    return insurance.monthly_earned_loss_ratio(cleaned_feed(spark, source_dir, "policies"), cleaned_feed(spark, source_dir, "claims"))
+
+
+def claims_reserve_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated cost of claims that aren't filed yet, per policy type and month of loss."""
+    return insurance.claims_reserve_estimate(cleaned_feed(spark, source_dir, "claims"), cleaned_feed(spark, source_dir, "policies"))
+
+
 # -- reporting layer ---------------------------------------------------------------------
 def _stg(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     if name == "stg_claims_summary":

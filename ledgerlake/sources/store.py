@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -59,6 +59,15 @@ class PendingWrites:
     frames: dict[str, DataFrame]
 
 
+@dataclass(frozen=True)
+class Part:
+    """The rows of a DataFrame that belong to one table, and the columns that it takes."""
+
+    table_name: str
+    rows: Column
+    columns: tuple[str, ...]
+
+
 class SchemaMismatch(ValueError):
     """Raised by :meth:`TableStore.write` with ``check_schema=True`` and ``strict=True``."""
 
@@ -239,6 +248,31 @@ class TableStore:
             frames[table_name] = self.spark.read.schema(df.schema).parquet(path)
         return PendingWrites(results, records, frames)
 
+    def prepare_parts(self, df: DataFrame, parts: list[Part]) -> PendingWrites:
+        """Write the next versions of several tables in one pass over ``df``, each row to the first part that takes it.
+
+        All parts' files lie in one folder, parted by table; rows that no part takes are left out.
+        """
+        folder, by = f"{self.root}/_parted/{uuid.uuid4().hex}", "_table"
+        table = F.lit(None).cast("string")
+        for part in reversed(parts):
+            table = F.when(part.rows, part.table_name).otherwise(table)
+        observation = Observation()
+        counts = [F.count_if(F.col(by) == part.table_name).alias(part.table_name) for part in parts]
+        df.withColumn(by, table).where(F.col(by).isNotNull()).observe(observation, *counts).write.partitionBy(by).parquet(folder)
+        results, records, frames = [], [], {}
+        for part in parts:
+            path, rows = f"{folder}/{by}={part.table_name}", int(observation.get[part.table_name])
+            own = df.select(*part.columns)
+            if not rows:
+                own.limit(0).write.parquet(path)
+            latest = self._entry(part.table_name)
+            version = 0 if latest is None else int(latest["version"]) + 1
+            records.append((part.table_name, version, rows, own.schema.json(), path, datetime.now(timezone.utc)))
+            results.append(WriteResult(part.table_name, True, version, rows))
+            frames[part.table_name] = self.spark.read.schema(own.schema).parquet(path)
+        return PendingWrites(results, records, frames)
+
     def commit(self, *pending: PendingWrites) -> list[WriteResult]:
         """Publish prepared writes, all with one log record batch."""
         records = [record for p in pending for record in p.records]
