@@ -8,7 +8,7 @@ more row; no join is needed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,16 +54,20 @@ def with_state(rows: DataFrame, states: DataFrame, *, key: str, at: Column, sinc
     return found.select("_row.*", F.when(F.col("_at").isNotNull(), F.col("_state")).alias(name))
 
 
-def with_running_total(rows: DataFrame, value: str, *, keys: Sequence[str], at: Column, order: Sequence[str], lane: int, name: str) -> DataFrame:
-    """`rows` with the sum of `value` (a whole number) over the earlier rows of the same keys, NULL keys being equal.
+def with_running_totals(
+    rows: DataFrame, totals: Mapping[str, str], *, keys: Sequence[str], at: Column, order: Sequence[str] = (), lane: int, combine: Callable[[str], Column] = F.sum
+) -> DataFrame:
+    """`rows` with totals over the earlier rows of the same keys (NULL keys being equal), 0 where there are none.
 
-    Rows are ordered by `at` (microseconds, not NULL), then by the columns `order`; equal rows in any order.
+    `totals` names a column of whole numbers for each new column. Rows are ordered by `at` (a whole number), then by
+    the columns `order`; equal rows in any order. `combine` is an aggregate that may be taken in steps.
     """
-    laned = rows.withColumn("_lane", F.floor(at / F.lit(lane)).cast("long"))
-    by_lane = Window.partitionBy(*keys).orderBy("_lane").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = laned.groupBy(*keys, "_lane").agg(F.sum(value).alias("_own"))
-    opening = totals.select(*keys, "_lane", (F.sum("_own").over(by_lane) - F.col("_own")).alias("_before"))
-    events = opening.unionByName(laned.withColumn("_at", at), allowMissingColumns=True)
-    so_far = Window.partitionBy(*keys, "_lane").orderBy(F.col("_before").isNull(), "_at", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(F.coalesce("_before", value)).over(so_far) - F.col(value)
-    return events.withColumn(name, running).where("_before is null").select(*rows.columns, name)
+    laned = rows.withColumns({"_at": at, "_lane": F.coalesce(F.floor(at / F.lit(lane)).cast("long"), F.lit(-(1 << 62)))})
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    by_lane = earlier(Window.partitionBy(*keys).orderBy("_lane"))
+    own = laned.groupBy(*keys, "_lane").agg(*[combine(value).alias(value) for value in set(totals.values())])
+    opening = own.select(*keys, "_lane", *[combine(value).over(by_lane).alias(value) for value in set(totals.values())], F.lit(True).alias("_opens"))
+    events = laned.withColumn("_opens", F.lit(False)).unionByName(opening, allowMissingColumns=True)
+    so_far = earlier(Window.partitionBy(*keys, "_lane").orderBy(F.desc("_opens"), "_at", *order))
+    found = events.withColumns({name: F.coalesce(combine(value).over(so_far), F.lit(0)) for name, value in totals.items()})
+    return found.where("not _opens").select(*rows.columns, *totals)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import exact_running_sum, exact_sum, utc_date
-from ledgerlake.operators.timeline import DAY, SECOND, instant, start_of_day, with_running_total, with_state
+from ledgerlake.operators.timeline import DAY, SECOND, instant, start_of_day, with_running_totals, with_state
 from ledgerlake.plans.gold import daily_pnl
 
 #: Units of one instrument that are matched in one group at most; larger orders are split at these borders.
@@ -79,7 +79,7 @@ def realised_gains(trades: DataFrame) -> DataFrame:
     pair = ["desk_id", "instrument"]
     sides = _settled(trades).where(F.col("trade_type").isin("BUY", "SELL"))
     sides = sides.select(*pair, (F.col("trade_type") == "BUY").alias("bought"), "trade_timestamp", "trade_id", "price", F.col("quantity").cast("long").alias("quantity"))
-    placed = with_running_total(sides, "quantity", keys=[*pair, "bought"], at=instant("trade_timestamp"), order=["trade_id", "price", "quantity"], lane=3600 * SECOND, name="start")
+    placed = with_running_totals(sides, {"start": "quantity"}, keys=[*pair, "bought"], at=instant("trade_timestamp"), order=["trade_id", "price", "quantity"], lane=3600 * SECOND)
 
     end = F.col("start") + F.col("quantity")
     group = F.explode(F.sequence(F.floor(F.col("start") / UNITS), F.floor((end - 1) / UNITS)))

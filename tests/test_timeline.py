@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.timeline import with_running_total, with_state
+from ledgerlake.operators.timeline import with_running_totals, with_state
 
 
 @pytest.mark.parametrize("lane", [1, 7, 1000])
@@ -37,7 +37,7 @@ def test_running_total_over_lanes(spark, lane):
     rng = random.Random(5)
     rows = [(rng.choice(["a", None]), rng.randrange(-40, 60), i, rng.randrange(1, 9)) for i in range(200)]
     df = spark.createDataFrame(rows, "key string, at long, id int, n long")
-    got = with_running_total(df, "n", keys=["key"], at=F.col("at"), order=["id"], lane=lane, name="before")
+    got = with_running_totals(df, {"before": "n"}, keys=["key"], at=F.col("at"), order=["id"], lane=lane)
     expected = {r[2]: sum(n for k, at, i, n in rows if k == r[0] and (at, i) < (r[1], r[2])) for r in rows}
     assert {r.id: r.before for r in got.collect()} == expected
 
