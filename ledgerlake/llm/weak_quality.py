@@ -39,12 +39,18 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>{}[]\\~^=+"))
 UPPER = np.isin(np.arange(256), range(0x41, 0x5B))
 LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)])
 STOPS = np.isin(np.arange(256), list(b".!?:;,"))
+#: Marks that source code is full of, and tables or banners are not.
+CODE = np.isin(np.arange(256), list(b"();_"))
 
 
 def votes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row of votes for each text. Four labellers vote bad or nothing: on symbols, capitals, exclamation
-    marks and words said twice in a row. Two vote either way: on the share of function words, and on whether
-    the whole reads as running text. A text needs five words for a good vote and 20 for a bad one."""
+    """A row of votes for each text. Four labellers vote bad or nothing: on symbols, capitals, exclamation marks and
+    words said twice in a row. One votes good or nothing, on the share of function words, and one votes either way: good
+    on running text without flaws, bad on lesser degrees of the flaws above. A text needs five words for a good vote and
+    20 for a bad one.
+
+    Function words are those of English, German, French and Spanish. Flawless text in other languages gets no vote, and
+    nobody minds the symbols of source code; the scorer judges both by their pieces alone."""
     n = len(offsets) - 1
     plain = np.where(STOPS[data], np.uint8(0x20), bytebuf.LOWER[data])
     start, end, row = bytebuf.words(plain, offsets)
@@ -60,15 +66,16 @@ def votes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     twice = np.bincount(row[1:], (hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1]), n) / many
     symbols, shouts = per_text(SYMBOLS[data]) / many, per_text(data == 0x21) / many
     capitals = per_text(UPPER[data]) / np.maximum(per_text(LETTER[data]), 1)
-    running = (common > 0.1) & (twice < 0.05) & (symbols < 0.05) & (capitals < 0.15) & (shouts < 0.05)
+    symbols = np.where(per_text(CODE[data]) / many > 0.15, 0, symbols)
+    flawed = (twice >= 0.05) | (symbols >= 0.05) | (capitals >= 0.15) | (shouts >= 0.05)
     given = np.stack(
         [
             np.where(symbols > 0.2, BAD, SILENT),
             np.where(capitals > 0.3, BAD, SILENT),
             np.where(shouts > 0.15, BAD, SILENT),
             np.where(twice > 0.15, BAD, SILENT),
-            np.where((common > 0.15) & (common < 0.7), GOOD, np.where(common < 0.03, BAD, SILENT)),
-            np.where(running, GOOD, BAD),
+            np.where((common > 0.15) & (common < 0.7), GOOD, SILENT),
+            np.where(flawed, BAD, np.where(common > 0.1, GOOD, SILENT)),
         ],
         axis=1,
     )
@@ -117,7 +124,7 @@ def _pieces(data: np.ndarray) -> np.ndarray:
 
 
 def _vote_features(given: np.ndarray) -> np.ndarray:
-    """The feature of each vote; SILENT is one of its own."""
+    """The feature of each vote. Those of SILENT are never learned from, so silence says nothing."""
     return (1 << BITS) + 3 * np.arange(LABELLERS) + given
 
 
@@ -125,12 +132,13 @@ def _profile(texts: pa.Array) -> pa.Array:
     """Each text's features and their values: shares of pieces, and the votes."""
     out = []
     for first, last, data, offsets in bytebuf.blocks(texts):
-        marks = _vote_features(votes(data, offsets))
+        given = votes(data, offsets)
+        marks, spoken = _vote_features(given), given != SILENT
         for i in range(last - first):
             own = data[offsets[i] : offsets[i + 1]]
             bucket, times = np.unique(_pieces(own), return_counts=True) if len(own) > 3 else (np.zeros(0, int), np.zeros(0))
             share = SCALE * times / (PRIOR + len(own))
-            out.append({"index": np.concatenate([bucket, marks[i]]).astype(np.int32), "value": np.concatenate([share, np.ones(LABELLERS)]).astype(np.float32)})
+            out.append({"index": np.concatenate([bucket, marks[i]]).astype(np.int32), "value": np.concatenate([share, spoken[i]]).astype(np.float32)})
     return pa.array(out, pa.struct([("index", pa.list_(pa.int32())), ("value", pa.list_(pa.float32()))]))
 
 
