@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import bpe, hard_negatives, html_text, metric_search, near_dedup, packing, prefix_trie, quality_rules, repeated_text, secrets, simhash, toxicity, weak_quality
+from ledgerlake.llm.sampling import bounded_sample
 from ledgerlake.llm.stored import stored
 
+#: Labelled texts that the toxicity scorer learns from at most.
+TOXICITY_TEXTS = 5_000
 #: Documents below this chance of being good are rejected.
 LEAST_QUALITY = 0.3
 
@@ -37,8 +40,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     out to measure it."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    labelled = documents.where(~held_out).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = toxicity.score(documents, toxicity.train(labelled), output="score")
+    labelled = documents.select("doc_id").where(~held_out).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    # The texts of so few rows are fetched by their ids, so that no others are moved.
+    chosen = bounded_sample(labelled.where(F.col("toxic").isin(0, 1)), TOXICITY_TEXTS)
+    scored = toxicity.score(documents, toxicity.train(documents.join(F.broadcast(chosen), "doc_id"), most=TOXICITY_TEXTS), output="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,10 @@ SIZE, ANCHOR = 50, 20
 #: An anchor that so many texts of one batch share is known to be shared; further texts needn't meet at it.
 KNOWN = 8
 #: Anchors of one text in `SAMPLE` are counted; the `MOST` commonest that `HEAVY` of these texts share are heavy.
+#: Any further anchor is in at most one of `MOST` texts.
 SAMPLE, HEAVY, MOST = 16, 8, 10_000
+#: Text that one task compares; four shards go to a partition.
+PART_BYTES = 64 << 20
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -164,7 +168,7 @@ def _segments(batches: Iterator[pa.RecordBatch], shards: int, heavy: np.ndarray)
         counts = batch["id"].is_valid().to_numpy(zero_copy_only=False)  # a text without an id takes no part
         ids = batch["id"].fill_null(0).to_numpy(zero_copy_only=False)
         sigs, lists = (batch[c].to_numpy(zero_copy_only=False) for c in ("sig", "anchors"))
-        for first, last, data, offsets in bytebuf.blocks(batch["text"], 1 << 23):
+        for first, last, data, offsets in bytebuf.blocks(batch["text"], 1 << 21):
             own = [a for a in lists[first:last] if a is not None]
             if not own:
                 continue
@@ -265,24 +269,34 @@ def _earliest(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(c) for c in (id, *small)], ["id", "sig", "start", "windows"])
 
 
-def spans(runs: list | np.ndarray | None, sig: int) -> list[tuple[int, int]]:
-    """The maximal (start, end) spans under runs of windows of the text with this hash."""
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted((r["start"], r["start"] + r["windows"] + SIZE - 1) for r in (() if runs is None else runs) if r["sig"] == sig):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
-
-
-def _cut(text: str | None, sig: int, runs: list | None) -> tuple[int, int, int, bytes]:
-    data, at, parts = (text or "").encode(), 0, []
-    gone = spans(runs, sig)
-    for start, end in gone:
-        parts.append(data[at:start])
-        at = end
-    return len(data), sum(b - a for a, b in gone), len(gone), b"".join(parts) + data[at:]
+def cut(texts: pa.Array, sig: pa.Array, runs: pa.Array) -> pa.Array:
+    """(n_bytes, n_removed, n_spans, kept) of each text without the bytes under its runs of windows; only runs that name
+    the text's own hash count."""
+    listed = pc.fill_null(pc.list_value_length(runs), 0).to_numpy(zero_copy_only=False)
+    found = runs.flatten()
+    text_of = np.repeat(np.arange(len(texts)), listed)
+    named, start, windows = (found.field(name).to_numpy(zero_copy_only=False) for name in ("sig", "start", "windows"))
+    own = named == sig.to_numpy(zero_copy_only=False)[text_of]
+    text_of, start, windows = text_of[own], start[own].astype(np.int64), windows[own]
+    size, removed, spans = np.zeros((3, len(texts)), np.int64)
+    kept = []
+    for first, last, data, offsets in bytebuf.blocks(texts):
+        here = slice(*np.searchsorted(text_of, [first, last]))
+        begin = offsets[text_of[here] - first] + start[here]
+        change = np.zeros(len(data) + 1, np.int32)
+        np.add.at(change, begin, 1)
+        np.add.at(change, begin + windows[here] + SIZE - 1, -1)
+        gone = np.cumsum(change[:-1]) > 0
+        row = np.repeat(np.arange(first, last), np.diff(offsets))
+        size[first:last] = np.diff(offsets)
+        removed += np.bincount(row[gone], minlength=len(texts))
+        opens = gone.copy()
+        opens[1:] &= ~gone[:-1] | (row[1:] != row[:-1])
+        spans += np.bincount(row[opens], minlength=len(texts))
+        kept.append(data[~gone])
+    ends = np.concatenate([[0], np.cumsum(size - removed)])
+    left = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate([np.zeros(0, np.uint8), *kept]))])
+    return pa.StructArray.from_arrays([pa.array(size), pa.array(removed), pa.array(spans), left.cast(pa.binary())], ["n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -297,15 +311,16 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     name = lambda c: F.col(f"`{c}`")
     # Both joins below take these same columns, so that Spark moves the texts once and reads them twice.
     rows = df.select(*[name(c).alias(f"_{i}") for i, c in enumerate(others)], name(id).cast("long").alias("id"), name(text).alias("text"), F.hash(name(text)).alias("sig"))
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = df.agg(F.sum(F.octet_length(name(text)))).first()[0] or 0
+    partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     numbered = df.select(name(id).cast("long").alias("id"), name(text).alias("text")).where("id is not null")
     anchors = numbered.mapInArrow(lambda b: _anchors(b, 4 * partitions), "bucket int, anchors binary, ids binary").repartition(partitions, "bucket")
     lists = anchors.mapInArrow(_shared, "id long, anchor long").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     heavy = heavy_anchors(numbered)
     kinds = "shard int, runs binary, bytes binary, done binary, single binary, over binary"
     segments = rows.join(lists, "id", "left").mapInArrow(lambda b: _segments(b, 4 * partitions, heavy), kinds)
-    runs = segments.groupBy("shard").applyInArrow(_earliest, "id long, sig int, start int, windows int")
+    runs = segments.repartition(partitions, "shard").groupBy("shard").applyInArrow(_earliest, "id long, sig int, start int, windows int")
     gone = runs.groupBy("id").agg(F.collect_list(F.struct("sig", "start", "windows")).alias("runs"))
-    cut = F.udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>", useArrow=True)
-    found = rows.join(gone, "id", "left").withColumn("_cut", cut("text", "sig", "runs"))
+    left = F.arrow_udf(cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
+    found = rows.join(gone, "id", "left").withColumn("_cut", left("text", "sig", "runs"))
     return found.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(others)], F.col("text").alias(text), "_cut.*")
