@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,15 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
 
+def squeezed(data: bytes) -> bytes:
+    """Compressed for the way to another task: segments repeat much of one another, which Spark's own codec can't use."""
+    return zstandard.ZstdCompressor(level=3).compress(data) if data else b""
+
+
+def restored(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data) if data else b""
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """(bucket, anchors, ids) with each text's anchors, packed; equal anchors meet in one bucket. An anchor known
     to be shared is marked by a negative value, and its further texts go to buckets by their id."""
@@ -168,7 +178,7 @@ def _segments(batches: Iterator[pa.RecordBatch], shards: int, heavy: np.ndarray)
         counts = batch["id"].is_valid().to_numpy(zero_copy_only=False)  # a text without an id takes no part
         ids = batch["id"].fill_null(0).to_numpy(zero_copy_only=False)
         sigs, lists = (batch[c].to_numpy(zero_copy_only=False) for c in ("sig", "anchors"))
-        for first, last, data, offsets in bytebuf.blocks(batch["text"], 1 << 21):
+        for first, last, data, offsets in bytebuf.blocks(batch["text"], 1 << 22):
             own = [a for a in lists[first:last] if a is not None]
             if not own:
                 continue
@@ -203,7 +213,7 @@ def _segments(batches: Iterator[pa.RecordBatch], shards: int, heavy: np.ndarray)
                 length = windows[some] + SIZE - 1
                 take = np.repeat(start[some] - np.cumsum(length) + length, length) + np.arange(length.sum())
                 fields = [_pack_columns(id[s], sig[s], local[s], windows[s]) for s in (some, done)]
-                rows.append((k, fields[0], data[take].tobytes(), fields[1], single[k], over[k]))
+                rows.append((k, *map(squeezed, (fields[0], data[take].tobytes(), fields[1], single[k], over[k]))))
             names = {"shard": pa.int32()} | dict.fromkeys(("runs", "bytes", "done", "single", "over"), pa.binary())
             yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate(names.values())], [*names])
 
@@ -239,14 +249,14 @@ def _earliest(table: pa.Table) -> pa.Table:
     """(id, sig, start, windows) of the runs of windows that an earlier document has, within one shard."""
 
     def runs(column: str) -> np.ndarray:
-        parts = [unpacked(b).reshape(4, -1) for b in table[column].to_pylist()]
+        parts = [unpacked(restored(b)).reshape(4, -1) for b in table[column].to_pylist()]
         return np.concatenate([np.zeros((4, 0), np.int64), *parts], 1)
 
     look, id, sig, start = runs("single")
     repeat, _ = _first_of_each(look, id)
     found = [runs("done"), runs("over"), np.stack([id, sig, start, np.ones_like(id)])[:, repeat]]
     id, sig, start, windows = runs("runs")
-    data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
+    data = np.frombuffer(b"".join(map(restored, table["bytes"].to_pylist())), np.uint8)
     length = windows + SIZE - 1
     begin = np.cumsum(length) - length
     repeat, onward = _first_of_each(bytebuf.span_hashes(data, begin, begin + length), id)
