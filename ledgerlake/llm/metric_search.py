@@ -14,29 +14,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.inner_products import Rows, matrix, usable, whole
 from ledgerlake.llm.sampling import bounded_sample
 from ledgerlake.llm.stored import stored
 
 #: Rows of a page, and queries that visit it in one task; larger groups are split.
 PAGE_ROWS, BLOCK_QUERIES = 50_000, 20_000
-#: Room for rounding when distances are compared; scores themselves are exact.
-SLACK = 1e-3
 
 
-def whole(vector: Column, scale: int = 1024) -> Column:
-    """floor(scale * x) of each component as double."""
-    return F.transform(vector, lambda x: F.floor(scale * x.cast("double")).cast("long"))
+def slack(longest: float) -> float:
+    """Room for rounding when distances are compared, given the largest squared length; scores themselves are exact."""
+    return 1e-3 + 1e-6 * longest**0.5
 
 
-def usable(vector: Column) -> Column:
-    """Whether a vector takes part: not null, nor holding null, NaN or infinity."""
-    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf"))), F.lit(False))
-
-
-def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+def squared_length(vector: str) -> Column:
+    return F.aggregate(vector, F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
 
 
 class Routing:
@@ -60,20 +52,20 @@ def visit(queries: pa.Table, page: pa.Table, longest: float, k: int) -> pa.Table
     if len(queries) and len(page):
         away = page["away"].to_numpy()
         order = np.argsort(away)
-        away, ids, vectors = away[order], page["id"].to_numpy()[order], _matrix(page["vector"])[order]
-        wanted = _matrix(queries["target"])
-        length = (wanted**2).sum(1)
+        away, ids, vectors = away[order], page["id"].to_numpy()[order], Rows(matrix(page["vector"])[order])
+        wanted, room = matrix(queries["target"]), slack(longest)
+        length = (wanted.astype(float) ** 2).sum(1)
         for query, own, route, reach, square in zip(wanted, queries["query_id"].to_pylist(), queries["route"].to_numpy(), queries["reach"].to_numpy(), length, strict=True):
-            first, last = np.searchsorted(away, [route - reach - SLACK, route + reach + SLACK])
+            first, last = np.searchsorted(away, [route - reach - room, route + reach + room])
             near = ids[first:last]
-            score = vectors[first:last] @ query
-            fits = (near != own) & (square + longest - 2 * score <= (reach + SLACK) ** 2)
+            score = vectors.scores(query, slice(first, last))
+            fits = (near != own) & (square + longest - 2.0 * score <= (reach + room) ** 2)
             near, score = near[fits], score[fits]
             if len(score) > k:
                 least = np.partition(score, len(score) - k)[len(score) - k]
                 near, score = near[score >= least], score[score >= least]
             best = np.lexsort((near, -score))[:k]
-            found.append((np.full(len(best), own), near[best], score[best].astype(np.int64)))
+            found.append((np.full(len(best), own), near[best], score[best]))
     columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
     return pa.table([pa.array(c.astype(np.int64)) for c in columns], ["query_id", "id", "score"])
 
@@ -87,7 +79,7 @@ def top_k(df: DataFrame, queries: Column, id: str = "vec_id", vector: str = "emb
     """
     spark = df.sparkSession
     rows = df.where(usable(F.col(vector)) & F.col(id).isNotNull()).select(F.col(id).cast("long").alias("id"), F.coalesce(queries, F.lit(False)).alias("asks"), whole(F.col(vector), scale).alias("vector"))
-    lengths = rows.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows"), F.max(F.aggregate("vector", F.lit(0).cast("long"), lambda a, x: a + x * x)).alias("longest"))
+    lengths = rows.groupBy(F.size("vector").alias("n")).agg(F.count("*").alias("rows"), F.max(squared_length("vector")).alias("longest"))
     usual = lengths.orderBy(F.desc("rows"), "n").first()
     if usual is None or usual["n"] == 0:
         return spark.createDataFrame([], f"query_id long, rank int, {id} long, score long")
@@ -96,7 +88,7 @@ def top_k(df: DataFrame, queries: Column, id: str = "vec_id", vector: str = "emb
 
     @F.arrow_udf("struct<page:int,away:double>")
     def home(vectors: pa.Array) -> pa.Array:
-        away = routing.distances(_matrix(vectors), lifted=True)
+        away = routing.distances(matrix(vectors).astype(float), lifted=True)
         page = away.argmin(1)
         return pa.StructArray.from_arrays([pa.array(page.astype(np.int32)), pa.array(away[np.arange(len(page)), page])], ["page", "away"])
 
@@ -113,12 +105,12 @@ def top_k(df: DataFrame, queries: Column, id: str = "vec_id", vector: str = "emb
         at first, then all others within reach."""
 
         def choose(vectors: pa.Array, reach: pa.Array) -> pa.Array:
-            away = routing.distances(_matrix(vectors), lifted=False)
+            away = routing.distances(matrix(vectors).astype(float), lifted=False)
             bound = np.where(routing.pages > 0, np.maximum(away - routing.radius, 0), np.inf)
             best = (bound + 1e-6 * away).argmin(1)
             out = []
             for i, near in enumerate(reach.to_numpy(zero_copy_only=False)):
-                chosen = [best[i]] if first else np.flatnonzero((bound[i] <= near + SLACK) & np.isfinite(bound[i]) & (np.arange(len(bound[i])) != best[i]))
+                chosen = [best[i]] if first else np.flatnonzero((bound[i] <= near + slack(longest)) & np.isfinite(bound[i]) & (np.arange(len(bound[i])) != best[i]))
                 out.append([{"page": int(p), "route": float(away[i, p])} for p in chosen])
             return pa.array(out, pa.list_(pa.struct([("page", pa.int32()), ("route", pa.float64())])))
 
@@ -133,9 +125,8 @@ def top_k(df: DataFrame, queries: Column, id: str = "vec_id", vector: str = "emb
 
     near = stored(search(asked.withColumn("reach", F.lit(float("inf"))), first=True))
     # The k-th best so far, as a distance; without k results any distance may count.
-    square = F.aggregate("target", F.lit(0).cast("long"), lambda a, x: a + x * x)
     kth = _best(near, k).where(F.col("rank") == k).select("query_id", F.col("score").alias("_score"))
-    bounded = asked.join(kth, "query_id", "left").withColumn("reach", F.when(F.col("_score").isNull(), float("inf")).otherwise(F.sqrt(F.greatest(square + longest - 2 * F.col("_score"), F.lit(0.0))))).drop("_score")
+    bounded = asked.join(kth, "query_id", "left").withColumn("reach", F.when(F.col("_score").isNull(), float("inf")).otherwise(F.sqrt(F.greatest(squared_length("target") + longest - 2.0 * F.col("_score"), F.lit(0.0))))).drop("_score")
     return _best(near.unionByName(search(bounded, first=False)), k).select("query_id", "rank", F.col("id").alias(id), "score")
 
 
