@@ -22,10 +22,11 @@ SAFE = re.compile(r"(?<=\S) (?=\S)")
 
 
 @functools.lru_cache(maxsize=4)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The encoder for the content of a rank file (base64 token and rank on each line)."""
+def encoding(ranks: bytes, special: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """The encoder for the content of a rank file (base64 token and rank on each line). Texts of `special` tokens
+    become their ids wherever they stand."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens=dict(special))
 
 
 def safe_parts(text: str, most: int) -> Iterator[str]:
@@ -38,8 +39,8 @@ def safe_parts(text: str, most: int) -> Iterator[str]:
 
 
 def encode_text(encoder: tiktoken.Encoding, text: str | None, most: int = 1 << 16) -> np.ndarray:
-    """Token ids; none for a null or empty text. Text that looks like a special token is ordinary text."""
-    parts = [encoder.encode_to_numpy(part, disallowed_special=()) for part in safe_parts(text or "", most)]
+    """Token ids; none for a null or empty text. Special tokens are those that the encoder was given."""
+    parts = [encoder.encode_to_numpy(part, allowed_special="all") for part in safe_parts(text or "", most)]
     return (parts[0] if len(parts) == 1 else np.concatenate(parts)).astype(np.int32)
 
 

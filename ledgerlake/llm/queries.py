@@ -13,6 +13,8 @@ from ledgerlake.llm import bpe, hard_negatives, html_text, metric_search, near_d
 from ledgerlake.llm.sampling import bounded_sample
 from ledgerlake.llm.stored import stored
 
+#: The one special token of the vocabulary that documents are packed with.
+END_OF_TEXT = (("<|endoftext|>", 50_256),)
 #: Labelled texts that the toxicity scorer learns from at most.
 TOXICITY_TEXTS = 5_000
 #: Documents below this chance of being good are rejected.
@@ -90,7 +92,7 @@ def pack_documents(documents: DataFrame) -> DataFrame:
         ranks = spark.sparkContext.broadcast(file.read())
 
     def encode():
-        encoder = bpe.encoding(ranks.value)
+        encoder = bpe.encoding(ranks.value, END_OF_TEXT)
         return lambda text: bpe.encode_text(encoder, text)
 
     return packing.pack(documents.select("doc_id", "text"), encode)
