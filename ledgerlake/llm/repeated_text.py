@@ -30,7 +30,7 @@ KNOWN = 8
 #: Anchors of one text in `SAMPLE` are counted; the `MOST` commonest that `HEAVY` of these texts share are heavy.
 #: Any further anchor is in at most one of `MOST` texts.
 SAMPLE, HEAVY, MOST = 16, 8, 10_000
-#: Text that one task compares; four shards go to a partition.
+#: Text that one task compares; eight shards go to a partition.
 PART_BYTES = 64 << 20
 
 
@@ -91,10 +91,12 @@ def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
         place = np.arange(len(anchor)) - np.repeat(head, size)
         known = (np.repeat(size, size) > KNOWN) & (place > 1)
         bucket = np.where(known, id, anchor) % buckets
-        order = np.argsort(bucket, kind="stable")
-        anchor, id = np.where(known, -1 - anchor, anchor)[order], id[order]
+        anchor = np.where(known, -1 - anchor, anchor)
+        order = np.lexsort((anchor, bucket))
+        anchor, id = anchor[order], id[order]
         ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        rows = [(k, packed(anchor[a:b]), packed(id[a:b])) for k, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
+        # Steps between ascending values take less room than the values.
+        rows = [(k, squeezed(packed(np.diff(anchor[a:b], prepend=0))), squeezed(packed(id[a:b]))) for k, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
         yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], ["bucket", "anchors", "ids"])
 
 
@@ -119,7 +121,7 @@ def heavy_anchors(numbered: DataFrame) -> np.ndarray:
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, anchor) rows of a partition's anchors that two or more documents have."""
-    parts = [(unpacked(a), unpacked(i)) for b in batches for a, i in zip(b["anchors"].to_pylist(), b["ids"].to_pylist(), strict=True)]
+    parts = [(np.cumsum(unpacked(restored(a))), unpacked(restored(i))) for b in batches for a, i in zip(b["anchors"].to_pylist(), b["ids"].to_pylist(), strict=True)]
     if not parts:
         return
     anchor, id = (np.concatenate(column) for column in zip(*parts, strict=True))
@@ -178,7 +180,7 @@ def _segments(batches: Iterator[pa.RecordBatch], shards: int, heavy: np.ndarray)
         counts = batch["id"].is_valid().to_numpy(zero_copy_only=False)  # a text without an id takes no part
         ids = batch["id"].fill_null(0).to_numpy(zero_copy_only=False)
         sigs, lists = (batch[c].to_numpy(zero_copy_only=False) for c in ("sig", "anchors"))
-        for first, last, data, offsets in bytebuf.blocks(batch["text"], 1 << 22):
+        for first, last, data, offsets in bytebuf.blocks(batch["text"], 1 << 20):
             own = [a for a in lists[first:last] if a is not None]
             if not own:
                 continue
@@ -328,7 +330,7 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     lists = anchors.mapInArrow(_shared, "id long, anchor long").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     heavy = heavy_anchors(numbered)
     kinds = "shard int, runs binary, bytes binary, done binary, single binary, over binary"
-    segments = rows.join(lists, "id", "left").mapInArrow(lambda b: _segments(b, 4 * partitions, heavy), kinds)
+    segments = rows.join(lists, "id", "left").mapInArrow(lambda b: _segments(b, 8 * partitions, heavy), kinds)
     runs = segments.repartition(partitions, "shard").groupBy("shard").applyInArrow(_earliest, "id long, sig int, start int, windows int")
     gone = runs.groupBy("id").agg(F.collect_list(F.struct("sig", "start", "windows")).alias("runs"))
     left = F.arrow_udf(cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
