@@ -327,12 +327,13 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     numbered = df.select(name(id).cast("long").alias("id"), name(text).alias("text")).where("id is not null")
     anchors = numbered.mapInArrow(lambda b: _anchors(b, 4 * partitions), "bucket int, anchors binary, ids binary").repartition(partitions, "bucket")
-    lists = anchors.mapInArrow(_shared, "id long, anchor long").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    lists = anchors.mapInArrow(_shared, "id long, anchor long").repartition(partitions, "id").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     heavy = heavy_anchors(numbered)
     kinds = "shard int, runs binary, bytes binary, done binary, single binary, over binary"
     segments = rows.join(lists, "id", "left").mapInArrow(lambda b: _segments(b, 8 * partitions, heavy), kinds)
     runs = segments.repartition(partitions, "shard").groupBy("shard").applyInArrow(_earliest, "id long, sig int, start int, windows int")
-    gone = runs.groupBy("id").agg(F.collect_list(F.struct("sig", "start", "windows")).alias("runs"))
+    # Few rows of an id meet before they are moved, so lists are made afterwards: single rows take less room.
+    gone = runs.repartition(partitions, "id").groupBy("id").agg(F.collect_list(F.struct("sig", "start", "windows")).alias("runs"))
     left = F.arrow_udf(cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     found = rows.join(gone, "id", "left").withColumn("_cut", left("text", "sig", "runs"))
     return found.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(others)], F.col("text").alias(text), "_cut.*")
