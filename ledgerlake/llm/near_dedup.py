@@ -28,6 +28,8 @@ DETOURS = np.random.default_rng(20).integers(0, BINS, (64, BINS))
 SKETCH = 32
 #: Larger buckets are compared in blocks of about twice as many texts.
 BLOCK = 512
+#: Texts whose sets are held at once.
+SLICE = 512
 #: So many pairs are sent to every task, which saves moving the texts.
 FEW = 50_000
 _STEPS = bytebuf.mix(np.arange(1, 1 + max(WORDS, ROWS), dtype=np.uint64)) | np.uint64(1)
@@ -85,8 +87,14 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(bool)).tobytes()
 
 
-def _describe(texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts)
+def _sliced(texts: pa.Array, body) -> pa.Array:
+    """body(texts), a few texts at a time, so that one batch's sets aren't all held at once."""
+    out = pa.concat_arrays([body(shingle_sets(texts.slice(at, SLICE))) for at in range(0, max(len(texts), 1), SLICE)])
+    pa.default_memory_pool().release_unused()
+    return out
+
+
+def _described(sets: list[np.ndarray]) -> pa.Array:
     signatures = np.array([signature(s) for s in sets if len(s)], np.uint64).reshape(-1, BANDS, ROWS)
     keys = bytebuf.mix((signatures * _STEPS[:ROWS]).sum(2, dtype=np.uint64) + _BAND_SEEDS).view(np.int64)
     offsets = np.cumsum([0, *(BANDS if len(s) else 0 for s in sets)]).astype(np.int32)
@@ -101,16 +109,28 @@ def _describe(texts: pa.Array) -> pa.Array:
     )
 
 
+def _listed(sets: list[np.ndarray]) -> pa.Array:
+    offsets = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
+    shingles = pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64))
+    return pa.StructArray.from_arrays([pa.array([identity(s) if len(s) else None for s in sets], pa.binary()), pa.ListArray.from_arrays(offsets, shingles)], ["node", "shingles"])
+
+
+def _describe(texts: pa.Array) -> pa.Array:
+    return _sliced(texts, _described)
+
+
 def _sets(texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts)
-    return pa.StructArray.from_arrays(
-        [pa.array([identity(s) if len(s) else None for s in sets], pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"]
-    )
+    return _sliced(texts, _listed)
+
+
+def _of_nodes(nodes: DataFrame, described: DataFrame, column: str) -> DataFrame:
+    """`nodes` with a wide column of one of their texts each, which is fetched without sorting or grouping it."""
+    return described.select("place", column).join(nodes.hint("shuffle_hash"), "place")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, described: DataFrame) -> DataFrame:
     """(bucket, vertex, size) of the vertices in buckets of two or more, with the bucket's centres."""
-    buckets = nodes.select("vertex", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
+    buckets = _of_nodes(nodes, described, "bands").select("vertex", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
     chance = F.xxhash64("vertex", "bucket")
     centres = buckets.groupBy("bucket").agg(F.min("vertex").alias("first"), F.min(F.struct(chance.alias("place"), "vertex", "size")).alias("any"), F.min(F.struct("vertex", "size"))["size"].alias("first_size"), F.count("*").alias("n")).where("n > 1")
     return buckets.join(centres, "bucket")
@@ -147,7 +167,7 @@ def _pairs_across(table: pa.Table, percent: int) -> pa.Table:
     return pa.table(ends, ["x", "y"])
 
 
-def _candidates_across(shared: DataFrame, nodes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _candidates_across(shared: DataFrame, sketches: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of vertices that share a bucket, aren't connected yet and can be linked."""
     group = F.xxhash64(F.coalesce("root", "vertex")).alias("group")
     members = shared.select("bucket", "vertex", "size").join(roots, "vertex", "left").select("bucket", "vertex", "size", group)
@@ -156,9 +176,9 @@ def _candidates_across(shared: DataFrame, nodes: DataFrame, roots: DataFrame, pe
     dealt = members.join(left.select("bucket", halves.alias("parts")), "bucket").withColumn("own", F.pmod(F.xxhash64("vertex"), "parts"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     block = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    rows = dealt.select("vertex", "size", "group", "own", block.alias("block")).join(nodes.select("vertex", "sketch"), "vertex")
+    rows = dealt.select("vertex", "size", "group", "own", block.alias("block")).join(sketches.select("vertex", "sketch"), "vertex")
     shards = 4 * int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kind = nodes.schema["vertex"].dataType.simpleString()
+    kind = sketches.schema["vertex"].dataType.simpleString()
     pairs = rows.groupBy(F.pmod("block", F.lit(shards))).applyInArrow(lambda table: _pairs_across(table, percent), f"x {kind}, y {kind}")
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
@@ -167,7 +187,7 @@ def _confirmed(df: DataFrame, id: str, text: str, pairs: DataFrame, percent: int
     """The pairs that are linked by their full sets, which are taken from one text each."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("vertex")).distinct().select("vertex", "vertex.first")
     read = df.select(F.coalesce(F.col(id), F.lit((1 << 63) - 1)).alias("first"), F.col(text).alias("text"))
-    sets = read.join(F.broadcast(wanted) if few else wanted, "first").select("vertex", F.arrow_udf(_sets, "struct<node:binary,shingles:array<long>>")("text").alias("_s")).where("_s.node = vertex.node")
+    sets = read.join(F.broadcast(wanted) if few else wanted.hint("shuffle_hash"), "first").select("vertex", F.arrow_udf(_sets, "struct<node:binary,shingles:array<long>>")("text").alias("_s")).where("_s.node = vertex.node")
     sets = sets.groupBy("vertex").agg(F.any_value("_s.shingles").alias("shingles"))
     left, right = (sets.select(F.col("vertex").alias(v), F.col("shingles").alias(f"of_{v}")) for v in "ab")
     both = pairs.join(right, "b").join(left, "a")
@@ -186,13 +206,13 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", *, pe
     Equal sets are one vertex from the start, so copies cost nothing further. Intermediate tables go to the
     session's checkpoint folder.
     """
-    described = stored(df.select(F.col(id).alias("id"), F.arrow_udf(_describe, "struct<n_shingles:long,node:binary,bands:array<long>,sketch:binary>")(text).alias("_d")).select("id", "_d.*"))
+    described = stored(df.select(F.col(id).alias("id"), F.arrow_udf(_describe, "struct<n_shingles:long,node:binary,bands:array<long>,sketch:binary>")(text).alias("_d")).select("id", "_d.*", F.monotonically_increasing_id().alias("place")))
     texts = described.where(F.col("node").isNotNull())
-    firsts = texts.groupBy("node").agg(F.min("id").alias("first"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
+    firsts = stored(texts.groupBy("node").agg(F.min("id").alias("first"), F.min("n_shingles").alias("n_shingles"), F.min("place").alias("place")))
     nodes = firsts.withColumn("vertex", F.struct(F.coalesce("first", F.lit((1 << 63) - 1)).alias("first"), "node"))
-    shared = stored(_shared_buckets(nodes))
+    shared = stored(_shared_buckets(nodes, described))
     roots = stored(components(_confirmed(df, id, text, stored(_candidates(shared, percent)), percent)))
-    across = stored(_candidates_across(shared, nodes, roots, percent))
+    across = stored(_candidates_across(shared, _of_nodes(nodes, described, "sketch"), roots, percent))
     count = across.count()
     if count:
         root_of = lambda v: roots.select(F.col("vertex").alias(v), F.col("root").alias(f"root_{v}"))
