@@ -22,11 +22,18 @@ KINDS = ("assign", "access", "hex", "token", "key")
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
+#: A JSON header opens with a brace or white space, so its encoding opens with one of four letters. Candidates may
+#: overlap: the words before a token can look like one.
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(?=([ICDe][A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*))")
 #: In JSON and source code, a key's line breaks are written as escapes, and its lines can be strings of their own.
 ARMOURED = re.compile(r"""-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]++|\\++[nr/\s]|["']\s*+[+.,]?\s*+["'])++)-----END \1-----""")
 BREAKS = re.compile(r"""\\+[nr]|["']\s*[+.,]?\s*["']|[\\\s]""")
-ENCODED = re.compile(r"[A-Za-z0-9+/_-]{44,}={0,2}")
+HEX_KEY = re.compile(r"(?i)(?<![0-9a-f])(?:30|6f70656e)[0-9a-f]{42,}")
+#: Where the base64 of a DER sequence or an OpenSSH container can start, after a path too.
+KEY_START = re.compile(r"(?<![A-Za-z0-9])(?:M(?=[A-Za-z0-9+/_-]{15})|b3BlbnNzaC1rZXktdjEA)")
+#: An armoured key that was encoded once more, on one line or wrapped.
+WRAPPED = re.compile(r"(?<![A-Za-z0-9])LS0tLS1CRUdJTi[A-Za-z0-9+/]*+(?:[^\S\n]*+\n\s*+[A-Za-z0-9+/]++)*+={0,2}")
+RUN, LINE_BREAK, LAST = re.compile(r"[A-Za-z0-9+/_-]+"), re.compile(r"\s*\n\s*"), re.compile(r"={0,2}(?![A-Za-z0-9+/=])")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 OPENSSH = b"openssh-key-v1\0"
@@ -62,6 +69,25 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
     return items
 
 
+def key_size(data: bytes) -> int:
+    """How many bytes the key that `data` opens with takes, as far as its lengths can be read yet; 0 if it is none."""
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
+        for part in ("cipher", "derivation", "options", "count", "public", "private"):
+            if at + 4 > len(data):
+                return at + 4
+            value, at = int.from_bytes(data[at : at + 4]), at + 4
+            if part == "count" and value != 1 or part != "options" and value == 0:
+                return 0
+            at += 0 if part == "count" else value
+        return at
+    if len(data) < 8 or data[0] != 0x30:
+        return 0
+    wide = data[1] & 0x7F if data[1] & 0x80 else 0
+    length = int.from_bytes(data[2 : 2 + wide]) if wide else data[1]
+    return 2 + wide + length if wide <= 4 and data[2 + wide : 4 + wide] == b"\2\1" else 0
+
+
 def is_private_key(data: bytes | None) -> bool:
     """Whether the bytes are a private key: an OpenSSH container whose length-prefixed fields fit, or a DER
     sequence that opens with a version and holds key integers (RSA), an algorithm with its wrapped key, or
@@ -69,10 +95,7 @@ def is_private_key(data: bytes | None) -> bool:
     if not data:
         return False
     if data.startswith(OPENSSH):
-        at = len(OPENSSH)
-        for _ in range(3):  # cipher, key derivation and its options
-            at += 4 + int.from_bytes(data[at : at + 4])
-        return at + 4 < len(data)
+        return key_size(data) == len(data)
     outer = der_items(data) if data[0] == 0x30 else None
     inner = der_items(outer[0][1]) if outer and len(outer) == 1 else None
     if not inner or len(inner) < 2 or inner[0][0] != 0x02 or len(inner[0][1]) != 1:
@@ -81,6 +104,40 @@ def is_private_key(data: bytes | None) -> bool:
     return (len(tags) >= 9 and set(tags[:9]) == {0x02}) or tags[1:3] == [0x30, 0x04] or (tags[1] == 0x04 and len(inner[1][1]) >= 16)
 
 
+def read_encoded(text: str, at: int, size: int) -> tuple[bytes | None, int] | None:
+    """The `size` bytes that base64 text encodes from `at` on, over one or more lines, and where it ends."""
+    left, parts = (4 * size + 2) // 3, []
+    while left <= len(text) - at and (run := RUN.match(text, at, at + left)):
+        parts.append(run[0])
+        left, at = left - len(run[0]), run.end()
+        if not left:
+            return decoded("".join(parts)), at
+        if not (gap := LINE_BREAK.match(text, at)):
+            break
+        at = gap.end()
+    return None
+
+
+def key_end(text: str, at: int) -> int | None:
+    """Where the base64 key that starts at `at` ends by its own lengths, or None if there is none."""
+    got = read_encoded(text, at, len(OPENSSH))
+    while got and got[0] and (size := key_size(got[0])) > len(got[0]):
+        got = read_encoded(text, at, size)
+    last = LAST.match(text, got[1]) if got and is_private_key(got[0]) else None
+    return last.end() if last else None
+
+
+def wrapped_key_end(text: str, start: int, end: int) -> int | None:
+    """Where the base64 text in text[start:end] ends that encodes an armoured private key, or None if it opens with none."""
+    body = re.sub(r"[\s=]", "", text[start:end])
+    inner = decoded(body[: len(body) - (len(body) % 4 == 1)]) or b""
+    key = ARMOURED.match(inner.decode("latin-1"))
+    if not key or not is_private_key(decoded(BREAKS.sub("", key[2]))):
+        return None
+    _, last = read_encoded(text, start, key.end())
+    return re.compile(r"[A-Za-z0-9+/]*={0,2}").match(text, last).end()  # a line break after the key
+
+
 def is_signed_token(head: str, payload: str) -> bool:
     """Whether a dotted candidate opens with a JSON header that names its algorithm, before a JSON payload."""
     try:
@@ -100,9 +157,13 @@ def spans(text: str | None) -> list[tuple[str, int, int]]:
         yield from (("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8)
         yield from (("access", *m.span()) for m in ACCESS.finditer(text))
         yield from (("hex", *m.span()) for m in HEX.finditer(text))
-        yield from (("token", *m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[1], m[2]))
-        yield from (("key", *m.span()) for m in ARMOURED.finditer(text) if is_private_key(decoded(BREAKS.sub("", m[2]))))
-        yield from (("key", *m.span()) for m in ENCODED.finditer(text) if is_private_key(decoded(m[0])))
+        yield from (("token", m.start(1), m.end(3)) for m in TOKEN.finditer(text) if is_signed_token(m[1], m[2]))
+        keys = [m.span() for m in ARMOURED.finditer(text) if is_private_key(decoded(BREAKS.sub("", m[2])))]
+        keys += [(m.start(), end) for m in WRAPPED.finditer(text) if (end := wrapped_key_end(text, *m.span()))]
+        keys += [m.span() for m in HEX_KEY.finditer(text) if is_private_key(decoded(m[0]))]
+        bare = [(m.start(), end) for m in KEY_START.finditer(text) if (end := key_end(text, m.start()))]
+        yield from (("key", *key) for key in keys)
+        yield from (("key", *key) for key in bare if not any(start <= key[0] < end for start, end in keys))
 
     return sorted(found(), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
