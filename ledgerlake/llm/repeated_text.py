@@ -120,7 +120,8 @@ def heavy_anchors(numbered: DataFrame) -> np.ndarray:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, anchor) rows of a partition's anchors that two or more documents have."""
+    """(id, anchor) rows of a partition's anchors that two or more documents have. A text's own anchors are told apart by
+    their last 32 bits, and rows in order of ids take less room when moved."""
     parts = [(np.cumsum(unpacked(restored(a))), unpacked(restored(i))) for b in batches for a, i in zip(b["anchors"].to_pylist(), b["ids"].to_pylist(), strict=True)]
     if not parts:
         return
@@ -132,8 +133,9 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     least, most = np.minimum.reduceat(id, head), np.maximum.reduceat(id, head)
     keep = np.repeat(least < most, np.diff(np.append(head, len(anchor)))) | (anchor < 0)
     anchor, id = anchor[keep], id[keep]
-    anchor = np.where(anchor < 0, -1 - anchor, anchor)
-    yield pa.record_batch([id, anchor], ["id", "anchor"])
+    anchor = np.where(anchor < 0, -1 - anchor, anchor).astype(np.int32)
+    order = np.argsort(id, kind="stable")
+    yield pa.record_batch([pa.array(id[order]), pa.array(anchor[order])], ["id", "anchor"])
 
 
 def _first_of_each(look: np.ndarray, id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,9 +187,9 @@ def _segments(batches: Iterator[pa.RecordBatch], shards: int, heavy: np.ndarray)
             if not own:
                 continue
             anchor, row, start, windows = anchor_runs(data, offsets)
-            known = np.unique(np.concatenate(own))
-            at = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
-            hit = (known[at] == anchor) & counts[row + first]
+            known, short = np.unique(np.concatenate(own).astype(np.int32)), anchor.astype(np.int32)
+            at = np.minimum(np.searchsorted(known, short), len(known) - 1)
+            hit = (known[at] == short) & counts[row + first]
             anchor, row, start, windows = anchor[hit], row[hit], start[hit], windows[hit]
             id, sig = ids[row + first].astype(np.int64), sigs[row + first].astype(np.uint32)
             repeat, onward = _first_of_each(bytebuf.span_hashes(data, start, start + windows + SIZE - 1), id)
@@ -327,7 +329,7 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     numbered = df.select(name(id).cast("long").alias("id"), name(text).alias("text")).where("id is not null")
     anchors = numbered.mapInArrow(lambda b: _anchors(b, 4 * partitions), "bucket int, anchors binary, ids binary").repartition(partitions, "bucket")
-    lists = anchors.mapInArrow(_shared, "id long, anchor long").repartition(partitions, "id").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    lists = anchors.mapInArrow(_shared, "id long, anchor int").repartition(partitions, "id").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     heavy = heavy_anchors(numbered)
     kinds = "shard int, runs binary, bytes binary, done binary, single binary, over binary"
     segments = rows.join(lists, "id", "left").mapInArrow(lambda b: _segments(b, 8 * partitions, heavy), kinds)
