@@ -1,8 +1,8 @@
 """Rule-based text quality with verdicts on whole hosts, in DataFrame functions only.
 
-Each text is measured on its own. Failures are then added up by host, and every host's failure rate is drawn
-towards the corpus average by a beta prior fitted to all hosts, so that a host with few texts isn't judged on
-chance. A text of a bad host needs to pass stricter rules.
+Each text is measured on its own. Texts that fail any rule are then added up by host, and every host's failure
+rate is drawn towards the corpus average by a beta prior fitted to all hosts, so that a host with few texts isn't
+judged on chance. A host is bad if its rate lies far above the corpus. Its texts need to pass the stricter rules too.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ SYMBOLS = "[#*$%&|<>]"
 WINDOW = 8
 
 
+def _unused(df: DataFrame) -> str:
+    """A column name that `df` doesn't have."""
+    return "_" + max(df.columns, key=len, default="")
+
+
 def _let(value: Column, body) -> Column:
     """body(value), with `value` computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]
@@ -70,15 +75,17 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
         _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), F.length(F.array_join(w, "")).cast("long").alias("chars"), _repeated_words(w).cast("long").alias("repeated"))).alias("w"),
     )
-    return df.withColumn("_measures", measures).withColumns(
+    name = _unused(df)
+    found = F.col(f"`{name}`")
+    return df.withColumn(name, measures).withColumns(
         {
-            "n_words": F.col("_measures.w.n"),
-            "word_chars": F.col("_measures.w.chars"),
-            "n_symbols": F.col("_measures.n_symbols"),
-            "n_dup_lines": F.col("_measures.n_dup_lines"),
-            "n_repeat_words": F.col("_measures.w.repeated"),
+            "n_words": found["w"]["n"],
+            "word_chars": found["w"]["chars"],
+            "n_symbols": found["n_symbols"],
+            "n_dup_lines": found["n_dup_lines"],
+            "n_repeat_words": found["w"]["repeated"],
         }
-    ).drop("_measures")
+    ).drop(name)
 
 
 def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
@@ -86,13 +93,20 @@ def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < 20) | (100 * n_repeat_words > 30 * n_words)
 
 
-def host_rates(measured: DataFrame, host: str, failed: str) -> DataFrame:
-    """(host, n_texts, failure_rate) with rates drawn towards the corpus by an empirical beta prior.
+def strict_failed(n_words: Column, n_symbols: Column, n_dup_lines: Column, n_repeat_words: Column) -> Column:
+    """Whether a text has more than one symbol in ten words, or any repeated line or run of words."""
+    return (10 * n_symbols > n_words) | (n_dup_lines > 0) | (n_repeat_words > 0)
+
+
+def host_rates(texts: DataFrame, host: Column, failed: Column, *, excess: float = 4.0) -> DataFrame:
+    """(host, n_texts, failure_rate, bad) with rates drawn towards the corpus by an empirical beta prior.
 
     The prior's mean is the failure rate of all texts; its strength follows from how much more the hosts' rates
-    vary than chance alone makes them (method of moments). Null hosts form one group.
+    vary than chance alone makes them (method of moments). A host is bad if the odds that its texts fail are more
+    than `excess` times those of the corpus, even at the lower bound of what its rate can be by chance. Null hosts form one
+    group.
     """
-    hosts = measured.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n_texts"), F.sum(F.col(failed).cast("int")).alias("n_failed"))
+    hosts = texts.groupBy(host.alias("host")).agg(F.count("*").alias("n_texts"), F.sum(failed.cast("int")).alias("n_failed"))
     total = hosts.agg(
         F.sum("n_texts").alias("texts"),
         F.sum("n_failed").alias("failed"),
@@ -101,8 +115,11 @@ def host_rates(measured: DataFrame, host: str, failed: str) -> DataFrame:
         F.sum(F.col("n_texts").cast("double") * F.col("n_texts")).alias("sizes"),
     ).first()  # one row of sums
     mean, strength = _prior(**total.asDict()) if total["texts"] else (0.0, 1.0)
-    rate = (F.col("n_failed") + mean * strength) / (F.col("n_texts") + strength)
-    return hosts.select("host", "n_texts", rate.alias("failure_rate"))
+    rates = hosts.withColumn("failure_rate", (F.col("n_failed") + mean * strength) / (F.col("n_texts") + strength))
+    rate, weight = F.col("failure_rate"), F.col("n_texts") + strength
+    # Wilson's lower bound at two standard deviations, which holds for few texts too.
+    surely = (rate + 2 / weight - 2 * F.sqrt(F.greatest(rate * (1 - rate), F.lit(0.0)) / weight + 1 / (weight * weight))) / (1 + 4 / weight)
+    return rates.select("host", "n_texts", "failure_rate", (surely * (1 - mean) > excess * mean * (1 - surely)).alias("bad"))
 
 
 def _prior(texts: int, failed: int, hosts: int, squares: float, sizes: float) -> tuple[float, float]:
@@ -115,14 +132,16 @@ def _prior(texts: int, failed: int, hosts: int, squares: float, sizes: float) ->
     return mean, 1 / spread - 1
 
 
-def judge(measured: DataFrame, host: str = "source", *, bad_rate: float = 0.5) -> DataFrame:
-    """Measured texts with base_failed, host_failure_rate and kept.
+def judge(measured: DataFrame, host: str = "source", *, excess: float = 4.0) -> DataFrame:
+    """Measured texts with base_failed, host_failure_rate and kept, which replace columns of those names.
 
-    A text is kept if it passes the base rules and, where its host fails at a rate of `bad_rate` or more, also
-    the strict ones: at most one symbol in ten words and no repeated lines or runs of words.
+    A text is kept if it passes the base rules and, where its host is bad (see `host_rates`), the strict ones too.
     """
-    texts = measured.withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
-    rates = host_rates(texts, host, "base_failed").select(F.col("host").alias("_host"), F.col("failure_rate").alias("host_failure_rate"))
-    strict = (10 * F.col("n_symbols") <= F.col("n_words")) & (F.col("n_dup_lines") == 0) & (F.col("n_repeat_words") == 0)
-    joined = texts.join(rates, F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host")
-    return joined.withColumn("kept", ~F.col("base_failed") & ((F.coalesce("host_failure_rate", F.lit(0.0)) < bad_rate) | strict))
+    texts = measured.drop("host_failure_rate").withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words")))
+    strict = strict_failed(*(F.col(c) for c in ("n_words", "n_symbols", "n_dup_lines", "n_repeat_words")))
+    own, name = F.col(f"`{host}`"), _unused(texts)
+    rates = host_rates(texts, own, F.col("base_failed") | strict, excess=excess)
+    rates = rates.select(F.col("host").alias(name), F.col("failure_rate").alias("host_failure_rate"), F.col("bad").alias(f"{name}_bad"))
+    joined = texts.join(rates, own.eqNullSafe(F.col(f"`{name}`")), "left")
+    kept = ~F.col("base_failed") & ~(F.coalesce(F.col(f"`{name}_bad`"), F.lit(False)) & strict)
+    return joined.withColumn("kept", kept).drop(name, f"{name}_bad")
