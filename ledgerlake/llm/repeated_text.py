@@ -71,6 +71,17 @@ def restored(data: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(data) if data else b""
 
 
+def pressed(texts: pa.Array) -> pa.Array:
+    """Each text compressed on its own, as Spark's own codec hardly shortens prose on its way to another task."""
+    press = zstandard.ZstdCompressor(level=3, write_checksum=False).compress
+    return pa.array([press(t.as_buffer()) if t.is_valid else None for t in texts.cast(pa.binary())], pa.binary())
+
+
+def unpressed(texts: pa.Array) -> pa.Array:
+    restore = zstandard.ZstdDecompressor().decompress
+    return pa.array([restore(t.as_buffer()) if t.is_valid else None for t in texts], pa.binary()).cast(pa.string())
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """(bucket, anchors, ids) with each text's anchors, packed; equal anchors meet in one bucket. An anchor known
     to be shared is marked by a negative value, and its further texts go to buckets by their id."""
@@ -182,7 +193,7 @@ def _segments(batches: Iterator[pa.RecordBatch], shards: int, heavy: np.ndarray)
         counts = batch["id"].is_valid().to_numpy(zero_copy_only=False)  # a text without an id takes no part
         ids = batch["id"].fill_null(0).to_numpy(zero_copy_only=False)
         sigs, lists = (batch[c].to_numpy(zero_copy_only=False) for c in ("sig", "anchors"))
-        for first, last, data, offsets in bytebuf.blocks(batch["text"], 1 << 20):
+        for first, last, data, offsets in bytebuf.blocks(unpressed(batch["text"]), 1 << 20):
             own = [a for a in lists[first:last] if a is not None]
             if not own:
                 continue
@@ -284,8 +295,9 @@ def _earliest(table: pa.Table) -> pa.Table:
 
 
 def cut(texts: pa.Array, sig: pa.Array, runs: pa.Array) -> pa.Array:
-    """(n_bytes, n_removed, n_spans, kept) of each text without the bytes under its runs of windows; only runs that name
+    """(n_bytes, n_removed, n_spans, kept) of each compressed text without the bytes under its runs of windows; only runs that name
     the text's own hash count."""
+    texts = unpressed(texts)
     listed = pc.fill_null(pc.list_value_length(runs), 0).to_numpy(zero_copy_only=False)
     found = runs.flatten()
     text_of = np.repeat(np.arange(len(texts)), listed)
@@ -324,7 +336,7 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     others = [c for c in df.columns if c not in (text, "n_bytes", "n_removed", "n_spans", "kept")]
     name = lambda c: F.col(f"`{c}`")
     # Both joins below take these same columns, so that Spark moves the texts once and reads them twice.
-    rows = df.select(*[name(c).alias(f"_{i}") for i, c in enumerate(others)], name(id).cast("long").alias("id"), name(text).alias("text"), F.hash(name(text)).alias("sig"))
+    rows = df.select(*[name(c).alias(f"_{i}") for i, c in enumerate(others)], name(id).cast("long").alias("id"), F.arrow_udf(pressed, "binary")(name(text)).alias("text"), F.hash(name(text)).alias("sig"))
     size = df.agg(F.sum(F.octet_length(name(text)))).first()[0] or 0
     partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     numbered = df.select(name(id).cast("long").alias("id"), name(text).alias("text")).where("id is not null")
@@ -338,4 +350,4 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     gone = runs.repartition(partitions, "id").groupBy("id").agg(F.collect_list(F.struct("sig", "start", "windows")).alias("runs"))
     left = F.arrow_udf(cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     found = rows.join(gone, "id", "left").withColumn("_cut", left("text", "sig", "runs"))
-    return found.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(others)], F.col("text").alias(text), "_cut.*")
+    return found.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(others)], F.arrow_udf(unpressed, "string")("text").alias(text), "_cut.*")

@@ -104,7 +104,7 @@ def test_a_passage_in_very_many_documents_is_spread(spark):
     rows = [(i, f"{prose(1000 + i, 12)} {passage} {prose(5000 + i, 12)}") for i in range(400)]
     df = spark.createDataFrame(rows, "id long, text string")
     heavy = repeated_text.heavy_anchors(df)
-    batch = pa.record_batch({"id": [i for i, _ in rows], "text": [t for _, t in rows], "sig": pa.array([0] * 400, pa.int32()), "anchors": [heavy.tolist()] * 400})
+    batch = pa.record_batch({"id": [i for i, _ in rows], "text": repeated_text.pressed(pa.array([t for _, t in rows])), "sig": pa.array([0] * 400, pa.int32()), "anchors": [heavy.tolist()] * 400})
     sizes = Counter()
     for out in repeated_text._segments(iter([batch]), 32, heavy):
         for row in out.to_pylist():
