@@ -15,7 +15,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.stored import stored
@@ -39,20 +39,6 @@ def numbered_turns(df: DataFrame) -> DataFrame:
     return placed.select("conv_id", (F.col("place") + 1).alias("place"), "x1", "x2", "size")
 
 
-def with_shared_beginnings(turns: DataFrame, donor: Column, most: int, taken: Column) -> DataFrame:
-    """(conv_id, depth, x1, x2, size) of conversations whose first `taken` turns (`most` at most) are replaced by those
-    of the conversation `donor`; both are expressions over conv_id. Each also gets an empty turn at depth 0."""
-    turn = F.struct("place", "x1", "x2", "size")
-    given = turns.where((F.col("place") <= most) & (donor == F.col("conv_id"))).groupBy(F.col("conv_id").alias("donor")).agg(F.array_sort(F.collect_list(turn)).alias("given"))
-    both = turns.withColumns({"donor": donor, "taken": taken.cast("long")}).join(given, "donor", "left")
-    got = F.when(F.col("taken") > 0, F.slice(F.coalesce("given", F.array().cast("array<struct<place:long,x1:long,x2:long,size:int>>")), 1, F.col("taken").cast("int"))).otherwise(F.array())
-    both = both.withColumn("got", got)
-    root = F.array(F.struct(F.lit(0).cast("long").alias("place"), F.lit(0).cast("long").alias("x1"), F.lit(0).cast("long").alias("x2"), F.lit(0).alias("size")))
-    own = F.struct((F.col("place") - F.col("taken") + F.size("got")).alias("place"), "x1", "x2", "size")
-    parts = F.concat(F.when(F.col("place") == 1, F.concat(root, "got")).otherwise(F.array()), F.when(F.col("place") > F.col("taken"), F.array(own)).otherwise(F.array()))
-    return both.select("conv_id", F.inline(parts)).withColumnRenamed("place", "depth")
-
-
 def prefixes(turns: DataFrame) -> DataFrame:
     """(conv_id, depth, size, k1, k2, p1, p2): the key of each prefix and of the one before it."""
     tagged = turns.withColumns({x: F.when(F.col("depth") > 0, F.xxhash64("depth", x)).otherwise(0) for x in ("x1", "x2")})
@@ -133,3 +119,10 @@ def prefix_trie(turns: DataFrame) -> DataFrame:
         "conv_id", "depth", F.when(F.col("depth") > 0, F.col("parent_conv_id")).alias("parent_conv_id"), "n_convs", "n_children",
         F.col("leaves").alias("n_leaves"), F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", nothing).alias("ends_sha256"),
     )
+
+
+def conversation_trie(df: DataFrame) -> DataFrame:
+    """The trie (see `prefix_trie`) of conversations given as rows of conv_id, turn, role and text."""
+    turn = F.struct(F.col("place").alias("depth"), "x1", "x2", "size")
+    empty = F.struct(F.lit(0).cast("long").alias("depth"), F.lit(0).cast("long").alias("x1"), F.lit(0).cast("long").alias("x2"), F.lit(0).alias("size"))
+    return prefix_trie(numbered_turns(df).select("conv_id", F.inline(F.when(F.col("place") == 1, F.array(empty, turn)).otherwise(F.array(turn)))))

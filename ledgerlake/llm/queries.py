@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, hard_negatives, html_text, metric_search, near_dedup, packing, prefix_trie, quality_rules, repeated_text, secrets, simhash, toxicity, weak_quality
+from ledgerlake.llm import bpe, html_text, metric_search, near_dedup, packing, quality_rules, repeated_text, secrets, simhash, toxicity, weak_quality
 from ledgerlake.llm.sampling import bounded_sample
 from ledgerlake.llm.stored import stored
 
@@ -136,22 +136,6 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
     return secrets.redact(documents).withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
 
 
-def shared_conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
-    """What each common beginning of conversations saves. Up to five first turns of each conversation, as a checksum of
-    its id tells, are replaced by those of the first one of its hundred."""
-    turns = prefix_trie.numbered_turns(_table(spark, folder, "conversations"))
-    first_of_hundred = F.col("conv_id") - F.col("conv_id") % 100
-    taken = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 6
-    return prefix_trie.prefix_trie(prefix_trie.with_shared_beginnings(stored(turns), first_of_hundred, 5, taken))
-
-
-def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Hard negatives for every hundredth vector. Every seventh row is moved to the next of the ten labels, which makes
-    true neighbours of different labels."""
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives.hard_negatives(_table(spark, folder, "embeddings").withColumn("label", moved), F.col("vec_id") % 100 == 0)
-
-
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The fingerprint of every document, and the group of documents that close fingerprints connect."""
     return simhash.simhash_groups(_table(spark, folder, "documents"))

@@ -5,19 +5,17 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake.llm import prefix_trie
 
 SCHEMA = "conv_id long, turn long, role string, text string, k1 int"
 
 
-def plain_trie(rows, taken):
+def plain_trie(rows):
     turns = defaultdict(list)
     for conv, turn, role, text, *_ in rows:
         turns[conv].append(((turn is not None, turn or 0), role or "", text or ""))
-    turns = {c: [t[1:] for t in sorted(ts)] for c, ts in turns.items()}
-    built = {c: turns.get(c - c % 10, [])[: taken(c)] + own[taken(c) :] for c, own in turns.items()}
+    built = {c: [t[1:] for t in sorted(ts)] for c, ts in turns.items()}
     members = defaultdict(list)
     for c, own in built.items():
         for d in range(len(own) + 1):
@@ -34,9 +32,8 @@ def plain_trie(rows, taken):
     return {(min(m), len(n), min(members[n[:-1]]) if n else None, len(m), children[n], leaves[n], saved[n], digest(n)) for n, m in members.items()}
 
 
-def trie(spark, rows, taken):
-    turns = prefix_trie.numbered_turns(spark.createDataFrame(rows, SCHEMA))
-    return prefix_trie.prefix_trie(prefix_trie.with_shared_beginnings(turns, F.col("conv_id") - F.col("conv_id") % 10, 2, taken))
+def trie(spark, rows):
+    return prefix_trie.conversation_trie(spark.createDataFrame(rows, SCHEMA))
 
 
 @pytest.mark.parametrize("band, lane, block", [(32, 1024, 4096), (2, 3, 2)])
@@ -49,11 +46,12 @@ def test_nodes_equal_those_of_plain_python(spark, monkeypatch, band, lane, block
     for conv in [0, 1, 2, 3, 5, 7, 11, 12, 13, 20, 21]:
         for turn in range(rng.randrange(1, 14)):
             rows.append((conv, turn, rng.choice(["user", "user", "tool", None]), rng.choice(["", "hello", "éé", None]), 1))
+    rows += [(conv + 100, turn, *rest) for conv, turn, *rest in rows if turn < 5 or conv % 2]  # shared beginnings and copies
     rows += [(30, None, "user", "no number", 1), (30, 0, "user", "x" * 70_000, 1), (30, 0, "user", "x" * 70_000, 1)]
-    got = trie(spark, rows, F.col("conv_id") % 3).collect()
+    got = trie(spark, rows).collect()
     assert len(got) == len({tuple(r) for r in got})
-    assert {tuple(r) for r in got} == plain_trie(rows, lambda c: c % 3)
+    assert {tuple(r) for r in got} == plain_trie(rows)
 
 
 def test_no_conversations(spark):
-    assert trie(spark, [], F.lit(0)).count() == 0
+    assert trie(spark, []).count() == 0
