@@ -93,10 +93,11 @@ def silver_stage(store: TableStore) -> list[WriteResult]:
     return store.commit(prepare_silver(store))
 
 
-def gold_frames(store: TableStore, run_ts: datetime | None) -> dict[str, DataFrame]:
-    claims = store.read("silver_claims")
-    policies = store.read("silver_policies")
-    trades = store.read("silver_trades")
+def gold_frames(read: Callable[[str], DataFrame], run_ts: datetime | None) -> dict[str, DataFrame]:
+    """The Gold tables, not yet stored, from the Silver tables that ``read`` gives by name."""
+    claims = read("silver_claims")
+    policies = read("silver_policies")
+    trades = read("silver_trades")
     return {
         "claims_summary": gold.claims_summary(claims, policies, run_ts),
         "daily_pnl": gold.daily_pnl(trades, run_ts, sort=False),
@@ -106,7 +107,7 @@ def gold_frames(store: TableStore, run_ts: datetime | None) -> dict[str, DataFra
 
 def gold_stage(store: TableStore, run_ts: datetime | None) -> list[WriteResult]:
     """Build the three Gold tables from stored Silver and write ``gold_<table>``."""
-    frames = gold_frames(store, run_ts)
+    frames = gold_frames(store.read, run_ts)
     return store.write_many({f"gold_{name}": frames[name] for name in gold.GOLD_TABLES})
 
 

@@ -159,6 +159,13 @@ class TableStore:
     def exists(self, table_name: str) -> bool:
         return self.current_version(table_name) is not None
 
+    def rows(self, table_name: str) -> int:
+        """Rows of the newest committed version, as counted when it was written."""
+        entry = self._entry(table_name)
+        if entry is None:
+            raise KeyError(f"table {table_name!r} has no committed version in {self.root}")
+        return int(entry["rows"])
+
     def schema(self, table_name: str) -> StructType | None:
         entry = self._entry(table_name)
         return None if entry is None else StructType.fromJson(json.loads(entry["schema_json"]))
