@@ -125,10 +125,8 @@ def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
     """Documents without the passages that earlier ones hold. A character cut in two goes as a whole."""
-    cut = repeated_text.remove_repeats(documents)
-    whole = F.udf(lambda kept: kept.decode("utf-8", "ignore"), "string", useArrow=True)
-    text = F.when(F.col("n_removed") > 0, whole("kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
+    cut = repeated_text.remove_repeats(documents.drop("n_chars"), readable=True)
+    return cut.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("text").cast("long")).select(*documents.columns)
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:

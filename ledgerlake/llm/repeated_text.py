@@ -32,6 +32,8 @@ KNOWN = 8
 SAMPLE, HEAVY, MOST = 16, 8, 10_000
 #: Text that one task compares; eight shards go to a partition.
 PART_BYTES = 64 << 20
+#: Texts that are held uncompressed at once.
+SLICE = 4096
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -82,26 +84,41 @@ def unpressed(texts: pa.Array) -> pa.Array:
     return pa.array([restore(t.as_buffer()) if t.is_valid else None for t in texts], pa.binary()).cast(pa.string())
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of so many rows at most. Memory that one slice took is given back before the next, as
+    idle Python workers would keep it."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+            pa.default_memory_pool().release_unused()
+
+
+def _anchors_of_rows(texts: pa.Array, row_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (anchor, row id) pairs of up to 65,536 texts, ascending. Row ids are below 65,536."""
+    pairs = [np.zeros(0, np.uint64)]
+    for first, _, data, offsets in bytebuf.blocks(texts):
+        anchor, row, _, _ = anchor_runs(data, offsets)
+        # An anchor has 48 bits, which leaves 16 for the row: one number sorts faster than two and takes half the room.
+        pairs.append(np.unique(anchor.astype(np.uint64) << np.uint64(16) | row_ids[row + first].astype(np.uint64)))
+    pairs = np.concatenate(pairs)
+    pairs.sort()
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])] if len(pairs) else pairs
+    return (pairs >> np.uint64(16)).astype(np.int64), (pairs & np.uint64(0xFFFF)).astype(np.uint16)
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """(bucket, anchors, ids) with each text's anchors, packed; equal anchors meet in one bucket. An anchor known
     to be shared is marked by a negative value, and its further texts go to buckets by their id."""
-    for batch in batches:
-        ids = batch["id"].to_numpy(zero_copy_only=False)
-        found = [np.zeros((2, 0), np.int64)]
-        for first, _, data, offsets in bytebuf.blocks(batch["text"]):
-            anchor, row, _, _ = anchor_runs(data, offsets)
-            found.append(np.stack([anchor, ids[row + first]]))
-        anchor, id = np.concatenate(found, 1)
-        order = np.lexsort((id, anchor))
-        anchor, id = anchor[order], id[order]
-        fresh = np.ones(len(anchor), bool)
-        fresh[1:] = (anchor[1:] != anchor[:-1]) | (id[1:] != id[:-1])
-        anchor, id = anchor[fresh], id[fresh]
+    for batch in _slices(batches, 1 << 16):
+        ids, row_ids = np.unique(batch["id"].to_numpy(zero_copy_only=False), return_inverse=True)
+        anchor, id = _anchors_of_rows(batch["text"], row_ids)
+        id = ids[id]
         head = np.flatnonzero(np.diff(anchor, prepend=-1))
         size = np.diff(np.append(head, len(anchor)))
-        place = np.arange(len(anchor)) - np.repeat(head, size)
-        known = (np.repeat(size, size) > KNOWN) & (place > 1)
-        bucket = np.where(known, id, anchor) % buckets
+        known = np.repeat(size > KNOWN, size)
+        known[head] = False
+        known[head[size > 1] + 1] = False
+        bucket = (np.where(known, id, anchor) % buckets).astype(np.int32)
         anchor = np.where(known, -1 - anchor, anchor)
         order = np.lexsort((anchor, bucket))
         anchor, id = anchor[order], id[order]
@@ -113,13 +130,10 @@ def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
 
 def _anchor_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(anchor, n): how many texts of a batch have each anchor."""
-    for batch in batches:
-        found = [np.zeros((2, 0), np.int64)]
-        for first, _, data, offsets in bytebuf.blocks(batch["text"]):
-            anchor, row, _, _ = anchor_runs(data, offsets)
-            found.append(np.unique(np.stack([anchor, row + first]), axis=1))
-        anchor, n = np.unique(np.concatenate(found, 1)[0], return_counts=True)
-        yield pa.record_batch([pa.array(anchor), pa.array(n)], ["anchor", "n"])
+    for batch in _slices(batches, 1 << 16):
+        anchor, _ = _anchors_of_rows(batch["text"], np.arange(len(batch)))
+        head = np.flatnonzero(np.diff(anchor, prepend=-1))
+        yield pa.record_batch([pa.array(anchor[head]), pa.array(np.diff(np.append(head, len(anchor))))], ["anchor", "n"])
 
 
 def heavy_anchors(numbered: DataFrame) -> np.ndarray:
@@ -187,7 +201,7 @@ def _segments(batches: Iterator[pa.RecordBatch], shards: int, heavy: np.ndarray)
     windows of each run, and the segments themselves. Of equal segments in a block, only the earliest document's
     goes on; the others are repeats already and come as `done`. Segments with heavy anchors come as `single` windows
     (hash, id, text hash, start), each in the shard of its own hash; those that repeat already come as `over`."""
-    for batch in batches:
+    for batch in _slices(batches, SLICE):
         if batch["anchors"].null_count == len(batch):
             continue
         counts = batch["id"].is_valid().to_numpy(zero_copy_only=False)  # a text without an id takes no part
@@ -294,10 +308,15 @@ def _earliest(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(c) for c in (id, *small)], ["id", "sig", "start", "windows"])
 
 
-def cut(texts: pa.Array, sig: pa.Array, runs: pa.Array) -> pa.Array:
+def cut(texts: pa.Array, sig: pa.Array, runs: pa.Array, readable: bool = False) -> pa.Array:
     """(n_bytes, n_removed, n_spans, kept) of each compressed text without the bytes under its runs of windows; only runs that name
-    the text's own hash count."""
-    texts = unpressed(texts)
+    the text's own hash count. If `readable`, what is kept is text, or null for a null text."""
+    columns = pa.record_batch([texts, sig, runs], ["texts", "sig", "runs"])
+    parts = [_cut(unpressed(part["texts"]), part["sig"], part["runs"], readable) for part in _slices(iter([columns]), SLICE)]
+    return pa.concat_arrays(parts or [_cut(unpressed(texts), sig, runs, readable)])
+
+
+def _cut(texts: pa.Array, sig: pa.Array, runs: pa.Array, readable: bool) -> pa.Array:
     listed = pc.fill_null(pc.list_value_length(runs), 0).to_numpy(zero_copy_only=False)
     found = runs.flatten()
     text_of = np.repeat(np.arange(len(texts)), listed)
@@ -322,16 +341,22 @@ def cut(texts: pa.Array, sig: pa.Array, runs: pa.Array) -> pa.Array:
         kept.append(data[~gone])
     ends = np.concatenate([[0], np.cumsum(size - removed)])
     left = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate([np.zeros(0, np.uint8), *kept]))])
-    return pa.StructArray.from_arrays([pa.array(size), pa.array(removed), pa.array(spans), left.cast(pa.binary())], ["n_bytes", "n_removed", "n_spans", "kept"])
+    left = left.cast(pa.binary())
+    if readable:
+        left = pa.array([str(t.as_buffer(), "utf-8", "ignore") if there else None for t, there in zip(left, texts.is_valid().to_pylist(), strict=True)], pa.string())
+    return pa.StructArray.from_arrays([pa.array(size), pa.array(removed), pa.array(spans), left], ["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", *, readable: bool = False) -> DataFrame:
     """`df` with n_bytes, n_removed, n_spans and `kept`, the bytes left of each text; they replace columns of those
     names.
 
     A byte goes if some string of 50 bytes around it also starts in a document with a smaller id. Texts are
     judged as they came, not by what is left of them. Rows that share an id are never earlier than one another.
     A row with a null id loses nothing and is no earlier document. A null text counts as empty.
+
+    If `readable`, `kept` is text: a character cut in two goes as a whole, and a null text stays null. Drop columns
+    that you don't need before the call, not after it, else Spark moves the texts twice.
     """
     others = [c for c in df.columns if c not in (text, "n_bytes", "n_removed", "n_spans", "kept")]
     name = lambda c: F.col(f"`{c}`")
@@ -348,6 +373,6 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     runs = segments.repartition(partitions, "shard").groupBy("shard").applyInArrow(_earliest, "id long, sig int, start int, windows int")
     # Few rows of an id meet before they are moved, so lists are made afterwards: single rows take less room.
     gone = runs.repartition(partitions, "id").groupBy("id").agg(F.collect_list(F.struct("sig", "start", "windows")).alias("runs"))
-    left = F.arrow_udf(cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
+    left = F.arrow_udf(lambda *columns: cut(*columns, readable), f"struct<n_bytes:long,n_removed:long,n_spans:long,kept:{'string' if readable else 'binary'}>")
     found = rows.join(gone, "id", "left").withColumn("_cut", left("text", "sig", "runs"))
     return found.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(others)], F.arrow_udf(unpressed, "string")("text").alias(text), "_cut.*")

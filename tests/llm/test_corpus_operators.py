@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import bpe, html_text, metric_search, near_dedup, packing, quality_rules, queries, repeated_text, secrets, toxicity, weak_quality
+from tests.plans import plan_text
 
 WORDS = [a + b for a in "the and for ren tor mal sil ved".split() for b in ("", "a", "on", "est", "ing", "ly", "é", "der")]
 
@@ -99,6 +100,27 @@ def test_all_copies_within_a_later_document_go(spark):
     assert all(removed[i] >= 2 * len(passage.encode()) for i in range(1, 7))
 
 
+def test_documents_are_cut_as_text_and_moved_once(spark):
+    passage = "é" + prose(3, 20)
+    # The second text has the passage without its first byte: U+0129 ends in the same byte as "é".
+    rows = [(1, "en", passage, 9), (2, "en", "ĩ" + passage[1:] + " and more", 9), (3, None, None, None), (4, "en", "short", 5)]
+    df = spark.createDataFrame(rows, "doc_id long, lang string, text string, n_chars long")
+    with_joins = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in with_joins}
+    for k, v in with_joins.items():
+        spark.conf.set(k, v)
+    try:
+        cut = queries.cut_repeats(df)
+        plan = plan_text(cut, "simple")
+        got = {r["doc_id"]: (r["lang"], r["text"], r["n_chars"]) for r in cut.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == {1: ("en", passage, len(passage)), 2: ("en", " and more", 9), 3: (None, None, None), 4: ("en", "short", 5)}
+    assert plan.count("ReusedExchange") == 1
+    assert plan.count("ArrowEvalPython") == 2, "texts are compressed in one Python step and cut in one more"
+
+
 def test_a_passage_in_very_many_documents_is_spread(spark):
     passage = prose(2, 12)
     rows = [(i, f"{prose(1000 + i, 12)} {passage} {prose(5000 + i, 12)}") for i in range(400)]
