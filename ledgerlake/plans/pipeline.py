@@ -16,7 +16,7 @@ from datetime import datetime
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -288,27 +288,34 @@ LAKE_TABLES = (
 )
 
 
+def _row_digest(columns: list[str]) -> list[Column]:
+    """128 bits of a row as four signed 32-bit numbers; equal rows (NaN equals NaN, 0.0 equals -0.0) have equal ones."""
+    # Spark's hash passes over NULLs, so where they stand is hashed as well.
+    row = [*(F.col(c) for c in columns), *(F.col(c).isNull() for c in columns)]
+    hashes = [F.xxhash64(F.lit(seed), *row) for seed in (1, 2)]
+    return [half for h in hashes for half in (F.shiftright(h, 32), F.shiftright(F.shiftleft(h, 32), 32))]
+
+
 def compare_versions(store: TableStore, table_name: str, first: int, second: int) -> DataFrame:
     """One row: table_name, rows_first, rows_rerun, identical (equal as multisets of rows).
 
-    Exact: rows are grouped on every column with a count per version, so copies are
-    matched one for one and NaN equals NaN.
+    Every row of both versions is read, but none is shuffled: the digests of one version's rows are added up and
+    those of the other's taken away, copy by copy. Equal contents always leave zero; contents that differ would do so
+    with a chance of 2**-128.
     """
     a = store.read(table_name, first).withColumn("_side", F.lit(1))
-    b = store.read(table_name, second).withColumn("_side", F.lit(2))
-    cols = [c for c in a.columns if c != "_side"]
-    grouped = a.unionByName(b).groupBy(*cols).agg(
-        F.count_if(F.col("_side") == 1).alias("_n1"), F.count_if(F.col("_side") == 2).alias("_n2")
-    )
-    return grouped.agg(
-        F.sum("_n1").alias("rows_first"),
-        F.sum("_n2").alias("rows_rerun"),
-        F.count_if(F.col("_n1") != F.col("_n2")).alias("_diff"),
+    b = store.read(table_name, second).withColumn("_side", F.lit(-1))
+    digest = _row_digest([c for c in a.columns if c != "_side"])
+    left = [F.coalesce(F.sum(F.col("_side") * part), F.lit(0)) for part in digest]
+    return a.unionByName(b).agg(
+        F.count_if(F.col("_side") == 1).alias("rows_first"),
+        F.count_if(F.col("_side") == -1).alias("rows_rerun"),
+        F.array(*left).alias("_left"),
     ).select(
         F.lit(table_name).alias("table_name"),
-        F.coalesce(F.col("rows_first"), F.lit(0)).cast("long").alias("rows_first"),
-        F.coalesce(F.col("rows_rerun"), F.lit(0)).cast("long").alias("rows_rerun"),
-        (F.col("_diff") == 0).alias("identical"),
+        "rows_first",
+        "rows_rerun",
+        ((F.col("rows_first") == F.col("rows_rerun")) & F.forall("_left", lambda x: x == 0)).alias("identical"),
     )
 
 

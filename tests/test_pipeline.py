@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.quality import Rule, read_audit_records
 from ledgerlake.plans import pipeline
 from ledgerlake.sources.store import TableStore
+from tests.plans import plan_text
 from tests.rows import worked_feeds
 
 RUN = datetime(2026, 12, 1, 6, 0, tzinfo=timezone.utc)
@@ -60,6 +61,28 @@ def test_rerun_is_idempotent(spark, scratch):
     assert all(r["identical"] and r["rows_first"] == r["rows_rerun"] for r in out)
 
 
+def test_versions_are_compared_row_by_row_without_moving_rows(spark, scratch):
+    store = TableStore(spark, scratch)
+    kinds = "a string, b string, x double"
+    versions = [
+        [("p", None, 0.0), ("p", None, 0.0), ("q", "r", float("nan"))],
+        [("q", "r", float("nan")), ("p", None, -0.0), ("p", None, 0.0)],  # equal, in another order
+        [("p", None, 0.0), ("q", "r", float("nan")), ("q", "r", float("nan"))],  # the same rows, not as often
+        [(None, "p", 0.0), (None, "p", 0.0), ("q", "r", float("nan"))],  # the NULL stands elsewhere
+        [("p", None, 0.0), ("p", None, 0.0)],
+        [],
+        [],
+    ]
+    for rows in versions:
+        store.write("t", spark.createDataFrame(rows, kinds))
+    result = lambda a, b: tuple(pipeline.compare_versions(store, "t", a, b).first())
+    assert result(0, 1) == ("t", 3, 3, True)
+    assert result(0, 2) == result(0, 3) == ("t", 3, 3, False)
+    assert result(0, 4) == ("t", 3, 2, False) and result(5, 0) == ("t", 0, 3, False)
+    assert result(5, 6) == ("t", 0, 0, True)
+    assert "hashpartitioning" not in plan_text(pipeline.compare_versions(store, "t", 0, 1))
+
+
 def test_batch_run_reads_first_silver_version(spark, scratch):
     store = TableStore(spark, f"{scratch}/lake")
     feeds = worked_feeds(spark)
