@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,21 +19,31 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 32
 
+#: Powers are kept up to this number, which is enough for the usual blocks of text.
+KEPT_POWERS = (1 << 20) + 1
 _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """base**i mod 2**64 for i below n (kept for the next call)."""
+    """base**i mod 2**64 for i below n (the first ones are kept for the next call)."""
     got = _powers.get(base)
     if got is None or len(got) < n:
         got = np.full(max(n, 1 << 16), base, U64)
         got[0] = 1
         np.multiply.accumulate(got, out=got)
-        if n <= 1 << 22:
+        if n <= KEPT_POWERS:
             _powers[base] = got
     return got[:n]
 
 
+def give_back() -> None:
+    """Return freed memory to the system. Python workers stay between tasks, and would keep what their largest one took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all their bits."""
     h = (h ^ (h >> U64(32))) * U64(0xD6E8FEB86659FD93)

@@ -90,7 +90,7 @@ def sketch(shingles: np.ndarray) -> bytes:
 def _sliced(texts: pa.Array, body) -> pa.Array:
     """body(texts), a few texts at a time, so that one batch's sets aren't all held at once."""
     out = pa.concat_arrays([body(shingle_sets(texts.slice(at, SLICE))) for at in range(0, max(len(texts), 1), SLICE)])
-    pa.default_memory_pool().release_unused()
+    bytebuf.give_back()
     return out
 
 

@@ -13,7 +13,7 @@ anchor, the least hash of the shorter strings in it, so equal windows have equal
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +90,19 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.slice(at, rows)
-            pa.default_memory_pool().release_unused()
+            bytebuf.give_back()
+
+
+def _ended(body: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What `body` makes of the batches. It ends before its rows go on, so that its working arrays can be given back."""
+    made = list(body(batches))
+    bytebuf.give_back()
+    yield from made
+
+
+def _by_slices(body: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], batches: Iterator[pa.RecordBatch], rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    for part in _slices(batches, rows):
+        yield from _ended(body, iter([part]))
 
 
 def _anchors_of_rows(texts: pa.Array, row_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +121,7 @@ def _anchors_of_rows(texts: pa.Array, row_ids: np.ndarray) -> tuple[np.ndarray,
 def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """(bucket, anchors, ids) with each text's anchors, packed; equal anchors meet in one bucket. An anchor known
     to be shared is marked by a negative value, and its further texts go to buckets by their id."""
-    for batch in _slices(batches, 1 << 16):
+    for batch in batches:
         ids, row_ids = np.unique(batch["id"].to_numpy(zero_copy_only=False), return_inverse=True)
         anchor, id = _anchors_of_rows(batch["text"], row_ids)
         id = ids[id]
@@ -130,7 +142,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Rec
 
 def _anchor_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(anchor, n): how many texts of a batch have each anchor."""
-    for batch in _slices(batches, 1 << 16):
+    for batch in batches:
         anchor, _ = _anchors_of_rows(batch["text"], np.arange(len(batch)))
         head = np.flatnonzero(np.diff(anchor, prepend=-1))
         yield pa.record_batch([pa.array(anchor[head]), pa.array(np.diff(np.append(head, len(anchor))))], ["anchor", "n"])
@@ -140,7 +152,7 @@ def heavy_anchors(numbered: DataFrame) -> np.ndarray:
     """Anchors that very many documents share, ascending. They only decide how windows are dealt, so a sample of the
     texts is enough to find them."""
     sample = numbered.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0)
-    counts = sample.mapInArrow(_anchor_counts, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= HEAVY)
+    counts = sample.mapInArrow(lambda b: _by_slices(_anchor_counts, b), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") >= HEAVY)
     return np.sort(np.array([r["anchor"] for r in counts.orderBy(F.desc("n"), "anchor").limit(MOST).collect()], np.int64))
 
 
@@ -201,7 +213,7 @@ def _segments(batches: Iterator[pa.RecordBatch], shards: int, heavy: np.ndarray)
     windows of each run, and the segments themselves. Of equal segments in a block, only the earliest document's
     goes on; the others are repeats already and come as `done`. Segments with heavy anchors come as `single` windows
     (hash, id, text hash, start), each in the shard of its own hash; those that repeat already come as `over`."""
-    for batch in _slices(batches, SLICE):
+    for batch in batches:
         if batch["anchors"].null_count == len(batch):
             continue
         counts = batch["id"].is_valid().to_numpy(zero_copy_only=False)  # a text without an id takes no part
@@ -308,6 +320,12 @@ def _earliest(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(c) for c in (id, *small)], ["id", "sig", "start", "windows"])
 
 
+def _repeats(table: pa.Table) -> pa.Table:
+    found = _earliest(table)
+    bytebuf.give_back()
+    return found
+
+
 def cut(texts: pa.Array, sig: pa.Array, runs: pa.Array, readable: bool = False) -> pa.Array:
     """(n_bytes, n_removed, n_spans, kept) of each compressed text without the bytes under its runs of windows; only runs that name
     the text's own hash count. If `readable`, what is kept is text, or null for a null text."""
@@ -365,12 +383,12 @@ def remove_repeats(df: DataFrame, id: str = "doc_id", text: str = "text", *, rea
     size = df.agg(F.sum(F.octet_length(name(text)))).first()[0] or 0
     partitions = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     numbered = df.select(name(id).cast("long").alias("id"), name(text).alias("text")).where("id is not null")
-    anchors = numbered.mapInArrow(lambda b: _anchors(b, 4 * partitions), "bucket int, anchors binary, ids binary").repartition(partitions, "bucket")
-    lists = anchors.mapInArrow(_shared, "id long, anchor int").repartition(partitions, "id").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
+    anchors = numbered.mapInArrow(lambda b: _by_slices(lambda part: _anchors(part, 4 * partitions), b), "bucket int, anchors binary, ids binary").repartition(partitions, "bucket")
+    lists = anchors.mapInArrow(lambda b: _ended(_shared, b), "id long, anchor int").repartition(partitions, "id").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
     heavy = heavy_anchors(numbered)
     kinds = "shard int, runs binary, bytes binary, done binary, single binary, over binary"
-    segments = rows.join(lists, "id", "left").mapInArrow(lambda b: _segments(b, 8 * partitions, heavy), kinds)
-    runs = segments.repartition(partitions, "shard").groupBy("shard").applyInArrow(_earliest, "id long, sig int, start int, windows int")
+    segments = rows.join(lists, "id", "left").mapInArrow(lambda b: _by_slices(lambda part: _segments(part, 8 * partitions, heavy), b, SLICE), kinds)
+    runs = segments.repartition(partitions, "shard").groupBy("shard").applyInArrow(_repeats, "id long, sig int, start int, windows int")
     # Few rows of an id meet before they are moved, so lists are made afterwards: single rows take less room.
     gone = runs.repartition(partitions, "id").groupBy("id").agg(F.collect_list(F.struct("sig", "start", "windows")).alias("runs"))
     left = F.arrow_udf(lambda *columns: cut(*columns, readable), f"struct<n_bytes:long,n_removed:long,n_spans:long,kept:{'string' if readable else 'binary'}>")
