@@ -13,11 +13,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import bytebuf
 from ledgerlake.llm.stored import stored
 
 PIECES = "array<struct<piece:int,start:long,length:long,ids_crc32:long>>"
@@ -35,6 +35,15 @@ def cut(ids: np.ndarray, capacity: int) -> list[tuple[int, int, int, int]]:
     return [(k, a, b - a, zlib.crc32(ids[a:b].astype("<u4").tobytes())) for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True))]
 
 
+def pieces_of(texts: pa.Array, ids: Callable[[str], np.ndarray], capacity: int, end: int) -> pa.Array:
+    """The pieces of each text, as PIECES. Texts leave Arrow's memory one at a time, as a batch can hold many MB."""
+    pieces = [cut(np.append(ids(text.as_py() or ""), end), capacity) for text in texts]
+    ends = np.cumsum([0, *map(len, pieces)]).astype(np.int32)
+    piece, *others = np.array([row for own in pieces for row in own], np.int64).reshape(-1, 4).T
+    rows = pa.StructArray.from_arrays([pa.array(piece.astype(np.int32)), *map(pa.array, others)], ["piece", "start", "length", "ids_crc32"])
+    return pa.ListArray.from_arrays(pa.array(ends), rows)
+
+
 def fit_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = 300) -> np.ndarray:
     """Non-negative repeats of the patterns (rows of lengths, 0 for no piece) whose pieces come nearest to
     `counts` by length, in least squares."""
@@ -123,10 +132,11 @@ def pack(df: DataFrame, encode: Callable[[], Callable[[str], np.ndarray]], text:
     The pieces are kept in the session's checkpoint folder, as the plan needs their lengths first.
     """
 
-    @F.pandas_udf(PIECES)
-    def pieces(texts: pd.Series) -> pd.Series:
-        ids = encode()
-        return pd.Series([[*map(_named, cut(np.append(ids(t or ""), end), capacity))] for t in texts])
+    @F.arrow_udf(PIECES)
+    def pieces(texts: pa.Array) -> pa.Array:
+        found = pieces_of(texts, encode(), capacity, end)
+        bytebuf.give_back()
+        return found
 
     others = [c for c in df.columns if c not in (text, "piece", "start", "length", "ids_crc32", "sequence_id", "offset")]
     rows = stored(df.select(*[F.col(f"`{c}`") for c in others], F.explode(pieces(F.col(text))).alias("_p")).select(*[F.col(f"`{c}`") for c in others], "_p.*"))
@@ -153,7 +163,3 @@ def pack(df: DataFrame, encode: Callable[[], Callable[[str], np.ndarray]], text:
 
     found = numbered.withColumn("_at", places("length", "_place"))
     return found.select(*[F.col(f"`{c}`") for c in others], "piece", "start", "length", "ids_crc32", "_at.sequence_id", "_at.offset")
-
-
-def _named(piece: tuple[int, int, int, int]) -> dict[str, int]:
-    return dict(zip(("piece", "start", "length", "ids_crc32"), piece, strict=True))

@@ -76,7 +76,9 @@ def restored(data: bytes) -> bytes:
 def pressed(texts: pa.Array) -> pa.Array:
     """Each text compressed on its own, as Spark's own codec hardly shortens prose on its way to another task."""
     press = zstandard.ZstdCompressor(level=3, write_checksum=False).compress
-    return pa.array([press(t.as_buffer()) if t.is_valid else None for t in texts.cast(pa.binary())], pa.binary())
+    made = pa.array([press(t.as_buffer()) if t.is_valid else None for t in texts.cast(pa.binary())], pa.binary())
+    bytebuf.give_back()
+    return made
 
 
 def unpressed(texts: pa.Array) -> pa.Array:

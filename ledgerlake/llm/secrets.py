@@ -13,9 +13,12 @@ import json
 import re
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import bytebuf
+
 #: Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "token", "key")
 
@@ -175,18 +178,32 @@ def find_secrets(df: DataFrame, text: str = "text", output: str = "secrets") ->
     return df.withColumn(output, search(F.col(text)))
 
 
+def masked(text: str | None, mask: str) -> str | None:
+    """The text with `mask` for every secret, or None if it holds none."""
+    parts, at, shown = [], 0, 0
+    for _, start, end in spans(text):
+        if start >= at:
+            parts += [text[shown:start], mask]
+        at = shown = max(at, end)
+    return "".join(parts) + text[shown:] if parts else None
+
+
+def masked_texts(texts: pa.Array, mask: str) -> pa.Array:
+    """The texts that hold secrets, masked, and null for all others. Texts leave Arrow's memory one at a time."""
+    return pa.array([masked(text.as_py(), mask) for text in texts], pa.string())
+
+
 def redact(df: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
     """`df` with every secret in its texts replaced by `mask`; overlapping spans become one mask."""
 
-    def masked(value: str | None) -> str | None:
-        parts, at, shown = [], 0, 0
-        for _, start, end in spans(value):
-            if start >= at:
-                parts += [value[shown:start], mask]
-            at = shown = max(at, end)
-        return value if not parts else "".join(parts) + value[shown:]
+    @F.arrow_udf("string")
+    def changed(texts: pa.Array) -> pa.Array:
+        found = masked_texts(texts, mask)
+        bytebuf.give_back()
+        return found
 
-    return df.withColumn(text, F.udf(masked, "string", useArrow=True)(F.col(text)))
+    # Texts without secrets needn't come back from Python.
+    return df.withColumn(text, F.coalesce(changed(F.col(text)), F.col(text)))
 
 
 def span_list(secrets: Column) -> Column:

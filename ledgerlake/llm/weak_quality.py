@@ -97,6 +97,7 @@ def _patterns(texts: pa.Array) -> pa.Array:
     for _, _, data, offsets in bytebuf.blocks(texts):
         given = votes(data, offsets)
         out.append(given @ 3 ** np.arange(LABELLERS))
+    bytebuf.give_back()
     return pa.array(np.concatenate(out).astype(np.int32))
 
 
@@ -180,6 +181,7 @@ def score(df: DataFrame, model: Model, text: str = "text", output: str = "qualit
                 total = np.concatenate([[0.0], np.cumsum(weights[_pieces(data)], dtype=np.float64)])
                 begin, end = np.minimum(offsets[:-1], len(total) - 1), np.clip(offsets[1:] - 3, offsets[:-1], len(total) - 1)
                 out[first:last] += SCALE * (total[np.maximum(begin, end)] - total[begin]) / (PRIOR + np.diff(offsets))
+        bytebuf.give_back()
         return pa.array(sigmoid(out))
 
     return df.withColumn(output, quality(F.col(text)))

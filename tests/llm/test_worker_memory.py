@@ -3,8 +3,9 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from ledgerlake.llm import bytebuf
+from ledgerlake.llm import bytebuf, packing, secrets
 
 
 def test_hashes_of_a_long_text_leave_little_memory(monkeypatch):
@@ -19,3 +20,28 @@ def test_hashes_of_a_long_text_leave_little_memory(monkeypatch):
         tracemalloc.stop()
     assert hashes[0] == hashes[1] == hashes[2] != hashes[3]
     assert kept < 20 << 20
+
+
+def peak(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_packing_holds_one_text_of_a_batch_at_a_time():
+    texts = pa.array(["x" * (1 << 20)] * 40 + [None])
+    found = []
+    assert peak(lambda: found.append(packing.pieces_of(texts, lambda text: np.full(len(text) >> 19, 7), 2, 0))) < 8 << 20
+    assert [len(pieces) for pieces in found[0]] == [2] * 40 + [1]
+    assert [[p["length"].as_py() for p in pieces] for pieces in found[0]][39:] == [[1, 2], [1]]
+
+
+def test_masking_holds_only_texts_with_secrets():
+    secret = "password=abcdefgh12"  # made up for the test
+    texts = pa.array(["clean " * (1 << 17)] * 40 + [f"a {secret} b", None])
+    found = []
+    assert peak(lambda: found.append(secrets.masked_texts(texts, "[secret]"))) < 8 << 20
+    assert found[0].to_pylist() == [None] * 40 + ["a [secret] b", None]
