@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import flag_missing, normalize_category, parse_date, parse_timestamp, trade_value
@@ -47,9 +47,14 @@ def latest_policy_versions(bronze: DataFrame) -> DataFrame:
     return latest_per_key(bronze, "policy_id", POLICY_VERSION_ORDER)
 
 
+def is_valid_policy() -> Column:
+    """Whether a policy row has an id and a premium above 0 (NULL for a NULL premium, true for NaN)."""
+    return F.col("policy_id").isNotNull() & (F.col("premium_amount") > 0)
+
+
 def valid_policy(df: DataFrame) -> DataFrame:
     """Keep kept versions that have an id and a premium above 0 (NULL fails, NaN passes)."""
-    return df.where(F.col("policy_id").isNotNull() & (F.col("premium_amount") > 0))
+    return df.where(is_valid_policy())
 
 
 def type_policies(df: DataFrame) -> DataFrame:

@@ -10,6 +10,12 @@ only after Spark's job commit succeeded, appends one row to the store's commit l
   the log, and the next attempt writes a directory of its own, which makes stage
   retries idempotent. Nothing is ever deleted or overwritten in place.
 
+A keyed table can also be changed by merges (:meth:`TableStore.prepare_merge`). A merge
+writes only the rows that it brings, and readers see the newest row of each key. Once
+the rows merged since the last whole write are as many as the rows of that write, the
+next merge writes the whole table again. So the work of all merges together grows with
+the rows merged, not with table size times the number of merges.
+
 Row counts are taken while writing with ``DataFrame.observe``, so reporting "rows
 written" does not run the plan a second time. The store assumes one writer per table
 at a time; it is not a transaction log for concurrent writers.
@@ -27,6 +33,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from ledgerlake.operators.dedup import latest_per_key
+
 _LOG_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
@@ -35,13 +43,24 @@ _LOG_SCHEMA = StructType(
         StructField("schema_json", StringType(), False),
         StructField("path", StringType(), False),
         StructField("committed_at", TimestampType(), False),
+        # Set for merges only: the table's key, and the version that last wrote the whole table.
+        StructField("merge_key", StringType(), True),
+        StructField("base_version", LongType(), True),
     ]
 )
 
+#: Columns of merged rows that readers don't see: what makes a row newer than others of its key, and
+#: whether the key is absent from the table while this row is its newest.
+MERGE_ORDER = "_merge_order"
+MERGE_DELETED = "_merge_deleted"
+
+#: Merges after which the whole table is written again however small they were, so that a read opens few folders.
+MAX_MERGES = 64
+
 
 @dataclass(frozen=True)
 class WriteResult:
-    """Outcome of one table write."""
+    """Outcome of one table write; ``rows`` counts the rows written (for a merge, not the whole table's)."""
 
     table_name: str
     accepted: bool
@@ -69,7 +88,7 @@ class Part:
 
 
 class SchemaMismatch(ValueError):
-    """Raised by :meth:`TableStore.write` with ``check_schema=True`` and ``strict=True``."""
+    """Raised by :meth:`TableStore.write` with ``check_schema=True`` and ``strict=True``, and by merges."""
 
 
 def schema_conflicts(stored: StructType, incoming: StructType) -> list[str]:
@@ -106,7 +125,7 @@ class TableStore:
         return f"{self.root}/_commits"
 
     def version_path(self, table_name: str, version: int) -> str:
-        """Folder holding a committed version (the attempt that was committed)."""
+        """Folder holding a committed version (the attempt that was committed); for a merge, the rows it wrote."""
         entry = self._entry(table_name, version)
         if entry is None:
             raise KeyError(f"table {table_name!r} has no committed version {version} in {self.root}")
@@ -135,7 +154,7 @@ class TableStore:
     def history(self, table_name: str | None = None) -> DataFrame:
         """Committed versions, one row per write: table_name, version, rows, committed_at."""
         rows = [
-            (e["table_name"], e["version"], e["rows"], e["schema_json"], e["path"], e["committed_at"])
+            tuple(e[name] for name in _LOG_SCHEMA.fieldNames())
             for e in self._entries()
             if table_name is None or e["table_name"] == table_name
         ]
@@ -160,15 +179,18 @@ class TableStore:
         return self.current_version(table_name) is not None
 
     def rows(self, table_name: str) -> int:
-        """Rows of the newest committed version, as counted when it was written."""
+        """Rows of the newest committed version, as counted when it was written; a merged table is counted now."""
         entry = self._entry(table_name)
         if entry is None:
             raise KeyError(f"table {table_name!r} has no committed version in {self.root}")
-        return int(entry["rows"])
+        return int(entry["rows"]) if entry["merge_key"] is None else self.read(table_name).count()
 
     def schema(self, table_name: str) -> StructType | None:
         entry = self._entry(table_name)
-        return None if entry is None else StructType.fromJson(json.loads(entry["schema_json"]))
+        if entry is None:
+            return None
+        stored = StructType.fromJson(json.loads(entry["schema_json"]))
+        return StructType([f for f in stored.fields if f.name not in (MERGE_ORDER, MERGE_DELETED)])
 
     # -- reads -----------------------------------------------------------------------
     def read(self, table_name: str, version: int | None = None) -> DataFrame:
@@ -177,9 +199,38 @@ class TableStore:
         if entry is None:
             which = "any version" if version is None else f"version {version}"
             raise KeyError(f"table {table_name!r} has no committed {which} in {self.root}")
+        if entry["merge_key"] is not None:
+            return self._newest_rows(entry).where(~F.col(MERGE_DELETED)).drop(MERGE_ORDER, MERGE_DELETED)
         schema = StructType.fromJson(json.loads(entry["schema_json"]))
         return self.spark.read.schema(schema).parquet(entry["path"])
 
+    def _last_merge(self, table_name: str) -> dict | None:
+        merges = [e for e in self._entries() if e["table_name"] == table_name and e["merge_key"] is not None]
+        return max(merges, key=lambda e: e["version"]) if merges else None
+
+    def has_merges(self, table_name: str) -> bool:
+        return self._last_merge(table_name) is not None
+
+    def _merges_up_to(self, entry: dict) -> list[dict]:
+        """The last whole write before a merged version and the merges since, in order."""
+        found = [
+            e
+            for e in self._entries()
+            if e["table_name"] == entry["table_name"]
+            and e["base_version"] == entry["base_version"]
+            and e["version"] <= entry["version"]
+        ]
+        return sorted(found, key=lambda e: e["version"])
+
+    def _newest_rows(self, entry: dict) -> DataFrame:
+        """The newest row of every key of a merged version, deleted keys included."""
+        rows = self._merged_rows(entry)
+        return rows if entry["version"] == entry["base_version"] else latest_per_key(rows, entry["merge_key"], [MERGE_ORDER])
+
+    def _merged_rows(self, entry: dict) -> DataFrame:
+        paths = [e["path"] for e in self._merges_up_to(entry)]
+        return self.spark.read.schema(StructType.fromJson(json.loads(entry["schema_json"]))).parquet(*paths)
+
     # -- writes ----------------------------------------------------------------------
     def write(
         self,
@@ -233,8 +284,7 @@ class TableStore:
         for table_name, df in tables.items():
             latest = self._entry(table_name)
             if check_schema and latest is not None:
-                stored = StructType.fromJson(json.loads(latest["schema_json"]))
-                problems = schema_conflicts(stored, df.schema)
+                problems = schema_conflicts(self.schema(table_name), df.schema)
                 if problems:
                     reason = "; ".join(problems)
                     if strict:
@@ -243,18 +293,48 @@ class TableStore:
                     continue
             version = 0 if latest is None else int(latest["version"]) + 1
             path = self._attempt_path(table_name, version)
-            observation = Observation()
-            observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-            writer = observed.write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-            rows = int(observation.get["rows"])
-            records.append((table_name, version, rows, df.schema.json(), path, datetime.now(timezone.utc)))
+            rows = self._write_counted(df, path, partition_by)
+            records.append((table_name, version, rows, df.schema.json(), path, datetime.now(timezone.utc), None, None))
             results.append(WriteResult(table_name, True, version, rows))
             frames[table_name] = self.spark.read.schema(df.schema).parquet(path)
         return PendingWrites(results, records, frames)
 
+    @staticmethod
+    def _write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+        observation = Observation()
+        writer = df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return int(observation.get["rows"])
+
+    def prepare_merge(self, table_name: str, changes: DataFrame, key: str, order: str, deleted: str) -> PendingWrites:
+        """Write rows that insert, replace or delete keys of a table, without publishing them.
+
+        ``changes`` has one row per key, and two columns that readers don't see, named by ``order`` and
+        ``deleted``. A row takes effect unless the table already has one of the same key that is greater by
+        ``order``, so merges may come in any order. Where ``deleted`` is true, the key leaves the table, and
+        older rows that come later don't bring it back. Merges build on earlier merges only: a version that
+        :meth:`write` put between them is replaced.
+        """
+        rows = changes.withColumnsRenamed({order: MERGE_ORDER, deleted: MERGE_DELETED})
+        latest, last = self._entry(table_name), self._last_merge(table_name)
+        version = base = 0 if latest is None else int(latest["version"]) + 1
+        if last is not None:
+            stored = StructType.fromJson(json.loads(last["schema_json"]))
+            have, new = ({f"{f.name} {f.dataType.simpleString()}" for f in s.fields} for s in (stored, rows.schema))
+            if have != new or last["merge_key"] != key:
+                raise SchemaMismatch(f"{table_name}: merges by {last['merge_key']} take other columns: {sorted(have ^ new)}")
+            whole, *since = self._merges_up_to(last)
+            if len(since) < MAX_MERGES and sum(e["rows"] for e in since) < whole["rows"]:
+                base = int(last["base_version"])
+            else:
+                rows = latest_per_key(self._merged_rows(last).unionByName(rows), key, [MERGE_ORDER])
+        path = self._attempt_path(table_name, version)
+        count = self._write_counted(rows, path)
+        record = (table_name, version, count, rows.schema.json(), path, datetime.now(timezone.utc), key, base)
+        return PendingWrites([WriteResult(table_name, True, version, count)], [record], {})
+
     def prepare_parts(self, df: DataFrame, parts: list[Part]) -> PendingWrites:
         """Write the next versions of several tables in one pass over ``df``, each row to the first part that takes it.
 
@@ -275,7 +355,7 @@ class TableStore:
                 own.limit(0).write.parquet(path)
             latest = self._entry(part.table_name)
             version = 0 if latest is None else int(latest["version"]) + 1
-            records.append((part.table_name, version, rows, own.schema.json(), path, datetime.now(timezone.utc)))
+            records.append((part.table_name, version, rows, own.schema.json(), path, datetime.now(timezone.utc), None, None))
             results.append(WriteResult(part.table_name, True, version, rows))
             frames[part.table_name] = self.spark.read.schema(own.schema).parquet(path)
         return PendingWrites(results, records, frames)

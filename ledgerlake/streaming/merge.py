@@ -1,13 +1,11 @@
 """Batch-by-batch upsert of policy deliveries into Silver policies.
 
-The store keeps two tables: ``policy_versions``, the winning delivered version of every
-policy id seen so far (raw text, valid or not), and ``silver_policies``, derived from it
-by validation and parsing. Keeping invalid winners is what makes the merge exact: when
-the newest version of a policy is invalid the policy disappears from Silver, and an
-older version delivered later cannot bring it back because it loses to the stored
-winner. After every merge Silver equals a full clean of all deliveries so far, in any
-batch order. Both tables are committed together, so a merge that is stopped half-way
-changes neither.
+A merge reduces its delivery to the newest version of each policy, cleans these rows and
+merges them into ``silver_policies`` by policy id. A stored row is replaced only by a newer
+version. A newest version that is invalid deletes the policy, and the store remembers that
+version, so an older one delivered later cannot bring the policy back. After every merge
+Silver equals a full clean of all deliveries so far, in any batch order. A merge takes work
+in proportion to its delivery, apart from the occasional rewrite of the whole table.
 """
 
 from __future__ import annotations
@@ -18,21 +16,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.plans.bronze import bronze_policies
-from ledgerlake.plans.silver import latest_policy_versions, type_policies, valid_policy
+from ledgerlake.plans.silver import POLICY_VERSION_ORDER, is_valid_policy, latest_policy_versions, type_policies
 from ledgerlake.sources.store import TableStore, WriteResult
 
-STATE_TABLE = "policy_versions"
 SILVER_TABLE = "silver_policies"
 
+#: Raw newest versions, as kept by lakes whose Silver policies were not yet merged by key.
+EARLIER_STATE_TABLE = "policy_versions"
+
 
 def merge_policy_batch(
     store: TableStore, batch: DataFrame, run_ts: datetime | None = None, source: str = "batch"
 ) -> WriteResult:
     """Merge one delivery of policy rows; returns the write of the new Silver version."""
     landed = bronze_policies(batch, run_ts, source).where(F.col("policy_id").isNotNull())
-    candidates = landed
-    if store.exists(STATE_TABLE):
-        candidates = store.read(STATE_TABLE).unionByName(landed)
-    state = store.prepare({STATE_TABLE: latest_policy_versions(candidates)})
-    silver = store.prepare({SILVER_TABLE: type_policies(valid_policy(state.frames[STATE_TABLE]))})
-    return store.commit(state, silver)[-1]
+    if store.exists(EARLIER_STATE_TABLE) and not store.has_merges(SILVER_TABLE):
+        landed = store.read(EARLIER_STATE_TABLE).unionByName(landed)
+    delivered = latest_policy_versions(landed)
+    marks = {
+        # Versions are compared as delivered, since cleaning can make different texts equal.
+        "_delivered": F.struct(*POLICY_VERSION_ORDER, "_ingested_at", "_source_file"),
+        "_invalid": ~F.coalesce(is_valid_policy(), F.lit(False)),
+    }
+    changes = type_policies(delivered.withColumns(marks))
+    return store.commit(store.prepare_merge(SILVER_TABLE, changes, "policy_id", "_delivered", "_invalid"))[0]

@@ -70,6 +70,58 @@ def test_policy_merge_matches_a_full_clean_in_any_order(spark, scratch):
         assert [r["policy_id"] for r in store.read(SILVER_TABLE).collect()] == ["p2"]
 
 
+def test_a_policy_merge_writes_its_delivery_and_not_the_whole_table(spark, scratch):
+    store = TableStore(spark, f"{scratch}/lake", fresh=True)
+    book = [policy(f"p{i}", "c1", "Motor", 100.0, "Active", "2026-01-01 10:00:00") for i in range(50)]
+    deliveries = [
+        book,
+        [policy("p1", "c2", "Home", 70.0, "Active", "2026-02-01 10:00:00")],
+        [policy("p2", "c1", "Motor", None, "Active", "2026-02-02 10:00:00")],
+    ]
+    written = []
+    for rows in deliveries:
+        merge_policy_batch(store, spark.createDataFrame(rows, POLICY_SCHEMA), None, "batch")
+        path = store.version_path(SILVER_TABLE, store.current_version(SILVER_TABLE))
+        written.append(spark.read.parquet(path).count())
+    assert written == [50, 1, 1]
+    assert [len(os.listdir(f"{scratch}/lake/{t}")) for t in os.listdir(f"{scratch}/lake") if t != "_commits"] == [3]
+    # Every merged version stays readable, also through a store that is opened again.
+    reopened = TableStore(spark, f"{scratch}/lake")
+    assert [reopened.read(SILVER_TABLE, version=v).count() for v in range(3)] == [50, 50, 49]
+    assert reopened.rows(SILVER_TABLE) == 49
+    assert {r["customer_id"] for r in reopened.read(SILVER_TABLE).where("policy_id = 'p1'").collect()} == {"c2"}
+
+
+def test_a_policy_merge_rewrites_the_table_once_the_merged_rows_equal_it(spark, scratch):
+    store = TableStore(spark, f"{scratch}/lake", fresh=True)
+    written = []
+    for day in range(1, 7):
+        rows = [policy(p, "c1", "Motor", float(day), "Active", f"2026-01-0{day} 10:00:00") for p in ("p1", f"q{day}")]
+        merge_policy_batch(store, spark.createDataFrame(rows, POLICY_SCHEMA), None, "batch")
+        written.append(spark.read.parquet(store.version_path(SILVER_TABLE, day - 1)).count())
+        merged = {r["policy_id"]: r["premium_amount"] for r in store.read(SILVER_TABLE).collect()}
+        assert merged == {"p1": float(day)} | {f"q{d}": float(d) for d in range(1, day + 1)}
+    assert written == [2, 2, 4, 2, 2, 7]
+
+
+def test_a_policy_merge_continues_from_earlier_state_and_past_plain_writes(spark, scratch):
+    store = TableStore(spark, f"{scratch}/lake", fresh=True)
+    earlier = [
+        policy("p1", "c1", "Motor", 0.0, "Active", "2026-03-01 10:00:00"),
+        policy("p2", "c2", "Home", 50.0, "Active", "2026-03-01 10:00:00"),
+    ]
+    landed = bronze_policies(spark.createDataFrame(earlier, POLICY_SCHEMA), None, "batch")
+    store.write_many({"policy_versions": landed, SILVER_TABLE: silver_policies(landed)})
+    late = [policy("p1", "c1", "Motor", 300.0, "Active", "2026-02-01 10:00:00")]
+    merge_policy_batch(store, spark.createDataFrame(late, POLICY_SCHEMA), None, "batch")
+    assert [r["policy_id"] for r in store.read(SILVER_TABLE).collect()] == ["p2"]
+    store.write(SILVER_TABLE, store.read(SILVER_TABLE).limit(0), check_schema=True, strict=True)
+    assert store.rows(SILVER_TABLE) == 0
+    new = [policy("p3", "c3", "Life", 10.0, "Active", "2026-04-01 10:00:00")]
+    merge_policy_batch(store, spark.createDataFrame(new, POLICY_SCHEMA), None, "batch")
+    assert sorted(r["policy_id"] for r in store.read(SILVER_TABLE).collect()) == ["p2", "p3"]
+
+
 def _write(path, text):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as f:
