claims_cover_check: keep one row per policy version

Symptom: the cover check shuffled 297 MB for 80 MB of policies and claims.
Evidence: every policy got an extra, empty version that marked it as known; these rows nearly doubled the versions that are grouped, sorted and moved.
Fix: a policy's first version is now found for all earlier days as well, and its own start decides whether it was in force. No extra rows are needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 661 s, shuffle 2.91 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2968 -> 2109 s, shuffle 17.42 -> 13.77 GB, spill 0.03 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 835 -> 473 s, shuffle 2.91 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -40,17 +40,16 @@ def claims_cover_check(claims: DataFrame, history: DataFrame) -> DataFrame:
     verdict is the first that applies: unknown_policy, no_claim_date, outside_cover, cancelled, covered.
     """
     asked = claims.select("claim_id", "policy_id", "claim_date", "claim_amount")
-    names = ("version", "status", "start_date", "end_date")
-    version = F.struct(instant("valid_from").alias("since"), *names)
-    # Each known policy also has an empty version before all dates, which tells it from unknown ones.
-    empty = F.struct(F.lit(BEFORE_ALL).alias("since"), *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in names])
-    versions = history.select("policy_id", F.inline(F.when(F.col("version") == 1, F.array(empty, version)).otherwise(F.array(version))))
-    # Claims without a date are spread over days after that version and before all real dates.
+    versions = history.select("policy_id", "version", "status", "start_date", "end_date", "valid_from")
+    # A policy's first version is found for all earlier times too, which tells known policies from unknown ones.
+    since = F.when(F.col("version") == 1, BEFORE_ALL).otherwise(instant("valid_from"))
+    # Claims without a date are spread over days after that time and before all real dates.
     undated = F.lit(BEFORE_ALL) + F.pmod(F.xxhash64("claim_id"), F.lit(1000)) * 7 * DAY
-    at = F.coalesce(start_of_day("claim_date") + (DAY - 1), undated)
-    found = with_state(asked, versions, key="policy_id", at=at, since=F.col("since"), lane=7 * DAY, name="_version")
+    day_end = start_of_day("claim_date") + (DAY - 1)
+    found = with_state(asked, versions, key="policy_id", at=F.coalesce(day_end, undated), since=since, lane=7 * DAY, name="_version")
     then = F.col("_version")
-    covered = then["version"].isNotNull() & (F.col("claim_date") >= then["start_date"]) & (F.col("claim_date") < then["end_date"])
+    in_force = instant(then["valid_from"]) <= day_end
+    covered = in_force & (F.col("claim_date") >= then["start_date"]) & (F.col("claim_date") < then["end_date"])
     verdict = (
         F.when(then.isNull(), "unknown_policy")
         .when(F.col("claim_date").isNull(), "no_claim_date")
@@ -58,7 +57,12 @@ def claims_cover_check(claims: DataFrame, history: DataFrame) -> DataFrame:
         .when(then["status"] == "CANCELLED", "cancelled")
         .otherwise("covered")
     )
-    return found.select(*asked.columns, then["version"].alias("version"), then["status"].alias("policy_status"), verdict.alias("verdict"))
+    return found.select(
+        *asked.columns,
+        F.when(in_force, then["version"]).alias("version"),
+        F.when(in_force, then["status"]).alias("policy_status"),
+        verdict.alias("verdict"),
+    )
 
 
 def _month(date: Column) -> Column:

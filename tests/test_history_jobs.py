@@ -13,6 +13,7 @@ from ledgerlake.session import fresh_folder
 from ledgerlake.sources.schemas import CLAIM_SCHEMA, MARKET_DATA_SCHEMA, POLICY_SCHEMA, TRADE_SCHEMA
 from ledgerlake.sources.store import TableStore
 from tests.compare import diff_rows, duckdb_rows
+from tests.plans import plan_text
 
 RUN = datetime(2026, 12, 1, 6, tzinfo=timezone.utc)
 NAN = float("nan")
@@ -152,6 +153,21 @@ def test_claims_meet_the_cover_of_their_day(spark):
     assert got == {"a": (None, "outside_cover"), "b": (1, "covered"), "c": (2, "cancelled"), "d": (2, "outside_cover"), "e": (None, "no_claim_date"), "f": (None, "unknown_policy")}
 
 
+def test_claims_without_a_version_in_force(spark):
+    history = insurance.policy_history(spark.createDataFrame([policy("p", "2026-01-05 10:00:00", status="Cancelled")], POLICY_SCHEMA))
+    asked = claims(spark, *[claim(c, p, d) for c, p, d in [("a", "p", None), ("b", "none", None), ("c", "p", "0001-01-01"), ("c", "p", "0001-01-01"), ("d", "p", "9999-12-31")]])
+    got = sorted((r.claim_id, r.version, r.policy_status, r.verdict) for r in insurance.claims_cover_check(asked, history).collect())
+    early = ("c", None, None, "outside_cover")
+    assert got == [("a", None, None, "no_claim_date"), ("b", None, None, "unknown_policy"), early, early, ("d", 1, "CANCELLED", "outside_cover")]
+    assert {r.verdict for r in insurance.claims_cover_check(asked, history.limit(0)).collect()} == {"unknown_policy"}
+    assert insurance.claims_cover_check(asked.limit(0), history).count() == 0
+
+
+def test_each_policy_version_is_one_row_of_the_cover_check(spark):
+    history = insurance.policy_history(spark.createDataFrame([policy("p", "2026-01-05 10:00:00")], POLICY_SCHEMA))
+    assert "Generate" not in plan_text(insurance.claims_cover_check(claims(spark, claim("a", "p", "2026-01-06")), history))
+
+
 def test_premium_is_earned_by_the_day(spark):
     rows = [policy("p", "2026-01-01 00:00:00", 100.0, "2026-01-30", "2026-03-11"), policy("q", "2026-01-01 00:00:00", 7.0, "2026-01-30", "2026-01-30")]
     policies = silver_policies(spark.createDataFrame(rows, POLICY_SCHEMA))
