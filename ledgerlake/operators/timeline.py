claims_cover_check: move each row's key once

Symptom: the cover check still shuffled 257 MB for 80 MB of policies and claims.
Evidence: when claims look up their policy version, each claim and each version carried its policy id twice, as the key and again among its columns; the largest shuffle took 140 MB.
Fix: the lookup of states in force moves the key once with each row and puts it back among the columns at the end. The lookups of quotes and closing prices share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 661 s, shuffle 2.91 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2968 -> 2109 s, shuffle 17.42 -> 13.77 GB, spill 0.03 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 940 -> 638 MB; with hot keys, at 1 GB of input CPU 835 -> 473 s, shuffle 2.91 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -34,24 +34,27 @@ def with_state(rows: DataFrame, states: DataFrame, *, key: str, at: Column, sinc
     the time is. All rows stay, repeated ones included. No two states of a key may begin at the same time.
     """
     lane_of = lambda time: F.floor(time / F.lit(lane)).cast("long")
+    # The key moves once with each row, outside the structs, and enters them again at the end.
+    packed = lambda df: F.struct(*[F.col(f"`{c}`") for c in df.columns if c != key])
+    unpacked = lambda df, struct: [F.col("_key" if c == key else f"{struct}.`{c}`").alias(c) for c in df.columns]
     # Rows without a time have no state; a hash spreads them over tasks.
-    asked = rows.select(F.col(key).alias("_key"), at.alias("_at"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_row"))
+    asked = rows.select(F.col(key).alias("_key"), at.alias("_at"), packed(rows).alias("_row"))
     asked = asked.withColumn("_lane", F.coalesce(lane_of(F.col("_at")), F.pmod(F.xxhash64("_row"), F.lit(4096))))
-    known = states.withColumns({"_key": F.col(key), "_at": since}).where("_key is not null and _at is not null").withColumn("_lane", lane_of(F.col("_at")))
+    known = states.select(F.col(key).alias("_key"), since.alias("_at"), packed(states).alias("_state"))
+    known = known.where("_key is not null and _at is not null").withColumn("_lane", lane_of(F.col("_at")))
 
-    newest = known.groupBy("_key", "_lane").agg(F.max("_at").alias("_last"), *[F.max_by(f"`{c}`", "_at").alias(c) for c in states.columns])
-    state = F.struct(*[F.col(f"`{c}`") for c in states.columns]).alias("_state")
-    stops = newest.select("_key", "_lane", F.col("_last").alias("_at"), state)
+    stops = known.groupBy("_key", "_lane").agg(F.max("_at").alias("_at"), F.max_by("_state", "_at").alias("_state"))
     visited = rows.select(F.col(key).alias("_key"), lane_of(at).alias("_lane")).where("_key is not null and _lane is not null").distinct()
     earlier = Window.partitionBy("_key").orderBy("_lane", F.col("_state").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = stops.withColumn("_lane", F.col("_lane") + 1).unionByName(visited, allowMissingColumns=True)
     before = before.select("_key", "_lane", F.last("_at", True).over(earlier).alias("_at"), F.last("_state", True).over(earlier).alias("_before"), "_state")
     carried = before.where("_state is null and _before is not null").select("_key", "_lane", "_at", F.col("_before").alias("_state"))
 
-    events = carried.unionByName(known.select("_key", "_lane", "_at", state)).unionByName(asked, allowMissingColumns=True)
+    events = carried.unionByName(known).unionByName(asked, allowMissingColumns=True)
     so_far = Window.partitionBy("_key", "_lane").orderBy("_at", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = events.withColumn("_state", F.last("_state", True).over(so_far)).where("_row is not null")
-    return found.select("_row.*", F.when(F.col("_at").isNotNull(), F.col("_state")).alias(name))
+    state = F.when(F.col("_at").isNotNull() & F.col("_state").isNotNull(), F.struct(*unpacked(states, "_state")))
+    return found.select(*unpacked(rows, "_row"), state.alias(name))
 
 
 def with_running_totals(

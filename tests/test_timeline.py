@@ -1,11 +1,13 @@
 """States in force and running totals over long timelines, against plain Python; all rows are made up."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.timeline import with_running_totals, with_state
+from tests.plans import plan_text
 
 
 @pytest.mark.parametrize("lane", [1, 7, 1000])
@@ -32,6 +34,20 @@ def test_newest_earlier_state_in_any_lane(spark, lane):
     assert all(r.state is None or r.state.name == (None if r.state.since % 3 else f"{r.key}{r.state.since}") for r in found)
 
 
+def test_keys_move_once_with_each_row(spark):
+    rows, states = spark.createDataFrame([(1, "a", 5)], "id int, key string, at long"), spark.createDataFrame([("a", 1)], "key string, since long")
+    found = with_state(rows, states, key="key", at=F.col("at"), since=F.col("since"), lane=10)
+    moved = plan_text(found, "simple").split("Exchange", 1)[1]
+    assert "struct(id, " in moved and not re.search(r"struct\([^)]*\bkey, ", moved)
+    assert found.first().state.asDict() == {"key": "a", "since": 1}
+
+
+def test_tables_of_keys_only(spark):
+    keys = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "key string")
+    found = with_state(keys, keys.where("key = 'b'").distinct(), key="key", at=F.lit(5), since=F.lit(5), lane=10)
+    assert sorted(((r.key, r.state and r.state.key) for r in found.collect()), key=str) == [("a", None), ("b", "b"), ("b", "b"), (None, None)]
+
+
 @pytest.mark.parametrize("lane", [1, 10, 1000])
 def test_running_total_over_lanes(spark, lane):
     rng = random.Random(5)
